@@ -201,8 +201,8 @@ def split_ranges(spark: SparkSession, base: str) -> DataFrame:
     """Windows of every distinct requested range in the landed metric exports."""
     ex = landed(spark, base, "metric_exports")
     pairs = ex.select(
-        F.try_to_date(F.col("start_date"), F.lit("yyyy-MM-dd")).alias("a"),
-        F.try_to_date(F.col("end_date"), F.lit("yyyy-MM-dd")).alias("b"),
+        F.try_to_date(F.col("start_date"), "yyyy-MM-dd").alias("a"),
+        F.try_to_date(F.col("end_date"), "yyyy-MM-dd").alias("b"),
     )
     return win.split_ranges(pairs.select(F.col("a").alias("range_start"), F.col("b").alias("range_end"))
                             ).dropDuplicates(["range_start", "range_end", "window_start"])

@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 from sendlens.session import RECOMMENDED_CONF
 
-TABLES = [
-    "metric_spec", "metric_records", "campaign_records", "flow_records", "marketing_events",
-    "metric_exports", "template_records", "stored_templates", "image_files", "rendered_images",
-    "render_jobs",
-]
-
 
 def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
@@ -45,34 +37,3 @@ def small():
     return data_dir("sf0.001")
 
 
-def duck(base: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return bytes(v).hex()
-    return v
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def rows_of_sql(base: str, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in duck(base).sql(sql).fetchall()), key=repr)
-
-
-def assert_same_rows(df, base: str, sql: str) -> None:
-    got, want = rows_of_spark(df), rows_of_sql(base, sql)
-    assert len(got) == len(want), (len(got), len(want))
-    diff = [(a, b) for a, b in zip(got, want) if a != b]
-    assert not diff, diff[:5]
