@@ -19,9 +19,17 @@ def landed(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_landed(spark, base, name)
 
 
-def latest(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Latest-landed record per id of a landed record table."""
-    return latest_landing(read_landed(spark, base, name))
+def latest(spark: SparkSession, base: str, name: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Latest-landed record per id of a landed record table.
+
+    ``columns`` limits the record to what the caller reads, so the scan and
+    the aggregation carry no unused fields (the aggregation keeps whole rows,
+    which the optimizer cannot prune by itself).
+    """
+    df = read_landed(spark, base, name)
+    if columns is not None:
+        df = df.select("id", "landed_at", *[c for c in columns if c not in ("id", "landed_at")])
+    return latest_landing(df)
 
 
 def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:

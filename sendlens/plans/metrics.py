@@ -18,6 +18,9 @@ from sendlens.sources.warehouse import Warehouse
 
 CAMPAIGN_FACT_COLUMNS = ["campaign_id", "date", "metric_id", "measure", "values"]
 FLOW_FACT_COLUMNS = ["flow_id", "date", "metric_id", "measure", "values"]
+# Record fields the window rules read.
+SEND_COLUMNS = ("sent_at",)
+FLOW_STATE_COLUMNS = ("status", "created", "updated")
 
 
 # ---- campaign facts --------------------------------------------------------
@@ -49,7 +52,7 @@ def compute_campaign_facts(events: DataFrame, campaigns: DataFrame, spec: DataFr
 def campaign_facts(spark: SparkSession, base: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """Campaign facts for a range from the landed tables under ``base``, not stored."""
     return compute_campaign_facts(
-        landed(spark, base, "marketing_events"), latest(spark, base, "campaign_records"),
+        landed(spark, base, "marketing_events"), latest(spark, base, "campaign_records", SEND_COLUMNS),
         landed(spark, base, "metric_spec"), start, end,
     )
 
@@ -83,12 +86,12 @@ def campaign_metrics_trailing(spark: SparkSession, base: str, as_of: str | dt.da
 def eligible_campaigns(spark: SparkSession, base: str, start=dt.date(2025, 3, 1),
                        end=dt.date(2025, 3, 31)) -> DataFrame:
     """Campaigns sent near ``[start, end]``: ``campaign_id, sent_at, send_date``."""
-    return win.eligible_campaigns(latest(spark, base, "campaign_records"), start, end)
+    return win.eligible_campaigns(latest(spark, base, "campaign_records", SEND_COLUMNS), start, end)
 
 
 def campaign_windows(spark: SparkSession, base: str) -> DataFrame:
     """The fact window of every sent campaign, independent of any report range."""
-    return win.campaign_windows(win.campaign_sends(latest(spark, base, "campaign_records")))
+    return win.campaign_windows(win.campaign_sends(latest(spark, base, "campaign_records", SEND_COLUMNS)))
 
 
 def attribute_campaign_events(spark: SparkSession, base: str) -> DataFrame:
@@ -101,7 +104,7 @@ def campaign_events_in_windows(spark: SparkSession, base: str, start=REPORT_STAR
                                end=REPORT_END) -> DataFrame:
     """Distinct attributed events inside their eligible campaign's window."""
     ev = campaign_window_events(
-        landed(spark, base, "marketing_events"), latest(spark, base, "campaign_records"),
+        landed(spark, base, "marketing_events"), latest(spark, base, "campaign_records", SEND_COLUMNS),
         landed(spark, base, "metric_spec"), start, end,
     )
     return ev.dropDuplicates(["event_id"]).select("event_id", "campaign_id", "date", "metric_id", "amount")
@@ -170,7 +173,7 @@ def compute_flow_facts(events: DataFrame, flows: DataFrame, spec: DataFrame, sta
 
 def flow_facts(spark: SparkSession, base: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     return compute_flow_facts(
-        landed(spark, base, "marketing_events"), latest(spark, base, "flow_records"),
+        landed(spark, base, "marketing_events"), latest(spark, base, "flow_records", FLOW_STATE_COLUMNS),
         landed(spark, base, "metric_spec"), start, end,
     )
 
@@ -210,13 +213,14 @@ def split_ranges(spark: SparkSession, base: str) -> DataFrame:
 
 def flow_windows(spark: SparkSession, base: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """Each flow paired with the report windows it is eligible for."""
-    return win.flow_windows(latest(spark, base, "flow_records"), start, end)
+    return win.flow_windows(latest(spark, base, "flow_records", FLOW_STATE_COLUMNS), start, end)
 
 
 def flow_windows_include_partial(spark: SparkSession, base: str, start=REPORT_START,
                                  end=REPORT_END) -> DataFrame:
     """Flow windows where a flow created during a window still counts for it."""
-    return win.flow_windows(latest(spark, base, "flow_records"), start, end, include_partial=True)
+    return win.flow_windows(latest(spark, base, "flow_records", FLOW_STATE_COLUMNS), start, end,
+                            include_partial=True)
 
 
 def attribute_flow_events(spark: SparkSession, base: str) -> DataFrame:
@@ -229,7 +233,7 @@ def flow_events_in_windows(spark: SparkSession, base: str, start=REPORT_START,
                            end=REPORT_END) -> DataFrame:
     """Distinct attributed events in a window their flow keeps."""
     ev = flow_window_events(
-        landed(spark, base, "marketing_events"), latest(spark, base, "flow_records"),
+        landed(spark, base, "marketing_events"), latest(spark, base, "flow_records", FLOW_STATE_COLUMNS),
         landed(spark, base, "metric_spec"), start, end,
     )
     return ev.dropDuplicates(["event_id"]).select(

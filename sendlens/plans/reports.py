@@ -30,7 +30,7 @@ def flow_kpis(spark: SparkSession, base: str, start=REPORT_START, end=REPORT_END
 def campaign_performance_report(spark: SparkSession, base: str, start=REPORT_START,
                                 end=REPORT_END) -> DataFrame:
     """Per eligible campaign: name, subject, send time, audience size and KPI totals."""
-    campaigns = latest(spark, base, "campaign_records")
+    campaigns = latest(spark, base, "campaign_records", ("name", "subject", "num_recipients", "sent_at", "lists"))
     spec = landed(spark, base, "metric_spec")
     events = landed(spark, base, "marketing_events")
     totals = kpi_wide(m.compute_campaign_facts(events, campaigns, spec, start, end), spec, ["campaign_id"])
@@ -69,7 +69,7 @@ def list_performance(spark: SparkSession, base: str, start=REPORT_START, end=REP
     Totals are taken per campaign first, so the list join works on one row
     per campaign rather than on facts; hot lists aggregate map-side.
     """
-    campaigns = latest(spark, base, "campaign_records")
+    campaigns = latest(spark, base, "campaign_records", ("name", "subject", "num_recipients", "sent_at", "lists"))
     spec = landed(spark, base, "metric_spec")
     events = landed(spark, base, "marketing_events")
     totals = kpi_wide(m.compute_campaign_facts(events, campaigns, spec, start, end), spec, ["campaign_id"])
@@ -154,7 +154,7 @@ def approx_campaign_reach(spark: SparkSession, base: str, start=REPORT_START, en
     HyperLogLog++ sketches merge map-side, so a campaign sent to millions
     never gathers its profile ids in one task.
     """
-    ev = m.campaign_window_events(landed(spark, base, "marketing_events"), latest(spark, base, "campaign_records"),
+    ev = m.campaign_window_events(landed(spark, base, "marketing_events"), latest(spark, base, "campaign_records", m.SEND_COLUMNS),
                                   landed(spark, base, "metric_spec"), start, end, extra=("profile_id",))
     return ev.groupBy("campaign_id", "metric_id").agg(
         F.approx_count_distinct("profile_id", rsd).cast("double").alias("people"))

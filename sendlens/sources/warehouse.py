@@ -11,7 +11,8 @@ so every write is staged:
 4. it is published over the table, by dynamic partition overwrite for tables
    laid out by month, so untouched months are never rewritten.
 
-One writer per table is assumed. Staged copies are removed after publishing.
+One writer per table is assumed. A staged batch is removed only after it has
+been published, so a failed write leaves it in place for a rerun to inspect.
 """
 
 from __future__ import annotations
@@ -93,21 +94,31 @@ class Warehouse:
         if bad:
             raise ConstraintError(f"{spec.name}: batch breaks table rules: {[tuple(r) for r in bad]}")
 
-    def _publish(self, df: DataFrame, spec: TableSpec, whole: bool) -> None:
-        """Write ``df`` over the table: all of it, or only the months it holds."""
-        path = self._staging(spec.name)
+    def _write(self, df: DataFrame, spec: TableSpec, path: str, mode: str, partition_mode: str) -> None:
         out = df
         if spec.month_of:
             out = out.withColumn(PARTITION_COLUMN, month_key(spec.month_of))
-        clustered(out, spec).write.mode("overwrite").partitionBy(
-            *([PARTITION_COLUMN] if spec.month_of else [])
-        ).parquet(path)
+        writer = clustered(out, spec).write.mode(mode)
+        if spec.month_of:
+            writer = writer.option("partitionOverwriteMode", partition_mode).partitionBy(PARTITION_COLUMN)
+        writer.parquet(path)
+
+    def _publish(self, df: DataFrame, spec: TableSpec, whole: bool, reads_target: bool) -> None:
+        """Write ``df`` over the table: all of it, or only the months it holds.
+
+        A frame that reads the table itself is first written to a staging
+        folder, because a path cannot be overwritten while it is being read.
+        """
+        mode = "static" if whole else "dynamic"
+        if not reads_target:
+            self._write(df, spec, self.path(spec.name), "overwrite", mode)
+            return
+        path = self._staging(spec.name)
+        self._write(df, spec, path, "overwrite", "static")
         staged = self.spark.read.schema(self._file_schema(spec)).parquet(path)
         writer = staged.write.mode("overwrite")
         if spec.month_of:
-            writer = writer.option(
-                "partitionOverwriteMode", "static" if whole else "dynamic"
-            ).partitionBy(PARTITION_COLUMN)
+            writer = writer.option("partitionOverwriteMode", mode).partitionBy(PARTITION_COLUMN)
         writer.parquet(self.path(spec.name))
         fs.remove_tree(self.spark, path)
 
@@ -116,15 +127,14 @@ class Warehouse:
     def replace(self, df: DataFrame, spec: TableSpec, allow_empty: bool = True) -> int:
         """Replace all rows of the table with ``df`` as one change."""
         staged, path = self.stage(df, spec)
-        try:
-            n = staged.count()
-            if n == 0 and not allow_empty:
-                raise ValueError(f"{spec.name}: empty batch; the stored table is left as it was")
-            self.check(staged, spec)
-            self._publish(staged, spec, whole=True)
-            return n
-        finally:
+        n = staged.count()
+        if n == 0 and not allow_empty:
             fs.remove_tree(self.spark, path)
+            raise ValueError(f"{spec.name}: empty batch; the stored table is left as it was")
+        self.check(staged, spec)
+        self._publish(staged, spec, whole=True, reads_target=False)
+        fs.remove_tree(self.spark, path)
+        return n
 
     def merge(self, df: DataFrame, spec: TableSpec) -> int:
         """Upsert ``df`` on the table's key; an empty batch writes nothing.
@@ -133,40 +143,30 @@ class Warehouse:
         Returns the number of batch rows.
         """
         staged, path = self.stage(df, spec)
-        try:
-            n = staged.count()
-            if n == 0:
-                return 0
+        n = staged.count()
+        if n:
             self.check(staged, spec)
             if not self.exists(spec.name):
-                self._publish(staged, spec, whole=True)
-                return n
-            target = self.read(spec)
-            if spec.month_of:
-                # One value per calendar month: a bounded list, used for partition pruning.
-                months = [r[0] for r in staged.select(month_key(spec.month_of)).distinct().collect()]
-                target = target.where(month_key(spec.month_of).isin(months))
-            self._publish(upsert(target, staged, spec.keys), spec, whole=False)
-            return n
-        finally:
-            fs.remove_tree(self.spark, path)
+                self._publish(staged, spec, whole=True, reads_target=False)
+            else:
+                target = self.read(spec)
+                if spec.month_of:
+                    # One value per calendar month: a bounded list, used for partition pruning.
+                    months = [r[0] for r in staged.select(month_key(spec.month_of)).distinct().collect()]
+                    target = target.where(month_key(spec.month_of).isin(months))
+                self._publish(upsert(target, staged, spec.keys), spec, whole=False, reads_target=True)
+        fs.remove_tree(self.spark, path)
+        return n
 
     def append(self, df: DataFrame, spec: TableSpec) -> int:
         """Bulk-insert rows after checking them on their own."""
         staged, path = self.stage(df, spec)
-        try:
-            n = staged.count()
-            if n:
-                self.check(staged, spec)
-                out = staged
-                if spec.month_of:
-                    out = out.withColumn(PARTITION_COLUMN, month_key(spec.month_of))
-                clustered(out, spec).write.mode("append").partitionBy(
-                    *([PARTITION_COLUMN] if spec.month_of else [])
-                ).parquet(self.path(spec.name))
-            return n
-        finally:
-            fs.remove_tree(self.spark, path)
+        n = staged.count()
+        if n:
+            self.check(staged, spec)
+            self._write(staged, spec, self.path(spec.name), "append", "static")
+        fs.remove_tree(self.spark, path)
+        return n
 
     def quarantine(self, df: DataFrame, table: str) -> None:
         """Keep rows refused by a load beside the warehouse for inspection."""

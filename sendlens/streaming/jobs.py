@@ -21,7 +21,7 @@ LATENESS_DAYS = 30
 def run_campaign_stream(spark: SparkSession, base: str, wh: Warehouse, start=REPORT_START,
                         end=REPORT_END, source: str | None = None) -> None:
     events = sm.event_stream(spark, source or table_path(base, "marketing_events"))
-    sm.stream_campaign_facts(events, latest(spark, base, "campaign_records"), landed(spark, base, "metric_spec"),
+    sm.stream_campaign_facts(events, latest(spark, base, "campaign_records", m.SEND_COLUMNS), landed(spark, base, "metric_spec"),
                              wh, f"{wh.location}/_checkpoints/campaign_facts", start, end, LATENESS_DAYS)
 
 
@@ -36,7 +36,7 @@ def stream_flow_metrics(spark: SparkSession, base: str, start=REPORT_START, end=
     """Flow facts kept current from the event stream; the table once caught up."""
     wh = fresh_warehouse(spark, "stream_flow_metrics")
     events = sm.event_stream(spark, table_path(base, "marketing_events"))
-    sm.stream_flow_facts(events, latest(spark, base, "flow_records"), landed(spark, base, "metric_spec"),
+    sm.stream_flow_facts(events, latest(spark, base, "flow_records", m.FLOW_STATE_COLUMNS), landed(spark, base, "metric_spec"),
                          wh, f"{wh.location}/_checkpoints/flow_facts", start, end, LATENESS_DAYS)
     return wh.read(TABLES["flow_metrics"])
 
@@ -48,7 +48,7 @@ def backfill_campaign_days(spark: SparkSession, base: str, wh: Warehouse, start=
     Returns the campaign days that were restated. Only events of those days
     are aggregated again, over all their events.
     """
-    ev = m.campaign_window_events(landed(spark, base, "marketing_events"), latest(spark, base, "campaign_records"),
+    ev = m.campaign_window_events(landed(spark, base, "marketing_events"), latest(spark, base, "campaign_records", m.SEND_COLUMNS),
                                   landed(spark, base, "metric_spec"), start, end, extra=("received_at",))
     late = F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {int(lateness_days)} DAYS")
     days = ev.where(late).select("campaign_id", "date").distinct()
