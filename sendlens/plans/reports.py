@@ -148,13 +148,21 @@ def event_metric_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_campaign_reach(spark: SparkSession, base: str, start=REPORT_START, end=REPORT_END,
-                          rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct people per eligible campaign and metric within its window.
-
-    HyperLogLog++ sketches merge map-side, so a campaign sent to millions
-    never gathers its profile ids in one task.
+                          rsd: float | None = None) -> DataFrame:
+    """Distinct people per eligible campaign and tracked metric within its window.
+
+    By default the count is exact, in two aggregation steps: the first is
+    keyed by (campaign, metric, profile), so a campaign sent to millions is
+    spread over all tasks by profile, and the second counts the surviving
+    rows per (campaign, metric) with map-side partial counts. HyperLogLog++
+    sketches (``rsd`` given) use less shuffle, but at small counts their
+    error can exceed a few percent of the true value.
     """
-    ev = m.campaign_window_events(landed(spark, base, "marketing_events"), latest(spark, base, "campaign_records", m.SEND_COLUMNS),
+    ev = m.campaign_window_events(landed(spark, base, "marketing_events"),
+                                  latest(spark, base, "campaign_records", m.SEND_COLUMNS),
                                   landed(spark, base, "metric_spec"), start, end, extra=("profile_id",))
-    return ev.groupBy("campaign_id", "metric_id").agg(
-        F.approx_count_distinct("profile_id", rsd).cast("double").alias("people"))
+    if rsd is not None:
+        return ev.groupBy("campaign_id", "metric_id").agg(
+            F.approx_count_distinct("profile_id", rsd).cast("double").alias("people"))
+    people = ev.select("campaign_id", "metric_id", "profile_id").distinct()
+    return people.groupBy("campaign_id", "metric_id").agg(F.count(F.lit(1)).cast("double").alias("people"))
