@@ -246,3 +246,50 @@ def flow_events_in_windows(spark: SparkSession, base: str, start=REPORT_START,
 CAMPAIGN_FACTS_SQL = f"SELECT * FROM {q.campaign_facts('2025-01-01', '2025-06-30')}"
 FLOW_FACTS_SQL = f"SELECT * FROM {q.flow_facts('2025-01-01', '2025-06-30')}"
 TRAILING_CAMPAIGN_FACTS_SQL = f"SELECT * FROM {q.campaign_facts('2025-05-31', '2025-06-30')}"
+
+_SEND = q.utc("sent_at")
+ELIGIBLE_CAMPAIGNS_SQL = (
+    f"SELECT id AS campaign_id, {_SEND} AS sent_at, CAST({_SEND} AS DATE) AS send_date "
+    f"FROM {q.latest('campaign_records')} WHERE CAST({_SEND} AS DATE) BETWEEN DATE '2025-02-27' AND DATE '2025-04-07'"
+)
+CAMPAIGN_WINDOWS_SQL = (
+    f"SELECT id AS campaign_id, CAST({_SEND} AS DATE) - 2 AS window_start, CAST({_SEND} AS DATE) + 28 AS window_end "
+    f"FROM {q.latest('campaign_records')} WHERE {_SEND} IS NOT NULL"
+)
+SPLIT_RANGES_SQL = (
+    "WITH p AS (SELECT DISTINCT least(a, b) AS range_start, greatest(a, b) AS range_end FROM "
+    "(SELECT TRY_CAST(try_strptime(start_date, '%Y-%m-%d') AS DATE) AS a, "
+    "TRY_CAST(try_strptime(end_date, '%Y-%m-%d') AS DATE) AS b FROM metric_exports) WHERE a IS NOT NULL AND b IS NOT NULL) "
+    "SELECT range_start, range_end, window_start, least(window_start + 30, range_end) AS window_end FROM "
+    "(SELECT range_start, range_end, CAST(unnest(generate_series(range_start, range_end, INTERVAL 31 DAY)) AS DATE) "
+    "AS window_start FROM p)"
+)
+FLOW_WINDOWS_SQL = f"SELECT * FROM {q.flow_windows('2025-01-01', '2025-06-30')}"
+FLOW_WINDOWS_INCLUDE_PARTIAL_SQL = f"SELECT * FROM {q.flow_windows('2025-01-01', '2025-06-30', True)}"
+ATTRIBUTED_CAMPAIGN_EVENTS_SQL = f"SELECT event_id, ts, metric_id, campaign_id, amount FROM {q.attributed('campaign')}"
+ATTRIBUTED_FLOW_EVENTS_SQL = f"SELECT event_id, ts, metric_id, flow_id, amount FROM {q.attributed('flow')}"
+CAMPAIGN_WINDOW_EVENTS_SQL = (
+    "SELECT event_id, campaign_id, d AS \"date\", metric_id, amount FROM "
+    f"{q.campaign_window_events('2025-01-01', '2025-06-30')}"
+)
+FLOW_WINDOW_EVENTS_SQL = (
+    "SELECT event_id, flow_id, window_start, d AS \"date\", metric_id, amount FROM "
+    f"{q.flow_window_events('2025-01-01', '2025-06-30')}"
+)
+DAILY_COUNTS_SQL = (
+    f"SELECT campaign_id, d AS \"date\", metric_id, count(*) AS events FROM {q.attributed('campaign')} GROUP BY ALL"
+)
+DAILY_VALUES_SQL = (
+    f"SELECT campaign_id, d AS \"date\", metric_id, CAST(sum(amount) AS DOUBLE) AS \"value\" "
+    f"FROM {q.attributed('campaign')} WHERE has_value GROUP BY ALL"
+)
+RERUN_CAMPAIGN_FACTS_SQL = (
+    f"WITH a AS {q.campaign_facts('2025-01-01', '2025-03-31')}, b AS {q.campaign_facts('2025-03-01', '2025-06-30')} "
+    "SELECT * FROM b UNION ALL SELECT * FROM a WHERE (campaign_id, \"date\", metric_id, measure) NOT IN "
+    "(SELECT (campaign_id, \"date\", metric_id, measure) FROM b)"
+)
+RERUN_FLOW_FACTS_SQL = (
+    f"WITH a AS {q.flow_facts('2025-01-01', '2025-03-31')}, b AS {q.flow_facts('2025-03-01', '2025-06-30')} "
+    "SELECT * FROM b UNION ALL SELECT * FROM a WHERE (flow_id, \"date\", metric_id, measure) NOT IN "
+    "(SELECT (flow_id, \"date\", metric_id, measure) FROM b)"
+)
