@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendlens.functions.kpis import KPI_NAMES, kpi_wide, zero_filled
+from sendlens.functions.kpis import KPI_NAMES, KPIS, kpi_wide, zero_filled
 from sendlens.operators import exports as ex
 from sendlens.operators import records as rec
 from sendlens.operators import windows as win
 from sendlens.plans import metrics as m
+from sendlens.plans import sqlparts as q
+from sendlens.plans.exports import CAMPAIGN_EXPORT_FACTS_SQL
 from sendlens.plans.common import REPORT_END, REPORT_START, landed, latest
 
 SECONDS_PER_DAY = 86_400
@@ -166,3 +168,84 @@ def approx_campaign_reach(spark: SparkSession, base: str, start=REPORT_START, en
             F.approx_count_distinct("profile_id", rsd).cast("double").alias("people"))
     people = ev.select("campaign_id", "metric_id", "profile_id").distinct()
     return people.groupBy("campaign_id", "metric_id").agg(F.count(F.lit(1)).cast("double").alias("people"))
+
+
+# ---- reference SQL ---------------------------------------------------------
+
+def _kpis_sql(facts: str, by: list[str], typed: bool = True) -> str:
+    """KPI totals of a facts query grouped by ``by``, missing facts as zero."""
+    cols = []
+    for name, metric, measure, typ in KPIS:
+        total = (f"coalesce(sum(CASE WHEN s.name = '{metric}' AND f.measure = '{measure}' "
+                 f"THEN f.\"values\" END), 0)")
+        cols.append(f"CAST({total} AS {'DOUBLE' if typ == 'double' else 'INTEGER'}) AS \"{name}\"")
+    keys = ", ".join(f"f.{b}" for b in by)
+    return (f"SELECT {keys}, {', '.join(cols)} FROM {facts} f LEFT JOIN metric_spec s USING (metric_id) "
+            f"GROUP BY {keys}")
+
+
+_CAMPAIGN_FACTS = q.campaign_facts("2025-01-01", "2025-06-30")
+_FLOW_FACTS = q.flow_facts("2025-01-01", "2025-06-30")
+_ZERO_KPIS = ", ".join(
+    f"CAST(coalesce(k.\"{n}\", 0) AS {'DOUBLE' if t == 'double' else 'INTEGER'}) AS \"{n}\"" for n, _, _, t in KPIS)
+
+CAMPAIGN_KPIS_SQL = _kpis_sql(_CAMPAIGN_FACTS, ["campaign_id", "\"date\""])
+FLOW_KPIS_SQL = _kpis_sql(_FLOW_FACTS, ["flow_id", "\"date\""])
+MONTHLY_KPIS_SQL = _kpis_sql(
+    f"(SELECT 'campaign' AS entity_kind, year(\"date\") AS the_year, month(\"date\") AS the_month, metric_id, "
+    f"measure, \"values\" FROM {_CAMPAIGN_FACTS} UNION ALL SELECT 'flow', year(\"date\"), month(\"date\"), "
+    f"metric_id, measure, \"values\" FROM {_FLOW_FACTS})", ["entity_kind", "the_year", "the_month"])
+CAMPAIGN_PERFORMANCE_SQL = (
+    f"WITH k AS ({_kpis_sql(_CAMPAIGN_FACTS, ['campaign_id'])}), c AS {q.latest('campaign_records')} "
+    f"SELECT c.id AS campaign_id, c.name, c.subject, {q.utc('c.sent_at')} AS sent_at, "
+    f"coalesce(c.num_recipients, 0) AS num_recipients, {_ZERO_KPIS} FROM c LEFT JOIN k ON k.campaign_id = c.id "
+    f"WHERE CAST({q.utc('c.sent_at')} AS DATE) BETWEEN DATE '2024-12-30' AND DATE '2025-07-07'"
+)
+FLOW_PERFORMANCE_SQL = (
+    f"WITH k AS ({_kpis_sql(_FLOW_FACTS, ['flow_id'])}), f AS {q.latest('flow_records')} "
+    f"SELECT f.id AS flow_id, f.name, f.status, {_ZERO_KPIS} FROM f LEFT JOIN k ON k.flow_id = f.id"
+)
+LIST_PERFORMANCE_SQL = (
+    f"WITH k AS ({_kpis_sql(_CAMPAIGN_FACTS, ['campaign_id'])}), "
+    f"e AS {q.campaign_windows('2025-01-01', '2025-06-30')}, "
+    f"p AS (SELECT DISTINCT r.id AS campaign_id, a.id AS list_id FROM (SELECT id, unnest(lists) AS a FROM "
+    f"{q.latest('campaign_records')}) r WHERE a.id IS NOT NULL AND r.id IN (SELECT campaign_id FROM e)) "
+    "SELECT p.list_id, count(*) AS campaigns, "
+    + ", ".join(f"CAST(coalesce(sum(k.\"{n}\"), 0) AS {'DOUBLE' if t == 'double' else 'INTEGER'}) AS \"{n}\""
+                for n, _, _, t in KPIS)
+    + " FROM p LEFT JOIN k USING (campaign_id) GROUP BY p.list_id"
+)
+WEEKLY_ENGAGEMENT_SQL = (
+    f"WITH k AS ({_kpis_sql(_CAMPAIGN_FACTS, ['campaign_id', '\"date\"'])}) "
+    "SELECT CAST(isoyear(\"date\") AS INTEGER) AS iso_year, CAST(weekofyear(\"date\") AS INTEGER) AS iso_week, "
+    "count(DISTINCT campaign_id) AS campaigns, CAST(sum(recipients) AS BIGINT) AS recipients, "
+    "CAST(sum(opens) AS BIGINT) AS opens, CAST(sum(clicks) AS BIGINT) AS clicks, "
+    "CAST(sum(\"count\") AS BIGINT) AS orders, CAST(sum(\"value\") AS DOUBLE) AS revenue FROM k GROUP BY ALL"
+)
+EXPORT_EVENT_RECONCILIATION_SQL = (
+    f"WITH a AS {_CAMPAIGN_FACTS}, b AS ({CAMPAIGN_EXPORT_FACTS_SQL}) "
+    "SELECT coalesce(a.campaign_id, b.campaign_id) AS campaign_id, coalesce(a.\"date\", b.\"date\") AS \"date\", "
+    "coalesce(a.metric_id, b.metric_id) AS metric_id, coalesce(a.measure, b.measure) AS measure, "
+    "a.\"values\" AS event_value, b.\"values\" AS export_value, CASE WHEN a.\"values\" IS NULL THEN 'exports_only' "
+    "WHEN b.\"values\" IS NULL THEN 'events_only' WHEN abs(a.\"values\" - b.\"values\") <= 1e-9 * "
+    "greatest(abs(a.\"values\"), abs(b.\"values\")) THEN 'equal' ELSE 'differ' END AS status "
+    "FROM a FULL OUTER JOIN b ON a.campaign_id = b.campaign_id AND a.\"date\" = b.\"date\" "
+    "AND a.metric_id = b.metric_id AND a.measure = b.measure"
+)
+LATE_EVENT_DAYS_SQL = (
+    "SELECT CAST(ts AS DATE) AS \"date\", count(*) AS events, "
+    "count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > 86400000000) AS late, "
+    "count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > 30 * 86400000000) AS too_late, "
+    "CAST(floor(max(epoch_us(received_at) - epoch_us(ts)) / 1000000) AS BIGINT) AS max_delay_seconds "
+    f"FROM {q.DISTINCT_EVENTS} GROUP BY ALL"
+)
+EVENT_METRIC_AUDIT_SQL = (
+    "SELECT e.metric_id, count(*) AS events, min(ts) AS first_ts, max(ts) AS last_ts, "
+    "any_value(s.metric_id) IS NOT NULL AS in_spec, coalesce(any_value(s.tracked), false) AS tracked, "
+    f"any_value(r.name) AS name FROM {q.DISTINCT_EVENTS} e LEFT JOIN metric_spec s USING (metric_id) "
+    f"LEFT JOIN {q.latest('metric_records')} r ON r.id = e.metric_id GROUP BY e.metric_id"
+)
+CAMPAIGN_REACH_SQL = (
+    "SELECT campaign_id, metric_id, CAST(count(DISTINCT profile_id) AS DOUBLE) AS people "
+    f"FROM {q.campaign_window_events('2025-01-01', '2025-06-30')} GROUP BY ALL"
+)
