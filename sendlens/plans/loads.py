@@ -263,3 +263,36 @@ METRIC_CATALOG_CHANGES_SQL = (
     "SELECT landed_at, id, CASE WHEN fresh THEN 'added' WHEN gone THEN 'removed' ELSE 'renamed' END AS change, "
     "old_name, new_name FROM j WHERE fresh OR gone OR old_name IS DISTINCT FROM new_name"
 )
+
+_DIFFERS = "coalesce(t.status <> s.status, false) AND coalesce(t.status_id <> s.status_id, false)"
+
+
+def _changed_column_sql(c: str) -> str:
+    if c == "id":
+        return "coalesce(t.id, s.id) AS id"
+    if c in ("status", "status_id"):
+        return f"CASE WHEN t.id IS NULL THEN s.{c} ELSE t.{c} END AS {c}"
+    return f"CASE WHEN t.id IS NULL OR (s.id IS NOT NULL AND {_DIFFERS}) THEN s.{c} ELSE t.{c} END AS {c}"
+
+
+UPSERTED_CHANGED_CAMPAIGNS_SQL = (
+    "SELECT " + ", ".join(_changed_column_sql(c) for c in CAMPAIGN_SPEC.columns)
+    + f" FROM {_T} t FULL OUTER JOIN {_S} s ON t.id = s.id"
+)
+
+
+def _audience_versions_sql(col: str, kind: str) -> str:
+    return (
+        f"SELECT '{kind}' AS kind, id AS campaign_id, a.object, a.id, a.name, a.list_type, a.folder, a.person_count, "
+        f"{q.utc('sent_at')} AS campaign_sent_at, landed_at, p FROM (SELECT id, sent_at, landed_at, "
+        f"unnest({col}) AS a, unnest(range(1, len({col}) + 1)) AS p FROM campaign_records)"
+    )
+
+
+UPSERTED_AUDIENCES_SQL = (
+    f"WITH v AS ({_audience_versions_sql('lists', 'include')} UNION ALL "
+    f"{_audience_versions_sql('excluded_lists', 'exclude')}) "
+    "SELECT kind, campaign_id, object, id, name, list_type, folder, person_count, campaign_sent_at FROM v "
+    "WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY kind, campaign_id, id "
+    "ORDER BY landed_at DESC, p DESC) = 1"
+)
