@@ -54,3 +54,13 @@ def upsert_changed(target: DataFrame, source: DataFrame, keys: list[str] | tuple
         else:
             out.append(F.when(take_source, F.col(f"s__{c}")).otherwise(F.col(f"t__{c}")).alias(c))
     return j.select(*out)
+
+
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """Append batches by column name, keeping duplicates; columns missing from a batch are null."""
+    if not frames:
+        raise ValueError("no batches to union")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sendlens.operators.merge import union_batches
 from sendlens.plans import loads
 from sendlens.plans import metrics as m
 from sendlens.plans.common import REPORT_END, REPORT_START, fresh_warehouse, landed
@@ -39,7 +40,7 @@ def stored_facts(wh: Warehouse) -> DataFrame:
         t = wh.read(TABLES[f"{kind}_metrics"])
         out.append(t.select(F.lit(kind).alias("entity_kind"), F.col(f"{kind}_id").alias("entity_id"),
                             "date", "metric_id", "measure", "values"))
-    return out[0].unionByName(out[1])
+    return union_batches(*out)
 
 
 def refresh_warehouse(spark: SparkSession, base: str, start=REPORT_START, end=REPORT_END) -> DataFrame:

@@ -40,7 +40,9 @@ def read_pages(spark: SparkSession, path: str, kind: str) -> DataFrame:
     record = LANDED[PAGE_KINDS[kind]]
     if kind == "campaign":
         # JSON booleans must survive as text; the flattening step converts them.
-        record = T.StructType([f if f.name != "is_segmented" else T.StructField(f.name, T.StringType()) for f in record])
+        record = T.StructType([
+            f if f.name != "is_segmented" else T.StructField(f.name, T.StringType()) for f in record
+        ])
     page = T.StructType([
         T.StructField("page", T.IntegerType()),
         T.StructField("end", T.IntegerType()),

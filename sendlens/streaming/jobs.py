@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendlens.operators.facts import daily_facts
+from sendlens.operators.merge import union_batches
 from sendlens.plans import metrics as m
 from sendlens.plans.common import REPORT_END, REPORT_START, fresh_warehouse, landed, latest
 from sendlens.plans.loads import CAMPAIGN_SPEC
@@ -21,8 +22,9 @@ LATENESS_DAYS = 30
 def run_campaign_stream(spark: SparkSession, base: str, wh: Warehouse, start=REPORT_START,
                         end=REPORT_END, source: str | None = None) -> None:
     events = sm.event_stream(spark, source or table_path(base, "marketing_events"))
-    sm.stream_campaign_facts(events, latest(spark, base, "campaign_records", m.SEND_COLUMNS), landed(spark, base, "metric_spec"),
-                             wh, f"{wh.location}/_checkpoints/campaign_facts", start, end, LATENESS_DAYS)
+    campaigns = latest(spark, base, "campaign_records", m.SEND_COLUMNS)
+    sm.stream_campaign_facts(events, campaigns, landed(spark, base, "metric_spec"), wh,
+                             f"{wh.location}/_checkpoints/campaign_facts", start, end, LATENESS_DAYS)
 
 
 def stream_campaign_metrics(spark: SparkSession, base: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
@@ -36,8 +38,9 @@ def stream_flow_metrics(spark: SparkSession, base: str, start=REPORT_START, end=
     """Flow facts kept current from the event stream; the table once caught up."""
     wh = fresh_warehouse(spark, "stream_flow_metrics")
     events = sm.event_stream(spark, table_path(base, "marketing_events"))
-    sm.stream_flow_facts(events, latest(spark, base, "flow_records", m.FLOW_STATE_COLUMNS), landed(spark, base, "metric_spec"),
-                         wh, f"{wh.location}/_checkpoints/flow_facts", start, end, LATENESS_DAYS)
+    flows = latest(spark, base, "flow_records", m.FLOW_STATE_COLUMNS)
+    sm.stream_flow_facts(events, flows, landed(spark, base, "metric_spec"), wh,
+                         f"{wh.location}/_checkpoints/flow_facts", start, end, LATENESS_DAYS)
     return wh.read(TABLES["flow_metrics"])
 
 
@@ -48,8 +51,9 @@ def backfill_campaign_days(spark: SparkSession, base: str, wh: Warehouse, start=
     Returns the campaign days that were restated. Only events of those days
     are aggregated again, over all their events.
     """
-    ev = m.campaign_window_events(landed(spark, base, "marketing_events"), latest(spark, base, "campaign_records", m.SEND_COLUMNS),
-                                  landed(spark, base, "metric_spec"), start, end, extra=("received_at",))
+    ev = m.campaign_window_events(
+        landed(spark, base, "marketing_events"), latest(spark, base, "campaign_records", m.SEND_COLUMNS),
+        landed(spark, base, "metric_spec"), start, end, extra=("received_at",))
     late = F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {int(lateness_days)} DAYS")
     days = ev.where(late).select("campaign_id", "date").distinct()
     facts = daily_facts(ev.join(days, ["campaign_id", "date"], "left_semi"), "campaign_id")
@@ -75,7 +79,7 @@ def stream_export_facts(spark: SparkSession, base: str, source: str | None = Non
         t = wh.read(TABLES[f"{kind}_metrics"])
         out.append(t.select(F.lit(kind).alias("entity_kind"), F.col(f"{kind}_id").alias("entity_id"),
                             "date", "metric_id", "measure", "values"))
-    return out[0].unionByName(out[1])
+    return union_batches(*out)
 
 
 def stream_campaign_landings(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
