@@ -116,14 +116,15 @@ def export_event_reconciliation(spark: SparkSession, base: str, start=REPORT_STA
     return j.select(*key, "event_value", "export_value", status.alias("status"))
 
 
-def _delay_seconds():
-    return (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp")))
+def _delay_micros():
+    """Landing delay in microseconds; wall-clock arithmetic on UTC times, so no zone shifts."""
+    return F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at"))
 
 
 def late_event_days(spark: SparkSession, base: str, tolerance_days: int = 30) -> DataFrame:
     """Per event day: distinct events, late ones, too-late ones and the largest delay."""
     ev = landed(spark, base, "marketing_events").select(
-        F.to_date("ts").alias("date"), "event_id", _delay_seconds().alias("delay_us"))
+        F.to_date("ts").alias("date"), "event_id", _delay_micros().alias("delay_us"))
     one = ev.groupBy("date", "event_id").agg(F.max("delay_us").alias("delay_us"))
     day_us = SECONDS_PER_DAY * 1_000_000
     return one.groupBy("date").agg(

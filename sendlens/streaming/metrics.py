@@ -16,7 +16,7 @@ dropped, and are listed in a ``late_events`` table for a batch backfill.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendlens.operators import attribution as attr
@@ -48,14 +48,23 @@ def landed_stream(spark: SparkSession, source: str, table: str, files_per_trigge
     return reader.parquet(source)
 
 
+def utc_instant(ts_ntz: str) -> Column:
+    """The instant of a UTC wall-clock TIMESTAMP_NTZ, whatever the session time zone."""
+    return F.concat(F.col(ts_ntz).cast("string"), F.lit("Z")).cast("timestamp")
+
+
 def _stateful_totals(events: DataFrame, id_col: str, lateness: str) -> DataFrame:
-    """Running totals per entity, metric and UTC day, with late rows and repeats dropped."""
-    timed = events.withColumn("event_time", F.col("ts").cast("timestamp")).withWatermark("event_time", lateness)
+    """Running totals per entity, metric and UTC day, with late rows and repeats dropped.
+
+    The one-day window on event time lets the state of days behind the
+    watermark be evicted; it maps one to one onto the UTC ``date`` key.
+    """
+    timed = events.withColumn("event_time", utc_instant("ts")).withWatermark("event_time", lateness)
     once = timed.dropDuplicatesWithinWatermark(["event_id"])
     return (
-        once.groupBy(id_col, F.window("event_time", "1 day").alias("day"), "metric_id", "has_count", "has_value")
+        once.groupBy(id_col, F.window("event_time", "1 day").alias("day"), "date", "metric_id",
+                     "has_count", "has_value")
         .agg(F.count(F.lit(1)).alias("events"), F.sum("amount").alias("amount"))
-        .withColumn("date", F.to_date(F.col("day.start")))
         .drop("day")
     )
 
