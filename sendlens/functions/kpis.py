@@ -16,6 +16,8 @@ KPIS = [
     ("spam", "Marked Email as Spam", "count", "int"),
 ]
 KPI_NAMES = [k[0] for k in KPIS]
+# Money figures are summed as decimals, so totals do not depend on the order of addition.
+MONEY = "decimal(38,6)"
 
 
 def named_facts(facts: DataFrame, spec: DataFrame) -> DataFrame:
@@ -29,10 +31,16 @@ def kpi_sums(kpis=KPIS) -> list[Column]:
     out = []
     for name, metric, measure, typ in kpis:
         hit = (F.col("metric_name") == metric) & (F.col("measure") == measure)
-        out.append(F.coalesce(F.sum(F.when(hit, F.col("values"))), F.lit(0.0)).cast(typ).alias(name))
+        figure = F.col("values").cast(MONEY) if typ == "double" else F.col("values")
+        out.append(F.coalesce(F.sum(F.when(hit, figure)), F.lit(0)).cast(typ).alias(name))
     return out
 
 
+def money_sum(col: str) -> Column:
+    """Order-independent sum of money figures: exact decimal addition, double result."""
+    return F.sum(F.col(col).cast(MONEY)).cast("double")
+
+
 def kpi_wide(facts: DataFrame, spec: DataFrame, by: list[str]) -> DataFrame:
     """One row per ``by`` group having any fact, with the seven KPIs."""
     return named_facts(facts, spec).groupBy(*by).agg(*kpi_sums())

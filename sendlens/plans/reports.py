@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendlens.functions.kpis import KPI_NAMES, KPIS, kpi_wide, zero_filled
+from sendlens.functions.kpis import KPI_NAMES, KPIS, kpi_wide, money_sum, zero_filled
 from sendlens.operators import exports as ex
 from sendlens.operators import records as rec
 from sendlens.operators import windows as win
@@ -82,7 +82,8 @@ def list_performance(spark: SparkSession, base: str, start=REPORT_START, end=REP
     j = pairs.join(totals, "campaign_id", "left")
     return j.groupBy("list_id").agg(
         F.count(F.lit(1)).alias("campaigns"),
-        *[F.coalesce(F.sum(n), F.lit(0)).cast("double" if n == "value" else "int").alias(n) for n in KPI_NAMES])
+        *[F.coalesce(money_sum(n) if n == "value" else F.sum(n), F.lit(0)).cast("double" if n == "value" else "int")
+          .alias(n) for n in KPI_NAMES])
 
 
 def weekly_engagement(spark: SparkSession, base: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
@@ -97,7 +98,7 @@ def weekly_engagement(spark: SparkSession, base: str, start=REPORT_START, end=RE
         F.sum("opens").cast("long").alias("opens"),
         F.sum("clicks").cast("long").alias("clicks"),
         F.sum("count").cast("long").alias("orders"),
-        F.sum("value").cast("double").alias("revenue"),
+        money_sum("value").alias("revenue"),
     )
 
 
@@ -171,14 +172,42 @@ def approx_campaign_reach(spark: SparkSession, base: str, start=REPORT_START, en
     return people.groupBy("campaign_id", "metric_id").agg(F.count(F.lit(1)).cast("double").alias("people"))
 
 
+def _rate(num: str, den: str):
+    return F.when(F.col(den) > 0, F.col(num) / F.col(den)).alias(f"{num}_per_{den}")
+
+
+def campaign_engagement_rates(spark: SparkSession, base: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Per eligible campaign: engagement totals and the rates dashboards show beside them.
+
+    Rates divide by receipts (or by opens for clicks per open) and are null
+    when the divisor is zero. Totals cover the campaign's whole window.
+    """
+    campaigns = latest(spark, base, "campaign_records", m.SEND_COLUMNS)
+    spec = landed(spark, base, "metric_spec")
+    events = landed(spark, base, "marketing_events")
+    totals = kpi_wide(m.compute_campaign_facts(events, campaigns, spec, start, end), spec, ["campaign_id"])
+    eligible = win.eligible_campaigns(campaigns, start, end).select("campaign_id")
+    t = eligible.join(totals, "campaign_id", "left").select("campaign_id", *zero_filled(totals))
+    return t.select(
+        "campaign_id", "recipients", "opens", "clicks", "unsubscribed", "spam",
+        F.col("count").alias("orders"), F.col("value").alias("revenue"),
+        _rate("opens", "recipients").alias("open_rate"),
+        _rate("clicks", "recipients").alias("click_rate"),
+        _rate("clicks", "opens").alias("click_to_open_rate"),
+        _rate("unsubscribed", "recipients").alias("unsubscribe_rate"),
+        _rate("spam", "recipients").alias("spam_rate"),
+        _rate("value", "recipients").alias("revenue_per_recipient"),
+    )
+
+
 # ---- reference SQL ---------------------------------------------------------
 
 def _kpis_sql(facts: str, by: list[str], typed: bool = True) -> str:
     """KPI totals of a facts query grouped by ``by``, missing facts as zero."""
     cols = []
     for name, metric, measure, typ in KPIS:
-        total = (f"coalesce(sum(CASE WHEN s.name = '{metric}' AND f.measure = '{measure}' "
-                 f"THEN f.\"values\" END), 0)")
+        figure = 'CAST(f."values" AS DECIMAL(38, 6))' if typ == "double" else 'f."values"'
+        total = f"coalesce(sum(CASE WHEN s.name = '{metric}' AND f.measure = '{measure}' THEN {figure} END), 0)"
         cols.append(f"CAST({total} AS {'DOUBLE' if typ == 'double' else 'INTEGER'}) AS \"{name}\"")
     keys = ", ".join(f"f.{b}" for b in by)
     return (f"SELECT {keys}, {', '.join(cols)} FROM {facts} f LEFT JOIN metric_spec s USING (metric_id) "
@@ -212,8 +241,8 @@ LIST_PERFORMANCE_SQL = (
     f"p AS (SELECT DISTINCT r.id AS campaign_id, a.id AS list_id FROM (SELECT id, unnest(lists) AS a FROM "
     f"{q.latest('campaign_records')}) r WHERE a.id IS NOT NULL AND r.id IN (SELECT campaign_id FROM e)) "
     "SELECT p.list_id, count(*) AS campaigns, "
-    + ", ".join(f"CAST(coalesce(sum(k.\"{n}\"), 0) AS {'DOUBLE' if t == 'double' else 'INTEGER'}) AS \"{n}\""
-                for n, _, _, t in KPIS)
+    + ", ".join(f"CAST(coalesce(sum(CAST(k.\"{n}\" AS DECIMAL(38, 6))), 0) AS DOUBLE) AS \"{n}\"" if t == "double"
+                else f"CAST(coalesce(sum(k.\"{n}\"), 0) AS INTEGER) AS \"{n}\"" for n, _, _, t in KPIS)
     + " FROM p LEFT JOIN k USING (campaign_id) GROUP BY p.list_id"
 )
 WEEKLY_ENGAGEMENT_SQL = (
@@ -221,7 +250,8 @@ WEEKLY_ENGAGEMENT_SQL = (
     "SELECT CAST(isoyear(\"date\") AS INTEGER) AS iso_year, CAST(weekofyear(\"date\") AS INTEGER) AS iso_week, "
     "count(DISTINCT campaign_id) AS campaigns, CAST(sum(recipients) AS BIGINT) AS recipients, "
     "CAST(sum(opens) AS BIGINT) AS opens, CAST(sum(clicks) AS BIGINT) AS clicks, "
-    "CAST(sum(\"count\") AS BIGINT) AS orders, CAST(sum(\"value\") AS DOUBLE) AS revenue FROM k GROUP BY ALL"
+    "CAST(sum(\"count\") AS BIGINT) AS orders, CAST(sum(CAST(\"value\" AS DECIMAL(38, 6))) AS DOUBLE) AS revenue "
+    "FROM k GROUP BY ALL"
 )
 EXPORT_EVENT_RECONCILIATION_SQL = (
     f"WITH a AS {_CAMPAIGN_FACTS}, b AS ({CAMPAIGN_EXPORT_FACTS_SQL}) "
@@ -250,3 +280,15 @@ CAMPAIGN_REACH_SQL = (
     "SELECT campaign_id, metric_id, CAST(count(DISTINCT profile_id) AS DOUBLE) AS people "
     f"FROM {q.campaign_window_events('2025-01-01', '2025-06-30')} GROUP BY ALL"
 )
+
+ENGAGEMENT_RATES_SQL = (
+    f"WITH k AS ({_kpis_sql(_CAMPAIGN_FACTS, ['campaign_id'])}), e AS {q.campaign_windows('2025-01-01', '2025-06-30')}, "
+    f"t AS (SELECT e.campaign_id, {_ZERO_KPIS} FROM e LEFT JOIN k USING (campaign_id)) "
+    "SELECT campaign_id, recipients, opens, clicks, unsubscribed, spam, \"count\" AS orders, \"value\" AS revenue, "
+    "CASE WHEN recipients > 0 THEN opens / recipients END AS open_rate, "
+    "CASE WHEN recipients > 0 THEN clicks / recipients END AS click_rate, "
+    "CASE WHEN opens > 0 THEN clicks / opens END AS click_to_open_rate, "
+    "CASE WHEN recipients > 0 THEN unsubscribed / recipients END AS unsubscribe_rate, "
+    "CASE WHEN recipients > 0 THEN spam / recipients END AS spam_rate, "
+    "CASE WHEN recipients > 0 THEN \"value\" / recipients END AS revenue_per_recipient FROM t"
+)

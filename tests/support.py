@@ -22,25 +22,43 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
     return v
 
 
+def _order_key(row: tuple) -> str:
+    # Floats enter the sort order coarsely, so last-bit differences cannot reorder rows.
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+
+
+def _sorted(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_order_key)
+
+
 def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
+    return _sorted(df.collect())
 
 
 def rows_of_sql(base: str, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in duck(base).sql(sql).fetchall()), key=repr)
+    return _sorted(duck(base).sql(sql).fetchall())
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def same_rows(got: list[tuple], want: list[tuple]) -> bool:
+    return len(got) == len(want) and all(
+        len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b)) for a, b in zip(got, want))
 
 
 def assert_same_rows(df, base: str, sql: str) -> None:
     got, want = rows_of_spark(df), rows_of_sql(base, sql)
     assert len(got) == len(want), (len(got), len(want))
-    diff = [(a, b) for a, b in zip(got, want) if a != b]
+    diff = [(a, b) for a, b in zip(got, want) if not same_rows([a], [b])]
     assert not diff, diff[:5]

@@ -13,7 +13,7 @@ from sendlens.sources.catalog import TABLES
 from sendlens.streaming import jobs
 from sendlens.streaming import landings as ld
 from sendlens.streaming import metrics as sm
-from support import rows_of_spark
+from support import rows_of_spark, same_rows
 
 START, END = "2025-01-01", "2025-06-30"
 
@@ -100,9 +100,9 @@ def test_export_stream_in_reverse_landing_order_equals_batch(spark, small):
     ld.run_stream(sm.landed_stream(spark, inbox, "metric_exports", files_per_trigger=1),
                   lambda df: ld.apply_export_batch(wh, df), f"{wh.location}/_checkpoints/x")
     got = rows_of_spark(wh.read(TABLES["campaign_metrics"]))
-    assert got == rows_of_spark(exports.campaign_metrics_from_exports(spark, small))
-    assert rows_of_spark(wh.read(TABLES["flow_metrics"])) == rows_of_spark(
-        exports.flow_metrics_from_exports(spark, small))
+    assert same_rows(got, rows_of_spark(exports.campaign_metrics_from_exports(spark, small)))
+    assert same_rows(rows_of_spark(wh.read(TABLES["flow_metrics"])),
+                     rows_of_spark(exports.flow_metrics_from_exports(spark, small)))
     rejects = {r.export_id for r in wh.read(TABLES["export_rejects"]).collect()}
     assert rejects == {r.export_id for r in exports.export_rejects(spark, small).collect()}
 
@@ -113,7 +113,7 @@ def test_campaign_landing_stream_never_rolls_back(spark, small):
     wh = fresh_warehouse(spark, "landing_stream_test")
     stream = sm.landed_stream(spark, inbox, "campaign_records", files_per_trigger=1)
     ld.run_stream(stream, lambda df: ld.apply_campaign_batch(wh, df), f"{wh.location}/_checkpoints/c")
-    assert rows_of_spark(wh.read(TABLES["campaigns"])) == rows_of_spark(loads.load_campaigns(spark, small))
+    assert same_rows(rows_of_spark(wh.read(TABLES["campaigns"])), rows_of_spark(loads.load_campaigns(spark, small)))
 
 
 def test_replay_resumes_after_a_stop(spark, small):
@@ -123,5 +123,5 @@ def test_replay_resumes_after_a_stop(spark, small):
     records = landed(spark, small, "campaign_records")
     assert replay_by_day(wh, records, days_per_step=1, stop_after_steps=2) == 2
     replay_by_day(wh, records, days_per_step=1)
-    assert rows_of_spark(wh.read(TABLES["campaigns"])) == rows_of_spark(loads.load_campaigns(spark, small))
+    assert same_rows(rows_of_spark(wh.read(TABLES["campaigns"])), rows_of_spark(loads.load_campaigns(spark, small)))
     assert replay_by_day(wh, records, days_per_step=1) == 0
