@@ -147,6 +147,7 @@ def load_flow_records(wh: Warehouse, records: DataFrame) -> int:
 
 
 def load_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Turn landed flow records into the flows table, replacing it as a whole."""
     wh = fresh_warehouse(spark, "load_flows")
     load_flow_records(wh, landed(spark, base, "flow_records"))
     return wh.read(TABLES["flows"])
