@@ -78,9 +78,10 @@ def campaign_batch(records: DataFrame) -> DataFrame:
 
 def load_campaign_records(wh: Warehouse, records: DataFrame) -> None:
     """Upsert campaigns and their audiences; rows breaking key or length rules are quarantined."""
-    latest_records = latest_landing(records)
+    latest_records, path = wh.materialize(latest_landing(records), "latest_campaign_records")
     kept = merge_campaign_rows(wh, rec.campaign_rows(latest_records))
     store_audiences(wh, latest_records.join(kept.select("id"), "id", "left_semi"))
+    wh.discard(path)
 
 
 def merge_campaign_rows(wh: Warehouse, rows: DataFrame) -> DataFrame:

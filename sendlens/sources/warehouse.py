@@ -89,6 +89,20 @@ class Warehouse:
         conform(df, spec).write.mode("overwrite").parquet(path)
         return self.spark.read.schema(spec.schema).parquet(path), path
 
+    def materialize(self, df: DataFrame, label: str) -> tuple[DataFrame, str]:
+        """Write ``df`` once to a staging folder and return it read back, with the folder.
+
+        Several writes that start from the same derived frame then read it
+        instead of recomputing it; the caller removes the folder when done.
+        """
+        path = self._staging(label)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path), path
+
+    def discard(self, path: str) -> None:
+        """Remove a staging folder made by :meth:`materialize`."""
+        fs.remove_tree(self.spark, path)
+
     def check(self, staged: DataFrame, spec: TableSpec) -> None:
         bad = table_violations(staged, spec).limit(20).collect()
         if bad:
