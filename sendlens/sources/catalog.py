@@ -165,6 +165,14 @@ TABLES: dict[str, TableSpec] = {
                 ("measure", S), ("reason", S)),
         ("export_id",),
     ),
+    "restated_days": TableSpec(
+        "restated_days", _schema(("campaign_id", S), ("date", DT)), ("campaign_id", "date"), month_of="date",
+    ),
+    "stream_runs": TableSpec(
+        "stream_runs",
+        _schema(("run_id", S), ("query", S), ("batches", L), ("input_rows", L), ("dropped_late_rows", L)),
+        ("run_id", "query"),
+    ),
     "late_events": TableSpec(
         "late_events",
         _schema(("event_id", L), ("ts", TS), ("received_at", TS), ("metric_id", S)),

@@ -56,9 +56,12 @@ def backfill_campaign_days(spark: SparkSession, base: str, wh: Warehouse, start=
         landed(spark, base, "metric_spec"), start, end, extra=("received_at",))
     late = F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {int(lateness_days)} DAYS")
     days = ev.where(late).select("campaign_id", "date").distinct()
+    days, path = wh.materialize(days, "restated_days")
     facts = daily_facts(ev.join(days, ["campaign_id", "date"], "left_semi"), "campaign_id")
     wh.merge(facts, TABLES["campaign_metrics"])
-    return days
+    wh.merge(days, TABLES["restated_days"])
+    wh.discard(path)
+    return wh.read(TABLES["restated_days"])
 
 
 def backfill_late_events(spark: SparkSession, base: str, start=REPORT_START, end=REPORT_END) -> DataFrame:

@@ -87,11 +87,30 @@ def _late_sink(warehouse: Warehouse):
     return apply
 
 
-def _run(queries) -> None:
+def _run(queries, warehouse: Warehouse | None = None) -> None:
+    """Wait for the queries; then record each run's batches, input rows and rows dropped as late."""
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
+    if warehouse is not None:
+        record_runs(warehouse, queries)
+
+
+def record_runs(warehouse: Warehouse, queries) -> None:
+    """Append one row per query run to ``stream_runs`` from the query's progress reports.
+
+    Progress reports cover the most recent batches Spark keeps
+    (``spark.sql.streaming.numRecentProgressUpdates``).
+    """
+    rows = []
+    for q in queries:
+        progress = q.recentProgress
+        dropped = sum(int(op.numRowsDroppedByWatermark or 0) for p in progress for op in p.stateOperators)
+        rows.append((str(q.runId), q.name or str(q.id), len(progress),
+                     sum(int(p.numInputRows or 0) for p in progress), dropped))
+    spec = TABLES["stream_runs"]
+    warehouse.merge(warehouse.spark.createDataFrame(rows, spec.schema), spec)
 
 
 def start_late_listing(events: DataFrame, warehouse: Warehouse, checkpoint: str, lateness_days: int,
@@ -117,7 +136,7 @@ def stream_campaign_facts(events: DataFrame, campaigns: DataFrame, spec: DataFra
     q = (w.trigger(availableNow=True) if once else w).start()
     late = start_late_listing(events, warehouse, f"{checkpoint}/late", lateness_days, once)
     if once:
-        _run([q, late])
+        _run([q, late], warehouse)
 
 
 def stream_flow_facts(events: DataFrame, flows: DataFrame, spec: DataFrame, warehouse: Warehouse,
@@ -135,4 +154,4 @@ def stream_flow_facts(events: DataFrame, flows: DataFrame, spec: DataFrame, ware
     q = (w.trigger(availableNow=True) if once else w).start()
     late = start_late_listing(events, warehouse, f"{checkpoint}/late", lateness_days, once)
     if once:
-        _run([q, late])
+        _run([q, late], warehouse)
