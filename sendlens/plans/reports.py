@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendlens.functions.kpis import KPI_NAMES, KPIS, kpi_wide, money_sum, zero_filled
+from sendlens.operators import attribution as attr
 from sendlens.operators import exports as ex
 from sendlens.operators import records as rec
 from sendlens.operators import windows as win
@@ -200,6 +201,39 @@ def campaign_engagement_rates(spark: SparkSession, base: str, start=REPORT_START
     )
 
 
+def attribution_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per day and attributed value metric: how much was tied to a campaign, a flow or neither.
+
+    Counts and amount sums over distinct events of tracked metrics that are
+    attributed and measured by value (orders). Shows how much revenue the
+    campaign and flow facts can explain. Repeats are removed in the first
+    aggregation step, keyed by event.
+    """
+    spec = attr.tracked_metrics(landed(spark, base, "metric_spec")).where(
+        F.col("attributed") & F.col("has_value")).select("metric_id")
+    ev = landed(spark, base, "marketing_events").select(
+        "event_id", F.to_date("ts").alias("date"), "metric_id", "amount", "attributed_message", "attributed_flow")
+    one = ev.join(spec, "metric_id").groupBy("date", "metric_id", "event_id").agg(
+        F.first("amount", ignorenulls=True).alias("amount"),
+        F.max(F.col("attributed_message").isNotNull()).alias("to_campaign"),
+        F.max(F.col("attributed_flow").isNotNull()).alias("to_flow"))
+    neither = ~F.col("to_campaign") & ~F.col("to_flow")
+
+    def money(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("amount"))), F.lit(0)).cast("double")
+
+    return one.groupBy("date", "metric_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("to_campaign")).alias("campaign_events"),
+        F.count_if(F.col("to_flow")).alias("flow_events"),
+        F.count_if(neither).alias("unattributed_events"),
+        money(F.lit(True)).alias("amount"),
+        money(F.col("to_campaign")).alias("campaign_amount"),
+        money(F.col("to_flow")).alias("flow_amount"),
+        money(neither).alias("unattributed_amount"),
+    )
+
+
 # ---- reference SQL ---------------------------------------------------------
 
 def _kpis_sql(facts: str, by: list[str], typed: bool = True) -> str:
@@ -292,3 +326,16 @@ ENGAGEMENT_RATES_SQL = (
     "CASE WHEN recipients > 0 THEN spam / recipients END AS spam_rate, "
     "CASE WHEN recipients > 0 THEN \"value\" / recipients END AS revenue_per_recipient FROM t"
 )
+
+ATTRIBUTION_COVERAGE_SQL = (
+    "WITH e AS (SELECT CAST(ts AS DATE) AS d, metric_id, amount, attributed_message IS NOT NULL AS c, "
+    f"attributed_flow IS NOT NULL AS f FROM {q.DISTINCT_EVENTS} JOIN {q.TRACKED} s USING (metric_id) "
+    "WHERE s.attributed AND s.has_value) "
+    "SELECT d AS \"date\", metric_id, count(*) AS events, count(*) FILTER (WHERE c) AS campaign_events, "
+    "count(*) FILTER (WHERE f) AS flow_events, count(*) FILTER (WHERE NOT c AND NOT f) AS unattributed_events, "
+    "CAST(coalesce(sum(amount), 0) AS DOUBLE) AS amount, "
+    "CAST(coalesce(sum(amount) FILTER (WHERE c), 0) AS DOUBLE) AS campaign_amount, "
+    "CAST(coalesce(sum(amount) FILTER (WHERE f), 0) AS DOUBLE) AS flow_amount, "
+    "CAST(coalesce(sum(amount) FILTER (WHERE NOT c AND NOT f), 0) AS DOUBLE) AS unattributed_amount "
+    "FROM e GROUP BY ALL"
+)
