@@ -73,11 +73,17 @@ class Warehouse:
             return spec.schema
         return T.StructType(spec.schema.fields + [T.StructField(PARTITION_COLUMN, T.StringType())])
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """Scan a stored table with its declared schema; a table never written is empty."""
+    def read(self, spec: TableSpec, months: list[str] | None = None) -> DataFrame:
+        """Scan a stored table with its declared schema; a table never written is empty.
+
+        ``months`` (``yyyy-MM`` values) limits the scan to those month partitions.
+        """
         if not self.exists(spec.name):
             return self.spark.createDataFrame([], spec.schema)
-        return self.spark.read.schema(self._file_schema(spec)).parquet(self.path(spec.name)).select(*spec.columns)
+        df = self.spark.read.schema(self._file_schema(spec)).parquet(self.path(spec.name))
+        if months is not None and spec.month_of:
+            df = df.where(F.col(PARTITION_COLUMN).isin(months))
+        return df.select(*spec.columns)
 
     # ---- staging -----------------------------------------------------------
 
@@ -163,11 +169,11 @@ class Warehouse:
             if not self.exists(spec.name):
                 self._publish(staged, spec, whole=True, reads_target=False)
             else:
-                target = self.read(spec)
+                months = None
                 if spec.month_of:
                     # One value per calendar month: a bounded list, used for partition pruning.
                     months = [r[0] for r in staged.select(month_key(spec.month_of)).distinct().collect()]
-                    target = target.where(month_key(spec.month_of).isin(months))
+                target = self.read(spec, months)
                 self._publish(upsert(target, staged, spec.keys), spec, whole=False, reads_target=True)
         fs.remove_tree(self.spark, path)
         return n
