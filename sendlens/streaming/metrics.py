@@ -126,7 +126,10 @@ def start_late_listing(events: DataFrame, warehouse: Warehouse, checkpoint: str,
 def stream_campaign_facts(events: DataFrame, campaigns: DataFrame, spec: DataFrame, warehouse: Warehouse,
                           checkpoint: str, start, end, lateness_days: int = 30, once: bool = True) -> None:
     """Run (or resume) the campaign fact stream; with ``once`` it stops when caught up."""
-    windows = attr.sized_broadcast(win.campaign_windows(win.eligible_campaigns(campaigns, start, end)))
+    # The static side is computed once, not in every micro-batch.
+    windows, path = warehouse.materialize(win.campaign_windows(win.eligible_campaigns(campaigns, start, end)),
+                                          "stream_campaign_windows")
+    windows = attr.sized_broadcast(windows)
     ev = attr.attributed_events(events, spec, "campaign").join(windows, "campaign_id").where(
         F.col("date").between(F.col("window_start"), F.col("window_end")))
     totals = _stateful_totals(ev, "campaign_id", f"{int(lateness_days)} days")
@@ -137,12 +140,14 @@ def stream_campaign_facts(events: DataFrame, campaigns: DataFrame, spec: DataFra
     late = start_late_listing(events, warehouse, f"{checkpoint}/late", lateness_days, once)
     if once:
         _run([q, late], warehouse)
+        warehouse.discard(path)
 
 
 def stream_flow_facts(events: DataFrame, flows: DataFrame, spec: DataFrame, warehouse: Warehouse,
                       checkpoint: str, start, end, lateness_days: int = 30, once: bool = True) -> None:
     """Run (or resume) the flow fact stream over the range's windows."""
-    windows = attr.sized_broadcast(win.flow_windows(flows, start, end))
+    windows, path = warehouse.materialize(win.flow_windows(flows, start, end), "stream_flow_windows")
+    windows = attr.sized_broadcast(windows)
     ev = (attr.attributed_events(events, spec, "flow")
           .withColumn("window_start", win.window_of_day(F.col("date"), start))
           .join(windows, ["flow_id", "window_start"])
@@ -155,3 +160,4 @@ def stream_flow_facts(events: DataFrame, flows: DataFrame, spec: DataFrame, ware
     late = start_late_listing(events, warehouse, f"{checkpoint}/late", lateness_days, once)
     if once:
         _run([q, late], warehouse)
+        warehouse.discard(path)
