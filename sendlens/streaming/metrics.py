@@ -12,6 +12,8 @@ Lateness: the watermark trails the largest event time seen by ``lateness``.
 Because events arrive in landing order, an event that landed within
 ``lateness`` of happening is never behind the watermark; later ones may be
 dropped, and are listed in a ``late_events`` table for a batch backfill.
+With two stateful steps (deduplication, then totals) Spark judges late rows
+against the previous batch's watermark, which only makes dropping rarer.
 """
 
 from __future__ import annotations

@@ -125,3 +125,68 @@ def test_replay_resumes_after_a_stop(spark, small):
     replay_by_day(wh, records, days_per_step=1)
     assert same_rows(rows_of_spark(wh.read(TABLES["campaigns"])), rows_of_spark(loads.load_campaigns(spark, small)))
     assert replay_by_day(wh, records, days_per_step=1) == 0
+
+
+def write_events(path: str, rows: list[dict]) -> None:
+    import datetime as dt
+    from decimal import Decimal
+
+    import pyarrow as pa
+
+    schema = pa.schema([
+        ("event_id", pa.int64()), ("ts", pa.timestamp("us")), ("received_at", pa.timestamp("us")),
+        ("profile_id", pa.int64()), ("metric_id", pa.string()), ("amount", pa.decimal128(18, 2)),
+        ("message", pa.string()), ("attributed_message", pa.string()), ("flow", pa.string()),
+        ("attributed_flow", pa.string()), ("props", pa.string()),
+    ])
+    full = [{**{f.name: None for f in schema}, "profile_id": 1, **r} for r in rows]
+    for r in full:
+        r["amount"] = None if r["amount"] is None else Decimal(r["amount"])
+        assert isinstance(r["ts"], dt.datetime)
+    pq.write_table(pa.Table.from_pylist(full, schema=schema), path)
+
+
+def test_lateness_rule_keeps_events_within_tolerance(spark):
+    import datetime as dt
+
+    ts = dt.datetime
+    inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up events for the test: one campaign, receipts only.
+    write_events(os.path.join(inbox, "landing-000.parquet"), [
+        {"event_id": 1, "ts": ts(2025, 3, 1, 9), "received_at": ts(2025, 3, 1, 9), "metric_id": "re", "message": "C1"},
+        {"event_id": 2, "ts": ts(2025, 5, 1, 9), "received_at": ts(2025, 5, 1, 9), "metric_id": "re", "message": "C2"},
+    ])
+    write_events(os.path.join(inbox, "landing-001.parquet"), [
+        # A repeat of event 2 counts once.
+        {"event_id": 2, "ts": ts(2025, 5, 1, 9), "received_at": ts(2025, 5, 1, 9), "metric_id": "re", "message": "C2"},
+        {"event_id": 5, "ts": ts(2025, 5, 2, 9), "received_at": ts(2025, 5, 2, 9), "metric_id": "re", "message": "C2"},
+    ])
+    write_events(os.path.join(inbox, "landing-002.parquet"), [
+        # 42 days late: behind the watermark, may be dropped, and is listed as late.
+        {"event_id": 3, "ts": ts(2025, 3, 20, 9), "received_at": ts(2025, 5, 2, 9), "metric_id": "re",
+         "message": "C1"},
+        # 28 days late: within the tolerance, must be counted.
+        {"event_id": 4, "ts": ts(2025, 4, 5, 9), "received_at": ts(2025, 5, 3, 9), "metric_id": "re",
+         "message": "C3"},
+    ])
+    spec = spark.createDataFrame([("re", "Received Email", True, False, ["count"])],
+                                 "metric_id string, name string, tracked boolean, attributed boolean, "
+                                 "measures array<string>")
+    campaigns = spark.createDataFrame(
+        [("C1", ts(2025, 3, 2), "2025-03-01 08:00:00"), ("C2", ts(2025, 5, 2), "2025-05-01 08:00:00"),
+         ("C3", ts(2025, 4, 2), "2025-04-04 08:00:00")],
+        "id string, landed_at timestamp_ntz, sent_at string")
+    wh = fresh_warehouse(spark, "lateness_test")
+    sm.stream_campaign_facts(sm.event_stream(spark, inbox, files_per_trigger=1), campaigns, spec, wh,
+                             f"{wh.location}/_checkpoints/c", "2025-01-01", "2025-06-30")
+    got = {(r.campaign_id, r.date): r["values"] for r in wh.read(TABLES["campaign_metrics"]).collect()}
+    assert got[("C2", dt.date(2025, 5, 1))] == 1.0
+    assert got[("C3", dt.date(2025, 4, 5))] == 1.0
+    assert got[("C1", dt.date(2025, 3, 1))] == 1.0
+    # Late rows are judged against the watermark of the batch before (largest event time seen, 2 May,
+    # less 30 days), so the 20 March event is dropped and the 5 April one is kept.
+    assert ("C1", dt.date(2025, 3, 20)) not in got
+    assert {r.event_id for r in wh.read(TABLES["late_events"]).collect()} == {3}
+    runs = wh.read(TABLES["stream_runs"]).collect()
+    assert sum(r.input_rows for r in runs) == 12
+    assert sum(r.dropped_late_rows for r in runs) == 1
