@@ -120,7 +120,7 @@ def period_bounds(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# ---- reference SQL ---------------------------------------------------------
+# ---- the same results in SQL ---------------------------------------------
 
 _DAYS = "(SELECT DISTINCT CAST(ts AS DATE) AS the_date FROM marketing_events)"
 

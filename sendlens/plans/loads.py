@@ -193,7 +193,7 @@ def conflicting_audiences(spark: SparkSession, base: str) -> DataFrame:
     return rec.conflicting_audiences(latest(spark, base, "campaign_records"))
 
 
-# ---- reference SQL ---------------------------------------------------------
+# ---- the same results in SQL ---------------------------------------------
 
 _CAMPAIGN_COLUMNS_SQL = (
     "id, name, subject, status, status_label, status_id, coalesce(num_recipients, 0) AS num_recipients, "

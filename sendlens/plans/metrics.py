@@ -241,7 +241,7 @@ def flow_events_in_windows(spark: SparkSession, base: str, start=REPORT_START,
     )
 
 
-# ---- reference SQL ---------------------------------------------------------
+# ---- the same results in SQL ---------------------------------------------
 
 CAMPAIGN_FACTS_SQL = f"SELECT * FROM {q.campaign_facts('2025-01-01', '2025-06-30')}"
 FLOW_FACTS_SQL = f"SELECT * FROM {q.flow_facts('2025-01-01', '2025-06-30')}"

@@ -49,7 +49,7 @@ def template_constraint_violations(spark: SparkSession, base: str) -> DataFrame:
     return violations(batch, ("id",), ("name", "updated", "created", "html"), {"id": 20, "name": 255})
 
 
-# ---- reference SQL ---------------------------------------------------------
+# ---- the same results in SQL ---------------------------------------------
 
 def violations_sql(batch: str, keys: tuple[str, ...], required: tuple[str, ...],
                    limits: dict[str, int], prefix: str = "") -> str:

@@ -234,7 +234,7 @@ def attribution_coverage(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# ---- reference SQL ---------------------------------------------------------
+# ---- the same results in SQL ---------------------------------------------
 
 def _kpis_sql(facts: str, by: list[str], typed: bool = True) -> str:
     """KPI totals of a facts query grouped by ``by``, missing facts as zero."""

@@ -1,6 +1,6 @@
 """Pieces of plain SQL (DuckDB dialect) that restate the job rules declaratively.
 
-The jobs' reference SQL is assembled from these pieces; the tests run it over
+The jobs' SQL restatement is assembled from these pieces; the tests run it over
 the same landed tables and compare its rows with the Spark jobs' rows.
 """
 

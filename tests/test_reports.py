@@ -1,4 +1,4 @@
-"""Reports without reference SQL, checked against plain pandas computations of the same rules."""
+"""Reports without SQL restatement, checked against plain pandas computations of the same rules."""
 
 import datetime as dt
 
