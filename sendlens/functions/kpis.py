@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sendlens.operators.joins import CATALOG_ROW_LIMIT, sized_broadcast
+
 # KPI name, metric name in the metric rules, measure, and output type.
 KPIS = [
     ("value", "Placed Order", "value", "double"),
@@ -22,7 +24,7 @@ MONEY = "decimal(38,6)"
 
 def named_facts(facts: DataFrame, spec: DataFrame) -> DataFrame:
     """Facts with their metric name (the metric rules are a small fixed catalog)."""
-    names = F.broadcast(spec.select("metric_id", F.col("name").alias("metric_name")))
+    names = sized_broadcast(spec.select("metric_id", F.col("name").alias("metric_name")), CATALOG_ROW_LIMIT)
     return facts.join(names, "metric_id", "left")
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendlens.operators.joins import sized_broadcast
+from sendlens.operators.joins import CATALOG_ROW_LIMIT, sized_broadcast
 from sendlens.operators.windows import window_of_day
 
 # Entity kind -> (output id column, direct property, attributed property).
@@ -26,16 +26,17 @@ ENTITY_PROPERTIES = {
 def tracked_metrics(spec: DataFrame) -> DataFrame:
     """``metric_id, attributed, has_count, has_value`` of the tracked metrics.
 
-    The metric rules are a fixed catalog of a few dozen rows, so they are
-    broadcast without a size check.
+    The metric rules are a catalog of a few dozen rows; they are broadcast
+    after a size check like any other dimension.
     """
-    return F.broadcast(
+    return sized_broadcast(
         spec.where(F.col("tracked")).select(
             "metric_id",
             F.coalesce(F.col("attributed"), F.lit(False)).alias("attributed"),
             F.coalesce(F.array_contains("measures", "count"), F.lit(False)).alias("has_count"),
             F.coalesce(F.array_contains("measures", "value"), F.lit(False)).alias("has_value"),
-        )
+        ),
+        CATALOG_ROW_LIMIT,
     )
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Rows of a dimension (campaign windows, flow windows) that may be broadcast.
 # At a few hundred bytes per row this stays within a few hundred MB.
 BROADCAST_ROW_LIMIT = 1_000_000
+# Rows of a small rule or catalog table (metric rules, metric names, pull times).
+CATALOG_ROW_LIMIT = 100_000
 
 
 def sized_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

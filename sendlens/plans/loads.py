@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sendlens.operators import merge as mg
 from sendlens.operators import records as rec
 from sendlens.operators.constraints import breaks_rules
+from sendlens.operators.joins import CATALOG_ROW_LIMIT, sized_broadcast
 from sendlens.plans import sqlparts as q
 from sendlens.plans.common import fresh_warehouse, landed, latest
 from sendlens.sources.catalog import TABLES
@@ -172,7 +173,7 @@ def metric_catalog_changes(spark: SparkSession, base: str) -> DataFrame:
     pulls = recs.select("landed_at").distinct().withColumn(
         "next_pull", F.lead("landed_at").over(Window.orderBy("landed_at"))
     )
-    pulls = F.broadcast(pulls)
+    pulls = sized_broadcast(pulls, CATALOG_ROW_LIMIT)
     later = recs.join(pulls, "landed_at").select(
         F.col("landed_at").alias("pull"), "id", F.col("name").alias("new_name"))
     later = later.join(pulls.where(F.col("next_pull").isNotNull()).select(F.col("next_pull").alias("pull")),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sendlens.functions.kpis import KPI_NAMES, KPIS, kpi_wide, money_sum, zero_filled
 from sendlens.operators import attribution as attr
+from sendlens.operators.joins import CATALOG_ROW_LIMIT, sized_broadcast
 from sendlens.operators import exports as ex
 from sendlens.operators import records as rec
 from sendlens.operators import windows as win
@@ -143,8 +144,9 @@ def event_metric_audit(spark: SparkSession, base: str) -> DataFrame:
     one = ev.groupBy("metric_id", "event_id").agg(F.min("ts").alias("ts"))
     per = one.groupBy("metric_id").agg(F.count(F.lit(1)).alias("events"), F.min("ts").alias("first_ts"),
                                        F.max("ts").alias("last_ts"))
-    spec = F.broadcast(landed(spark, base, "metric_spec").select("metric_id", "tracked",
-                                                                 F.lit(True).alias("in_spec")))
+    spec = sized_broadcast(
+        landed(spark, base, "metric_spec").select("metric_id", "tracked", F.lit(True).alias("in_spec")),
+        CATALOG_ROW_LIMIT)
     names = latest(spark, base, "metric_records").select(F.col("id").alias("metric_id"), "name")
     return per.join(spec, "metric_id", "left").join(names, "metric_id", "left").select(
         "metric_id", "events", "first_ts", "last_ts",
