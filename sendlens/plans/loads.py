@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 
 from sendlens.operators import merge as mg
 from sendlens.operators import records as rec
-from sendlens.operators.constraints import breaks_rules
 from sendlens.operators.joins import CATALOG_ROW_LIMIT, sized_broadcast
 from sendlens.plans import sqlparts as q
+from sendlens.plans.campaign_store import AUDIENCE_TABLES, CAMPAIGN_SPEC, merge_campaign_rows, store_audiences
 from sendlens.plans.common import fresh_warehouse, landed, latest
 from sendlens.sources.catalog import TABLES
 from sendlens.sources.landed import latest_landing
 from sendlens.sources.warehouse import Warehouse
+from sendlens.streaming.replay import replay_by_day
 
-AUDIENCE_TABLES = {"include": "campaign_includes", "exclude": "campaign_excludes"}
-CAMPAIGN_SPEC = TABLES["campaigns"]
 
 
 # ---- audiences -------------------------------------------------------------
@@ -34,30 +33,6 @@ def campaign_excludes(spark: SparkSession, base: str) -> DataFrame:
     return rec.audience_rows(latest(spark, base, "campaign_records"), "exclude")
 
 
-def audience_batch(records: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
-    """Keyed audience rows of ``kind`` from any number of landings, and the quarantined rest.
-
-    Per (campaign_id, id) the latest-landed record listing the audience wins,
-    and within a record its last such element, as if every landing had been
-    upserted in landed order. Elements with a null id are quarantined.
-    """
-    rows = rec.audience_rows(records, kind, with_position=True)
-    bad = rows.where(F.col("id").isNull() | F.col("campaign_id").isNull())
-    good = rows.where(F.col("id").isNotNull() & F.col("campaign_id").isNotNull())
-    cols = [c for c in TABLES[AUDIENCE_TABLES[kind]].columns if c not in ("campaign_id", "id")]
-    keyed = good.groupBy("campaign_id", "id").agg(
-        F.max_by(F.struct(*cols), F.struct("landed_at", "position")).alias("r")
-    ).select("campaign_id", "id", *[F.col(f"r.{c}").alias(c) for c in cols])
-    return keyed, bad
-
-
-def store_audiences(wh: Warehouse, records: DataFrame) -> None:
-    for kind, table in AUDIENCE_TABLES.items():
-        keyed, bad = audience_batch(records, kind)
-        wh.quarantine(bad, table)
-        wh.merge(keyed, TABLES[table])
-
-
 def upsert_campaign_audiences(spark: SparkSession, base: str) -> DataFrame:
     """Stored include and exclude tables after upserting every campaign landing in order.
 
@@ -85,15 +60,6 @@ def load_campaign_records(wh: Warehouse, records: DataFrame) -> None:
     wh.discard(path)
 
 
-def merge_campaign_rows(wh: Warehouse, rows: DataFrame) -> DataFrame:
-    """Upsert flattened campaign rows, quarantining those that break key or length rules."""
-    broken = breaks_rules(CAMPAIGN_SPEC)
-    wh.quarantine(rows.where(broken), "campaigns")
-    kept = rows.where(~broken)
-    wh.merge(kept, CAMPAIGN_SPEC)
-    return kept
-
-
 def load_campaigns(spark: SparkSession, base: str) -> DataFrame:
     """Flatten landed campaign records and upsert campaigns with their audience tables."""
     wh = fresh_warehouse(spark, "load_campaigns")
@@ -134,8 +100,6 @@ def replay_campaign_landings(spark: SparkSession, base: str) -> DataFrame:
     day, so a stopped replay resumes after it. The number of batches is the
     number of landing days, each batch being a set-based merge.
     """
-    from sendlens.streaming.replay import replay_by_day
-
     wh = fresh_warehouse(spark, "replay_campaigns")
     replay_by_day(wh, landed(spark, base, "campaign_records"))
     return wh.read(CAMPAIGN_SPEC)

@@ -9,7 +9,7 @@ from sendlens.operators.facts import daily_facts
 from sendlens.operators.merge import union_batches
 from sendlens.plans import metrics as m
 from sendlens.plans.common import REPORT_END, REPORT_START, fresh_warehouse, landed, latest
-from sendlens.plans.loads import CAMPAIGN_SPEC
+from sendlens.plans.campaign_store import CAMPAIGN_SPEC
 from sendlens.sources.catalog import TABLES
 from sendlens.sources.landed import table_path
 from sendlens.sources.warehouse import Warehouse

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from sendlens.operators import exports as ex
 from sendlens.operators import records as rec
+from sendlens.plans.campaign_store import merge_campaign_rows, store_audiences
 from sendlens.sources import fs
 from sendlens.sources.catalog import TABLES, TableSpec
 from sendlens.sources.landed import latest_landing
@@ -66,9 +67,7 @@ def apply_export_batch(wh: Warehouse, exports: DataFrame) -> None:
 
 def apply_campaign_batch(wh: Warehouse, records: DataFrame) -> None:
     """Upsert one batch of campaign records where they are newer than what is stored."""
-    from sendlens.plans.loads import merge_campaign_rows, store_audiences
-
-    newest = latest_landing(records)
+    newest, newest_path = wh.materialize(latest_landing(records), "campaign_batch")
     wins = _newer(newest, wh.read(CAMPAIGN_VERSIONS), ["id"], ["landed_at"])
     staged, path = wh.stage(wins.select("id", "landed_at"), CAMPAIGN_VERSIONS)
     try:
@@ -78,6 +77,7 @@ def apply_campaign_batch(wh: Warehouse, records: DataFrame) -> None:
         wh.merge(staged, CAMPAIGN_VERSIONS)
     finally:
         fs.remove_tree(wh.spark, path)
+        wh.discard(newest_path)
 
 
 def run_stream(stream: DataFrame, apply, checkpoint: str, once: bool = True):

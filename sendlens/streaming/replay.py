@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendlens.operators.records import campaign_rows
+from sendlens.plans.campaign_store import merge_campaign_rows
 from sendlens.sources import fs
 from sendlens.sources.landed import latest_landing
 from sendlens.sources.warehouse import Warehouse
@@ -30,8 +31,6 @@ def replay_by_day(wh: Warehouse, records: DataFrame, days_per_step: int = 31,
 
     ``stop_after_steps`` ends the run early, as a stop would.
     """
-    from sendlens.plans.loads import merge_campaign_rows
-
     spark = wh.spark
     done = fs.read_text(spark, _marker(wh, name))
     day = F.to_date("landed_at")
