@@ -101,3 +101,34 @@ def test_union_batches_fills_missing_columns(spark):
     b = spark.createDataFrame([(1, 2.0)], "k int, b double")
     rows = union_batches(a, b, a).orderBy(F.col("a").asc_nulls_last()).collect()
     assert [tuple(r) for r in rows] == [(1, "x", None), (1, "x", None), (1, None, 2.0)]
+
+
+def test_load_quarantines_over_long_campaigns_and_keeps_the_rest(spark):
+    import datetime as dt
+
+    from sendlens.plans.loads import load_campaign_records
+    from sendlens.sources.catalog import LANDED
+
+    def record(ident, name, landed, lists):
+        row = {f: None for f in LANDED["campaign_records"].fieldNames()}
+        row.update(id=ident, landed_at=landed, name=name, status="Sent", status_label="sent", status_id=1,
+                   message_type="email", sent_at="2025-03-01 10:00:00", is_segmented="TRUE", lists=lists)
+        return tuple(row[f] for f in LANDED["campaign_records"].fieldNames())
+
+    audience = {"object": "list", "id": "L1", "name": "Newsletter", "list_type": "list", "folder": None,
+                "person_count": 10}
+    rows = [
+        record("C1", "Spring sale", dt.datetime(2025, 3, 1), [audience, dict(audience, name="Renamed")]),
+        record("C1", "Spring sale, final", dt.datetime(2025, 3, 2), [audience, dict(audience, id=None)]),
+        record("C2", "x" * 256, dt.datetime(2025, 3, 1), [audience]),
+    ]
+    wh = fresh_warehouse(spark, "quarantine_test")
+    load_campaign_records(wh, spark.createDataFrame(rows, LANDED["campaign_records"]))
+    campaigns = {r.id: r for r in wh.read(TABLES["campaigns"]).collect()}
+    assert set(campaigns) == {"C1"}
+    assert campaigns["C1"].name == "Spring sale, final" and campaigns["C1"].is_segmented == 1
+    assert campaigns["C1"].num_recipients == 0
+    includes = [(r.campaign_id, r.id, r.name) for r in wh.read(TABLES["campaign_includes"]).collect()]
+    assert includes == [("C1", "L1", "Newsletter")]
+    quarantined = spark.read.parquet(f"{wh.location}/_quarantine/campaigns").collect()
+    assert [r.id for r in quarantined] == ["C2"]
