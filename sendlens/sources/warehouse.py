@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from sendlens.operators.constraints import ConstraintError, table_violations
 from sendlens.operators.merge import upsert
 from sendlens.sources import fs
-from sendlens.sources.catalog import TableSpec
+from sendlens.sources.catalog import TABLES, TableSpec
 
 PARTITION_COLUMN = "month"
 
@@ -191,3 +191,23 @@ class Warehouse:
     def quarantine(self, df: DataFrame, table: str) -> None:
         """Keep rows refused by a load beside the warehouse for inspection."""
         df.write.mode("append").parquet(f"{self.location}/_quarantine/{table}")
+
+
+def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """Scan stored ``table`` of the warehouse at ``location`` with its declared schema."""
+    return Warehouse(spark, location).read(TABLES[table])
+
+
+def replace_table(df: DataFrame, location: str, table: str) -> int:
+    """Replace all rows of stored ``table`` with ``df`` after checking them."""
+    return Warehouse(df.sparkSession, location).replace(df, TABLES[table])
+
+
+def merge_table(df: DataFrame, location: str, table: str) -> int:
+    """Upsert ``df`` into stored ``table`` on its key; an empty batch changes nothing."""
+    return Warehouse(df.sparkSession, location).merge(df, TABLES[table])
+
+
+def append_table(df: DataFrame, location: str, table: str) -> int:
+    """Bulk-insert ``df`` into stored ``table`` after checking it."""
+    return Warehouse(df.sparkSession, location).append(df, TABLES[table])

@@ -132,3 +132,19 @@ def test_load_quarantines_over_long_campaigns_and_keeps_the_rest(spark):
     assert includes == [("C1", "L1", "Newsletter")]
     quarantined = spark.read.parquet(f"{wh.location}/_quarantine/campaigns").collect()
     assert [r.id for r in quarantined] == ["C2"]
+
+
+def test_table_functions_round_trip(spark):
+    import datetime as dt
+
+    from sendlens.session import fresh_location
+    from sendlens.sources.warehouse import append_table, merge_table, read_table, replace_table
+
+    location = fresh_location(spark, "table_functions")
+    rows = [("C1", dt.date(2025, 1, 5), "m", "count", 1.0)]
+    assert merge_table(facts(spark, rows), location, "campaign_metrics") == 1
+    assert replace_table(facts(spark, rows + [("C2", dt.date(2025, 1, 6), "m", "count", 2.0)]), location,
+                         "campaign_metrics") == 2
+    append_table(facts(spark, [("C3", dt.date(2025, 2, 1), "m", "count", 3.0)]), location, "campaign_metrics")
+    assert sorted(r.campaign_id for r in read_table(spark, location, "campaign_metrics").collect()) == [
+        "C1", "C2", "C3"]
