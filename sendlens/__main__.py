@@ -1,4 +1,4 @@
-"""Command line for scheduled runs, e.g. ``spark-submit -m sendlens refresh <landed> <warehouse>``.
+"""Command line for scheduled runs, e.g. ``python -m sendlens refresh <landed> <warehouse>``.
 
 Commands:
 
