@@ -34,3 +34,13 @@ def test_calendar_is_built_once(spark, small):
     build_calendar(wh, events)
     assert sorted(wh.spark.read.parquet(wh.path(DATE_DIMENSION.name)).inputFiles()) == files
     assert wh.read(DATE_DIMENSION).count() == 10958
+
+
+def test_command_line_builds_the_calendar(spark, small):
+    from sendlens.__main__ import main
+    from sendlens.session import fresh_location
+    from sendlens.sources.warehouse import Warehouse
+
+    location = fresh_location(spark, "command_line")
+    main(["calendar", small, location])
+    assert Warehouse(spark, location).read(DATE_DIMENSION).count() == 10958
