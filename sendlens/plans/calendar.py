@@ -149,20 +149,20 @@ SUNDAY_WEEKS_SQL = (
 def _calendar_sql(d: str = "d") -> str:
     """The calendar columns of date expression ``d`` other than the_date, in SQL."""
     return (
-        f"day({d}) AS the_day, CASE WHEN day({d}) IN (1, 21, 31) THEN 'st' WHEN day({d}) IN (2, 22) "
+        f"CAST(day({d}) AS INTEGER) AS the_day, CASE WHEN day({d}) IN (1, 21, 31) THEN 'st' WHEN day({d}) IN (2, 22) "
         f"THEN 'nd' WHEN day({d}) IN (3, 23) THEN 'rd' ELSE 'th' END AS the_day_suffix, dayname({d}) AS the_day_name, "
-        f"dayofweek({d}) + 1 AS the_day_of_week, CAST((day({d}) - 1) // 7 + 1 AS TINYINT) AS the_day_of_week_in_month, "
-        f"dayofyear({d}) AS the_day_of_year, CAST(dayofweek({d}) IN (0, 6) AS INTEGER) AS is_weekend, "
+        f"CAST(dayofweek({d}) + 1 AS INTEGER) AS the_day_of_week, CAST((day({d}) - 1) // 7 + 1 AS TINYINT) AS the_day_of_week_in_month, "
+        f"CAST(dayofyear({d}) AS INTEGER) AS the_day_of_year, CAST(dayofweek({d}) IN (0, 6) AS INTEGER) AS is_weekend, "
         f"CAST((dayofyear({d}) + dayofweek(date_trunc('year', {d})) + 1 - 2) // 7 + 1 AS INTEGER) AS the_week, "
-        f"weekofyear({d}) AS the_iso_week, CAST({d} - CAST(dayofweek({d}) AS INTEGER) AS DATE) AS the_first_of_week, "
+        f"CAST(weekofyear({d}) AS INTEGER) AS the_iso_week, CAST({d} - CAST(dayofweek({d}) AS INTEGER) AS DATE) AS the_first_of_week, "
         f"CAST({d} + CAST(6 - dayofweek({d}) AS INTEGER) AS DATE) AS the_last_of_week, "
         f"CAST((day({d}) + dayofweek(date_trunc('month', {d})) + 1 - 2) // 7 + 1 AS TINYINT) AS the_week_of_month, "
-        f"month({d}) AS the_month, monthname({d}) AS the_month_name, CAST(date_trunc('month', {d}) AS DATE) AS the_first_of_month, "
+        f"CAST(month({d}) AS INTEGER) AS the_month, monthname({d}) AS the_month_name, CAST(date_trunc('month', {d}) AS DATE) AS the_first_of_month, "
         f"last_day({d}) AS the_last_of_month, CAST(last_day({d}) + 1 AS DATE) AS the_first_of_next_month, "
-        f"last_day(CAST({d} + INTERVAL 1 MONTH AS DATE)) AS the_last_of_next_month, quarter({d}) AS the_quarter, "
+        f"last_day(CAST({d} + INTERVAL 1 MONTH AS DATE)) AS the_last_of_next_month, CAST(quarter({d}) AS INTEGER) AS the_quarter, "
         f"CAST(date_trunc('quarter', {d}) AS DATE) AS the_first_of_quarter, "
         f"last_day(CAST(date_trunc('quarter', {d}) + INTERVAL 2 MONTH AS DATE)) AS the_last_of_quarter, "
-        f"year({d}) AS the_year, isoyear({d}) AS the_iso_year, CAST(date_trunc('year', {d}) AS DATE) AS the_first_of_year, "
+        f"CAST(year({d}) AS INTEGER) AS the_year, CAST(isoyear({d}) AS INTEGER) AS the_iso_year, CAST(date_trunc('year', {d}) AS DATE) AS the_first_of_year, "
         f"make_date(year({d}), 12, 31) AS the_last_of_year, dayofyear(make_date(year({d}), 12, 31)) = 366 AS is_leap_year, "
         f"CAST(NOT (dayofyear(make_date(year({d}), 12, 31)) = 366 AND dayofweek(make_date(year({d}), 1, 1)) = 6) AS INTEGER) "
         f"AS has53_weeks, CAST(weekofyear(make_date(year({d}), 12, 31)) = 53 AS INTEGER) AS has53_iso_weeks, "

@@ -258,8 +258,10 @@ _ZERO_KPIS = ", ".join(
 CAMPAIGN_KPIS_SQL = _kpis_sql(_CAMPAIGN_FACTS, ["campaign_id", "\"date\""])
 FLOW_KPIS_SQL = _kpis_sql(_FLOW_FACTS, ["flow_id", "\"date\""])
 MONTHLY_KPIS_SQL = _kpis_sql(
-    f"(SELECT 'campaign' AS entity_kind, year(\"date\") AS the_year, month(\"date\") AS the_month, metric_id, "
-    f"measure, \"values\" FROM {_CAMPAIGN_FACTS} UNION ALL SELECT 'flow', year(\"date\"), month(\"date\"), "
+    f"(SELECT 'campaign' AS entity_kind, CAST(year(\"date\") AS INTEGER) AS the_year, "
+    f"CAST(month(\"date\") AS INTEGER) AS the_month, metric_id, "
+    f"measure, \"values\" FROM {_CAMPAIGN_FACTS} UNION ALL "
+    f"SELECT 'flow', CAST(year(\"date\") AS INTEGER), CAST(month(\"date\") AS INTEGER), "
     f"metric_id, measure, \"values\" FROM {_FLOW_FACTS})", ["entity_kind", "the_year", "the_month"])
 CAMPAIGN_PERFORMANCE_SQL = (
     f"WITH k AS ({_kpis_sql(_CAMPAIGN_FACTS, ['campaign_id'])}), c AS {q.latest('campaign_records')} "

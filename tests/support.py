@@ -57,7 +57,23 @@ def same_rows(got: list[tuple], want: list[tuple]) -> bool:
         len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b)) for a, b in zip(got, want))
 
 
+# DuckDB type names and the Spark types they correspond to.
+SPARK_TYPE_OF = {
+    "INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean", "SMALLINT": "smallint", "TINYINT": "tinyint",
+    "BLOB": "binary", "DECIMAL(18,2)": "decimal(18,2)",
+}
+
+
+def assert_same_columns(df, base: str, sql: str) -> None:
+    rel = duck(base).sql(sql)
+    assert [c.lower() for c in rel.columns] == [c.lower() for c in df.columns]
+    want = [SPARK_TYPE_OF.get(str(t), str(t)) for t in rel.types]
+    assert want == [f.dataType.simpleString() for f in df.schema.fields]
+
+
 def assert_same_rows(df, base: str, sql: str) -> None:
+    assert_same_columns(df, base, sql)
     got, want = rows_of_spark(df), rows_of_sql(base, sql)
     assert len(got) == len(want), (len(got), len(want))
     diff = [(a, b) for a, b in zip(got, want) if not same_rows([a], [b])]
