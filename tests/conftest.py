@@ -29,7 +29,10 @@ def spark():
 
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def base(request):
-    return data_dir(request.param)
+    path = data_dir(request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables under TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")
