@@ -32,3 +32,14 @@ def test_flow_facts_scan_events_once_and_join_on_equality(spark, small):
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF"):
         assert python_node not in plan
+
+
+def test_campaign_facts_shuffle_events_twice_and_broadcast_small_sides(spark, small):
+    plan = formatted(metrics.campaign_facts(spark, small))
+    tree = plan.split("\n\n")[0]
+    # Rule and window tables are broadcast; the events are shuffled once by (fact key, event)
+    # and once more, after partial aggregation, by the fact key.
+    assert tree.count("BroadcastHashJoin") == 2
+    assert "SortMergeJoin" not in tree
+    event_side = tree.split("BroadcastHashJoin")[0]
+    assert event_side.count("Exchange") == 2
