@@ -190,3 +190,30 @@ def test_lateness_rule_keeps_events_within_tolerance(spark):
     runs = wh.read(TABLES["stream_runs"]).collect()
     assert sum(r.input_rows for r in runs) == 12
     assert sum(r.dropped_late_rows for r in runs) == 1
+
+
+def test_flow_stream_resumes_and_matches_batch_within_tolerance(spark, small, landing_dirs):
+    _, paths = landing_dirs
+    inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    wh = fresh_warehouse(spark, "flow_stream_test")
+    flows = latest(spark, small, "flow_records", metrics.FLOW_STATE_COLUMNS)
+    spec = landed(spark, small, "metric_spec")
+
+    def run():
+        sm.stream_flow_facts(sm.event_stream(spark, inbox, files_per_trigger=1), flows, spec, wh,
+                             f"{wh.location}/_checkpoints/f", START, END)
+
+    for i, p in enumerate(paths):
+        os.link(p, os.path.join(inbox, os.path.basename(p)))
+        if i in (1, len(paths) - 1):
+            run()
+    streamed = facts_by_key(wh.read(TABLES["flow_metrics"]), "flow_id")
+    batch = facts_by_key(metrics.flow_facts(spark, small, START, END), "flow_id")
+    events = landed(spark, small, "marketing_events")
+    late_days = {r.d for r in events.where(F.col("received_at") > F.col("ts") + F.expr("INTERVAL 30 DAYS"))
+                 .select(F.to_date("ts").alias("d")).distinct().collect()}
+    for key, value in batch.items():
+        if key[1] not in late_days:
+            assert streamed.get(key) == pytest.approx(value), key
+    for key in set(streamed) - set(batch):
+        assert key[1] in late_days or key[3] == "value"
