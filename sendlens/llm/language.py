@@ -215,7 +215,9 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
         .select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 
 
-def keep_identified(spark: SparkSession, docs: DataFrame, trees_from: DataFrame | None = None) -> DataFrame:
-    """The documents whose language can be told; those without any letters go."""
-    trees = train(docs if trees_from is None else trees_from)
-    return identify(docs, trees).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """The documents whose language can be told; those without any letters go.
+
+    The trees are learned from the documents' own ``lang`` where it is known.
+    """
+    return identify(docs, train(docs)).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)

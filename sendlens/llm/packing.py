@@ -166,3 +166,8 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = token_pieces(documents(spark, folder), vocabulary()) \
         .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(pieces)
+
+
+def packed_sequences(docs: DataFrame) -> DataFrame:
+    """Every piece of every document with its token ids and its place in a training sequence."""
+    return pack(token_pieces(docs, vocabulary()))
