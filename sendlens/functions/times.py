@@ -20,8 +20,8 @@ def utc_timestamp(text: Column | str) -> Column:
     """
     col = F.col(text) if isinstance(text, str) else text
     s = F.trim(col)
-    as_instant = s.try_cast("timestamp").cast("timestamp_ntz")
-    zoned = F.convert_timezone(F.current_timezone(), F.lit("UTC"), as_instant)
+    # Counted from the epoch: going over the session's wall clock would shift times at clock changes.
+    zoned = F.timestamp_add("MICROSECOND", F.unix_micros(s.try_cast("timestamp")), F.lit("1970-01-01").cast("timestamp_ntz"))
     return F.when(s.rlike(ZONED_TEXT), zoned).otherwise(s.try_cast("timestamp_ntz"))
 
 

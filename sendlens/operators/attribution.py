@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendlens.operators.joins import CATALOG_ROW_LIMIT, sized_broadcast
+from sendlens.operators.joins import CATALOG_ROW_LIMIT, join_dimension, sized_broadcast
 from sendlens.operators.windows import window_of_day
 
 # Entity kind -> (output id column, direct property, attributed property).
@@ -98,8 +98,7 @@ def campaign_events_in_windows(events: DataFrame, spec: DataFrame, windows: Data
     event matches one window at most. Repeats are not removed here.
     """
     ev = attributed_events(events, spec, "campaign", extra)
-    w = sized_broadcast(windows)
-    return ev.join(w, "campaign_id").where(
+    return join_dimension(ev, windows, ["campaign_id"]).where(
         F.col("date").between(F.col("window_start"), F.col("window_end"))
     )
 
@@ -115,7 +114,6 @@ def flow_events_in_windows(events: DataFrame, spec: DataFrame, windows: DataFram
     ev = attributed_events(events, spec, "flow", extra).withColumn(
         "window_start", window_of_day(F.col("date"), start)
     )
-    w = sized_broadcast(windows)
-    return ev.join(w, ["flow_id", "window_start"]).where(
+    return join_dimension(ev, windows, ["flow_id", "window_start"]).where(
         F.col("date") <= F.col("window_end")
     )

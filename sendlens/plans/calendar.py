@@ -39,7 +39,8 @@ def date_spine(spark: SparkSession, start, end) -> DataFrame:
 def calendar_span(events: DataFrame, start=CALENDAR_START, years: int = CALENDAR_YEARS) -> tuple[dt.date, dt.date]:
     """``start`` to 30 years later less a day, widened to the event days where they fall outside."""
     a = as_date(start)
-    b = dt.date(a.year + years, a.month, a.day) - dt.timedelta(days=1)
+    after = dt.date(a.year + years, a.month, 1) + dt.timedelta(days=a.day - 1)  # 29 February may become 1 March
+    b = after - dt.timedelta(days=1)
     lo, hi = events.select(F.min(F.to_date("ts")), F.max(F.to_date("ts"))).first()
     if lo is not None:
         a, b = min(a, lo), max(b, hi)

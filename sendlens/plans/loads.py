@@ -53,10 +53,13 @@ def campaign_batch(records: DataFrame) -> DataFrame:
 
 
 def load_campaign_records(wh: Warehouse, records: DataFrame) -> None:
-    """Upsert campaigns and their audiences; rows breaking key or length rules are quarantined."""
+    """Upsert campaigns and their audiences; rows breaking key or length rules are quarantined.
+
+    The audiences of a quarantined campaign are stored: they are valid rows of their own tables.
+    """
     latest_records, path = wh.materialize(latest_landing(records), "latest_campaign_records")
-    kept = merge_campaign_rows(wh, rec.campaign_rows(latest_records))
-    store_audiences(wh, latest_records.join(kept.select("id"), "id", "left_semi"))
+    merge_campaign_rows(wh, rec.campaign_rows(latest_records))
+    store_audiences(wh, latest_records)
     wh.discard(path)
 
 

@@ -121,7 +121,9 @@ def export_event_reconciliation(spark: SparkSession, base: str, start=REPORT_STA
 
 def _delay_micros():
     """Landing delay in microseconds; wall-clock arithmetic on UTC times, so no zone shifts."""
-    return F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at"))
+    return F.expr("""
+        bigint(1000000 * (86400 * extract(DAY FROM received_at - ts) + 3600 * extract(HOUR FROM received_at - ts)
+        + 60 * extract(MINUTE FROM received_at - ts) + extract(SECOND FROM received_at - ts)))""")
 
 
 def late_event_days(spark: SparkSession, base: str, tolerance_days: int = 30) -> DataFrame:
@@ -215,9 +217,14 @@ def attribution_coverage(spark: SparkSession, base: str) -> DataFrame:
         F.col("attributed") & F.col("has_value")).select("metric_id")
     ev = landed(spark, base, "marketing_events").select(
         "event_id", F.to_date("ts").alias("date"), "metric_id", "amount", "attributed_message", "attributed_flow")
+    # A flow's orders carry the id of the flow's own message, which is no campaign.
+    campaigns = landed(spark, base, "campaign_records").select(F.col("id").alias("campaign")).distinct()
+    tied = attr.join_dimension(ev.where(F.col("attributed_message").isNotNull()).select("event_id", F.col("attributed_message").alias("campaign")),
+                               campaigns, ["campaign"]).select("event_id", F.lit(True).alias("known")).distinct()
+    ev = ev.join(tied, "event_id", "left")
     one = ev.join(spec, "metric_id").groupBy("date", "metric_id", "event_id").agg(
         F.first("amount", ignorenulls=True).alias("amount"),
-        F.max(F.col("attributed_message").isNotNull()).alias("to_campaign"),
+        F.max(F.coalesce("known", F.lit(False))).alias("to_campaign"),
         F.max(F.col("attributed_flow").isNotNull()).alias("to_flow"))
     neither = ~F.col("to_campaign") & ~F.col("to_flow")
 
@@ -332,7 +339,7 @@ ENGAGEMENT_RATES_SQL = (
 )
 
 ATTRIBUTION_COVERAGE_SQL = (
-    "WITH e AS (SELECT CAST(ts AS DATE) AS d, metric_id, amount, attributed_message IS NOT NULL AS c, "
+    "WITH e AS (SELECT CAST(ts AS DATE) AS d, metric_id, amount, coalesce(attributed_message IN (SELECT id FROM campaign_records), false) AS c, "
     f"attributed_flow IS NOT NULL AS f FROM {q.DISTINCT_EVENTS} JOIN {q.TRACKED} s USING (metric_id) "
     "WHERE s.attributed AND s.has_value) "
     "SELECT d AS \"date\", metric_id, count(*) AS events, count(*) FILTER (WHERE c) AS campaign_events, "

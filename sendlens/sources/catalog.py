@@ -177,5 +177,6 @@ TABLES: dict[str, TableSpec] = {
         "late_events",
         _schema(("event_id", L), ("ts", TS), ("received_at", TS), ("metric_id", S)),
         ("event_id",),
+        month_of="ts",
     ),
 }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,21 @@ def remove_tree(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names directly under a folder, in order; none if there is no such folder."""
+    fs, p = _fs_and_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a new file appear complete or not at all; an existing file of that name is an error."""
+    draft = f"{path}.{uuid.uuid4().hex[:8]}.draft"
+    write_text(spark, draft, text)
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(p) or not fs.rename(fs.resolvePath(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(draft)), p):
+        raise RuntimeError(f"{path} was written by someone else")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs_and_path(spark, path)
     out = fs.create(p, True)

@@ -1,27 +1,27 @@
 """Parquet warehouse: scan, replace, upsert and append stored tables.
 
-Plain Parquet has no MERGE and cannot be overwritten while it is being read,
-so every write is staged:
-
-1. the incoming batch is written once to a staging folder, which also cuts its
-   lineage, so the checks and the merge do not recompute the job;
-2. the staged batch is checked against the table's rules and refused on any
-   break (:mod:`sendlens.operators.constraints`);
-3. the merged result is written to a second staging folder;
-4. it is published over the table, by dynamic partition overwrite for tables
-   laid out by month, so untouched months are never rewritten.
-
-One writer per table is assumed. A staged batch is removed only after it has
-been published, so a failed write leaves it in place for a rerun to inspect.
+Plain Parquet has no MERGE, so a table is a set of data folders and a series of
+small version files. Each version file names the folders that hold the table, by
+month for tables laid out by month. A write puts its rows into a new folder and then
+adds the next version file, which appears complete or not at all. Until then, and if
+the write fails at any point, readers and reruns see the old version untouched. A
+table exists if it has a version file; whether Spark writes success markers does not
+matter.
+
+Every incoming batch is first written once to a staging folder, which cuts its
+lineage, and refused if it breaks a rule of the table
+(:mod:`sendlens.operators.constraints`). One writer per table is assumed; a second
+one fails instead of overwriting the first. Folders that an object wrote itself are
+removed once neither the current nor the previous version names them.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sendlens.operators.constraints import ConstraintError, table_violations
 from sendlens.operators.merge import upsert
@@ -29,6 +29,7 @@ from sendlens.sources import fs
 from sendlens.sources.catalog import TABLES, TableSpec
 
 PARTITION_COLUMN = "month"
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of rows without a month
 
 
 def month_key(col: str) -> Column:
@@ -60,30 +61,46 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._written: list[tuple[str, str]] = []  # data folders this object made, by table
 
     def path(self, table: str) -> str:
         return f"{self.location}/{table}"
 
     def exists(self, table: str) -> bool:
-        return fs.exists(self.spark, f"{self.path(table)}/_SUCCESS")
-
-    @staticmethod
-    def _file_schema(spec: TableSpec) -> T.StructType:
-        if not spec.month_of:
-            return spec.schema
-        return T.StructType(spec.schema.fields + [T.StructField(PARTITION_COLUMN, T.StringType())])
+        return bool(self._versions(table))
+
+    def _versions(self, table: str) -> list[str]:
+        return [n for n in fs.child_names(self.spark, f"{self.path(table)}/_versions") if n.endswith(".json")]
+
+    def _parts(self, table: str, back: int = 0) -> dict[str, list[str]]:
+        """Data folders of the current version, or one ``back`` versions ago, by month ("" without months)."""
+        names = self._versions(table)
+        if len(names) <= back:
+            return {}
+        return json.loads(fs.read_text(self.spark, f"{self.path(table)}/_versions/{names[-1 - back]}"))
+
+    def _switch(self, table: str, parts: dict[str, list[str]]) -> None:
+        """Make ``parts`` the current version, then remove own folders that no recent version needs."""
+        names = self._versions(table)
+        number = int(names[-1].split(".")[0]) + 1 if names else 0
+        fs.publish_text(self.spark, f"{self.path(table)}/_versions/{number:012d}.json", json.dumps(parts, sort_keys=True))
+        needed = {f.split("/")[0] for v in (parts, self._parts(table, 1)) for folders in v.values() for f in folders}
+        for folder in [f for t, f in self._written if t == table and f not in needed]:
+            fs.remove_tree(self.spark, f"{self.path(table)}/{folder}")
+            self._written.remove((table, folder))
 
     def read(self, spec: TableSpec, months: list[str] | None = None) -> DataFrame:
         """Scan a stored table with its declared schema; a table never written is empty.
 
-        ``months`` (``yyyy-MM`` values) limits the scan to those month partitions.
+        ``months`` (``yyyy-MM`` values) limits the scan to the folders of those months.
         """
-        if not self.exists(spec.name):
-            return self.spark.createDataFrame([], spec.schema)
-        df = self.spark.read.schema(self._file_schema(spec)).parquet(self.path(spec.name))
+        parts = self._parts(spec.name)
         if months is not None and spec.month_of:
-            df = df.where(F.col(PARTITION_COLUMN).isin(months))
-        return df.select(*spec.columns)
+            parts = {m: parts[m] for m in {NO_MONTH if m is None else m for m in months} if m in parts}
+        folders = [f"{self.path(spec.name)}/{f}" for m in sorted(parts) for f in parts[m]]
+        if not folders:
+            return self.spark.createDataFrame([], spec.schema)
+        return self.spark.read.schema(spec.schema).parquet(*folders)
 
     # ---- staging -----------------------------------------------------------
 
@@ -114,33 +131,19 @@ class Warehouse:
         if bad:
             raise ConstraintError(f"{spec.name}: batch breaks table rules: {[tuple(r) for r in bad]}")
 
-    def _write(self, df: DataFrame, spec: TableSpec, path: str, mode: str, partition_mode: str) -> None:
-        out = df
-        if spec.month_of:
-            out = out.withColumn(PARTITION_COLUMN, month_key(spec.month_of))
-        writer = clustered(out, spec).write.mode(mode)
-        if spec.month_of:
-            writer = writer.option("partitionOverwriteMode", partition_mode).partitionBy(PARTITION_COLUMN)
-        writer.parquet(path)
-
-    def _publish(self, df: DataFrame, spec: TableSpec, whole: bool, reads_target: bool) -> None:
-        """Write ``df`` over the table: all of it, or only the months it holds.
-
-        A frame that reads the table itself is first written to a staging
-        folder, because a path cannot be overwritten while it is being read.
-        """
-        mode = "static" if whole else "dynamic"
-        if not reads_target:
-            self._write(df, spec, self.path(spec.name), "overwrite", mode)
-            return
-        path = self._staging(spec.name)
-        self._write(df, spec, path, "overwrite", "static")
-        staged = self.spark.read.schema(self._file_schema(spec)).parquet(path)
-        writer = staged.write.mode("overwrite")
-        if spec.month_of:
-            writer = writer.option("partitionOverwriteMode", mode).partitionBy(PARTITION_COLUMN)
-        writer.parquet(self.path(spec.name))
-        fs.remove_tree(self.spark, path)
+    def _write(self, df: DataFrame, spec: TableSpec, label: str | None = None) -> dict[str, list[str]]:
+        """Write rows to a new data folder of the table and return its parts; no version names them yet."""
+        folder = label or f"data-{uuid.uuid4().hex[:12]}"
+        path = f"{self.path(spec.name)}/{folder}"
+        self._written.append((spec.name, folder))
+        if not spec.month_of:
+            clustered(df, spec).write.mode("overwrite").parquet(path)
+            return {"": [folder]}
+        keyed = df.withColumn(PARTITION_COLUMN, month_key(spec.month_of))
+        clustered(keyed, spec).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+            .partitionBy(PARTITION_COLUMN).parquet(path)
+        prefix = f"{PARTITION_COLUMN}="
+        return {n.removeprefix(prefix): [f"{folder}/{n}"] for n in fs.child_names(self.spark, path) if n.startswith(prefix)}
 
     # ---- writes ------------------------------------------------------------
 
@@ -152,45 +155,60 @@ class Warehouse:
             fs.remove_tree(self.spark, path)
             raise ValueError(f"{spec.name}: empty batch; the stored table is left as it was")
         self.check(staged, spec)
-        self._publish(staged, spec, whole=True, reads_target=False)
+        self._switch(spec.name, self._write(staged, spec))
         fs.remove_tree(self.spark, path)
         return n
 
-    def merge(self, df: DataFrame, spec: TableSpec) -> int:
+    def merge(self, df: DataFrame, spec: TableSpec, drop: DataFrame | None = None) -> int:
         """Upsert ``df`` on the table's key; an empty batch writes nothing.
 
-        Only the months the batch touches are read, merged and rewritten.
-        Returns the number of batch rows.
+        Only the months the batch touches are read, merged and rewritten. ``drop`` holds
+        values of one or more columns; stored rows with these values that the batch does
+        not restate are removed (only for tables without months). Returns the number of
+        batch rows.
         """
         staged, path = self.stage(df, spec)
         n = staged.count()
-        if n:
+        if n or (drop is not None and self.exists(spec.name) and not drop.isEmpty()):
             self.check(staged, spec)
-            if not self.exists(spec.name):
-                self._publish(staged, spec, whole=True, reads_target=False)
-            else:
-                months = None
-                if spec.month_of:
-                    # One value per calendar month: a bounded list, used for partition pruning.
-                    months = [r[0] for r in staged.select(month_key(spec.month_of)).distinct().collect()]
-                target = self.read(spec, months)
-                self._publish(upsert(target, staged, spec.keys), spec, whole=False, reads_target=True)
+            months = None
+            if spec.month_of:
+                # One value per calendar month: a bounded list, used to read only those folders.
+                months = [r[0] for r in staged.select(month_key(spec.month_of)).distinct().collect()]
+            target = self.read(spec, months)
+            if drop is not None:
+                target = target.join(drop.distinct(), drop.columns, "left_anti").select(*spec.columns)
+            merged = self._write(upsert(target, staged, spec.keys), spec)
+            self._switch(spec.name, (self._parts(spec.name) if spec.month_of else {}) | merged)
         fs.remove_tree(self.spark, path)
         return n
 
-    def append(self, df: DataFrame, spec: TableSpec) -> int:
-        """Bulk-insert rows after checking them on their own."""
+    def append(self, df: DataFrame, spec: TableSpec, batch: str | None = None) -> int:
+        """Bulk-insert rows after checking them on their own; stored files stay as they are.
+
+        A ``batch`` that is named is stored once: appending it again changes nothing.
+        """
+        parts = self._parts(spec.name)
+        label = f"batch-{batch}" if batch else None
+        if label and any(f.split("/")[0] == label for folders in parts.values() for f in folders):
+            return 0
         staged, path = self.stage(df, spec)
         n = staged.count()
         if n:
             self.check(staged, spec)
-            self._write(staged, spec, self.path(spec.name), "append", "static")
+            added = self._write(staged, spec, label)
+            self._switch(spec.name, {m: parts.get(m, []) + added.get(m, []) for m in {*parts, *added}})
         fs.remove_tree(self.spark, path)
         return n
 
     def quarantine(self, df: DataFrame, table: str) -> None:
-        """Keep rows refused by a load beside the warehouse for inspection."""
-        df.write.mode("append").parquet(f"{self.location}/_quarantine/{table}")
+        """Keep rows refused by a load beside the warehouse for inspection; a rerun adds none twice."""
+        path = f"{self.location}/_quarantine/{table}"
+        row = F.xxhash64(*df.columns).alias("_row")
+        if fs.child_names(self.spark, path):
+            known = self.spark.read.schema(df.schema).parquet(path).select(row).distinct()
+            df = df.withColumn("_row", row).join(known, "_row", "left_anti").drop("_row")
+        df.write.mode("append").parquet(path)
 
 
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:

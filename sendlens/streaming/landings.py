@@ -18,7 +18,7 @@ from sendlens.plans.campaign_store import merge_campaign_rows, store_audiences
 from sendlens.sources import fs
 from sendlens.sources.catalog import TABLES, TableSpec
 from sendlens.sources.landed import latest_landing
-from sendlens.sources.warehouse import Warehouse
+from sendlens.sources.warehouse import Warehouse, month_key
 
 FACT_KEY = ["entity_kind", "entity_id", "date", "metric_id", "measure"]
 EXPORT_VERSIONS = TableSpec(
@@ -53,7 +53,9 @@ def apply_export_batch(wh: Warehouse, exports: DataFrame) -> None:
     best = pts.groupBy(*FACT_KEY).agg(
         F.max_by(F.struct("landed_at", "export_id", "figure"), F.struct("landed_at", "export_id")).alias("v")
     ).select(*FACT_KEY, "v.landed_at", "v.export_id", F.col("v.figure").alias("values"))
-    wins = _newer(best, wh.read(EXPORT_VERSIONS), FACT_KEY, ["landed_at", "export_id"])
+    # One value per calendar month: only the versions of the months in the batch are read.
+    months = [r[0] for r in best.select(month_key("date")).distinct().collect()]
+    wins = _newer(best, wh.read(EXPORT_VERSIONS, months), FACT_KEY, ["landed_at", "export_id"])
     staged, path = wh.stage(wins, EXPORT_VERSIONS)
     try:
         for kind in ("campaign", "flow"):
@@ -66,14 +68,18 @@ def apply_export_batch(wh: Warehouse, exports: DataFrame) -> None:
 
 
 def apply_campaign_batch(wh: Warehouse, records: DataFrame) -> None:
-    """Upsert one batch of campaign records where they are newer than what is stored."""
+    """Upsert one batch of campaign records where they are newer than what is stored.
+
+    The audiences of a campaign are those of its newest record, so the tables don't depend on
+    which records arrive together.
+    """
     newest, newest_path = wh.materialize(latest_landing(records), "campaign_batch")
     wins = _newer(newest, wh.read(CAMPAIGN_VERSIONS), ["id"], ["landed_at"])
     staged, path = wh.stage(wins.select("id", "landed_at"), CAMPAIGN_VERSIONS)
     try:
         winners = newest.join(staged.select("id"), "id", "left_semi")
-        kept = merge_campaign_rows(wh, rec.campaign_rows(winners))
-        store_audiences(wh, winners.join(kept.select("id"), "id", "left_semi"))
+        merge_campaign_rows(wh, rec.campaign_rows(winners))
+        store_audiences(wh, winners, restate=True)
         wh.merge(staged, CAMPAIGN_VERSIONS)
     finally:
         fs.remove_tree(wh.spark, path)

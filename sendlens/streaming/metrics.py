@@ -18,14 +18,19 @@ against the previous batch's watermark, which only makes dropping rarer.
 
 from __future__ import annotations
 
+import hashlib
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from sendlens.operators import attribution as attr
 from sendlens.operators import windows as win
 from sendlens.operators.facts import long_facts
+from sendlens.operators.joins import join_dimension
 from sendlens.sources.catalog import LANDED, TABLES
-from sendlens.sources.warehouse import Warehouse
+from sendlens.sources.warehouse import Warehouse, month_key
 
 LATENESS = "30 days"
 
@@ -80,37 +85,57 @@ def _sink(warehouse: Warehouse, table: str, id_col: str):
     return apply
 
 
-def _late_sink(warehouse: Warehouse):
+def _late_sink(warehouse: Warehouse, checkpoint: str):
+    """Add each batch's late events as files of their own; an event listed before is left out."""
     spec = TABLES["late_events"]
+    run = hashlib.md5(checkpoint.encode()).hexdigest()[:12]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        warehouse.merge(batch.dropDuplicates(["event_id"]), spec)
+        events, path = warehouse.stage(batch.dropDuplicates(["event_id"]), spec)  # the source is read once
+        months = [r[0] for r in events.select(month_key(spec.month_of)).distinct().collect()]
+        listed = warehouse.read(spec, months).select("event_id")
+        warehouse.append(events.join(listed, "event_id", "left_anti"), spec, f"{run}-{batch_id}")
+        warehouse.discard(path)
 
     return apply
 
 
-def _run(queries, warehouse: Warehouse | None = None) -> None:
+class RunTotals(StreamingQueryListener):
+    """Batches, input rows and rows dropped as late of every query run, added up as reports arrive."""
+
+    def __init__(self):
+        self.totals: dict[str, list[int]] = {}
+        self.ended: set[str] = set()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        report = event.progress
+        total = self.totals.setdefault(str(report.runId), [0, 0, 0])
+        dropped = sum(int(op.numRowsDroppedByWatermark or 0) for op in report.stateOperators)
+        for i, n in enumerate((1, int(report.numInputRows or 0), dropped)):
+            total[i] += n
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.add(str(event.runId))
+
+
+def _run(queries, warehouse: Warehouse, totals: RunTotals) -> None:
     """Wait for the queries; then record each run's batches, input rows and rows dropped as late."""
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
-    if warehouse is not None:
-        record_runs(warehouse, queries)
-
-
-def record_runs(warehouse: Warehouse, queries) -> None:
-    """Append one row per query run to ``stream_runs`` from the query's progress reports.
-
-    Progress reports cover the most recent batches Spark keeps
-    (``spark.sql.streaming.numRecentProgressUpdates``).
-    """
-    rows = []
-    for q in queries:
-        progress = q.recentProgress
-        dropped = sum(int(op.numRowsDroppedByWatermark or 0) for p in progress for op in p.stateOperators)
-        rows.append((str(q.runId), q.name or str(q.id), len(progress),
-                     sum(int(p.numInputRows or 0) for p in progress), dropped))
+    until = time.monotonic() + 60
+    while not {str(q.runId) for q in queries} <= totals.ended:  # reports arrive after the query has ended
+        if time.monotonic() > until:
+            raise TimeoutError("the progress reports of a finished stream did not arrive")
+        time.sleep(0.05)
+    rows = [(str(q.runId), q.name or str(q.id), *totals.totals.get(str(q.runId), [0, 0, 0])) for q in queries]
     spec = TABLES["stream_runs"]
     warehouse.merge(warehouse.spark.createDataFrame(rows, spec.schema), spec)
 
@@ -121,7 +146,7 @@ def start_late_listing(events: DataFrame, warehouse: Warehouse, checkpoint: str,
     late = events.where(
         F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {int(lateness_days)} DAYS")
     ).select("event_id", "ts", "received_at", "metric_id")
-    w = late.writeStream.foreachBatch(_late_sink(warehouse)).option("checkpointLocation", checkpoint)
+    w = late.writeStream.foreachBatch(_late_sink(warehouse, checkpoint)).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if once else w).start()
 
 
@@ -131,17 +156,19 @@ def stream_campaign_facts(events: DataFrame, campaigns: DataFrame, spec: DataFra
     # The static side is computed once, not in every micro-batch.
     windows, path = warehouse.materialize(win.campaign_windows(win.eligible_campaigns(campaigns, start, end)),
                                           "stream_campaign_windows")
-    windows = attr.sized_broadcast(windows)
-    ev = attr.attributed_events(events, spec, "campaign").join(windows, "campaign_id").where(
+    ev = join_dimension(attr.attributed_events(events, spec, "campaign"), windows, ["campaign_id"]).where(
         F.col("date").between(F.col("window_start"), F.col("window_end")))
-    totals = _stateful_totals(ev, "campaign_id", f"{int(lateness_days)} days")
-    w = (totals.writeStream.outputMode("update")
+    running = _stateful_totals(ev, "campaign_id", f"{int(lateness_days)} days")
+    totals = RunTotals()
+    warehouse.spark.streams.addListener(totals)
+    w = (running.writeStream.outputMode("update")
          .foreachBatch(_sink(warehouse, "campaign_metrics", "campaign_id"))
          .option("checkpointLocation", f"{checkpoint}/facts"))
     q = (w.trigger(availableNow=True) if once else w).start()
     late = start_late_listing(events, warehouse, f"{checkpoint}/late", lateness_days, once)
     if once:
-        _run([q, late], warehouse)
+        _run([q, late], warehouse, totals)
+        warehouse.spark.streams.removeListener(totals)
         warehouse.discard(path)
 
 
@@ -149,17 +176,17 @@ def stream_flow_facts(events: DataFrame, flows: DataFrame, spec: DataFrame, ware
                       checkpoint: str, start, end, lateness_days: int = 30, once: bool = True) -> None:
     """Run (or resume) the flow fact stream over the range's windows."""
     windows, path = warehouse.materialize(win.flow_windows(flows, start, end), "stream_flow_windows")
-    windows = attr.sized_broadcast(windows)
-    ev = (attr.attributed_events(events, spec, "flow")
-          .withColumn("window_start", win.window_of_day(F.col("date"), start))
-          .join(windows, ["flow_id", "window_start"])
-          .where(F.col("date") <= F.col("window_end")))
-    totals = _stateful_totals(ev, "flow_id", f"{int(lateness_days)} days")
-    w = (totals.writeStream.outputMode("update")
+    timed = attr.attributed_events(events, spec, "flow").withColumn("window_start", win.window_of_day(F.col("date"), start))
+    ev = join_dimension(timed, windows, ["flow_id", "window_start"]).where(F.col("date") <= F.col("window_end"))
+    running = _stateful_totals(ev, "flow_id", f"{int(lateness_days)} days")
+    totals = RunTotals()
+    warehouse.spark.streams.addListener(totals)
+    w = (running.writeStream.outputMode("update")
          .foreachBatch(_sink(warehouse, "flow_metrics", "flow_id"))
          .option("checkpointLocation", f"{checkpoint}/facts"))
     q = (w.trigger(availableNow=True) if once else w).start()
     late = start_late_listing(events, warehouse, f"{checkpoint}/late", lateness_days, once)
     if once:
-        _run([q, late], warehouse)
+        _run([q, late], warehouse, totals)
+        warehouse.spark.streams.removeListener(totals)
         warehouse.discard(path)

@@ -1,10 +1,8 @@
 """Replay landed campaign batches in landing-day order, resumably.
 
 Each landing day is one batch: reduced to its latest row per id, flattened and
-upserted on id. Consecutive days are applied ``days_per_step`` at a time; a
-step's days are reduced together, which gives exactly the table that applying
-them one by one would, because a later day's row always wins. After each step
-the last applied day is stored, so a stopped replay resumes after it.
+upserted on id. After each day its date is stored, so a stopped replay resumes
+with the next one.
 """
 
 from __future__ import annotations
@@ -25,11 +23,11 @@ def _marker(wh: Warehouse, name: str) -> str:
     return f"{wh.location}/_progress/{name}"
 
 
-def replay_by_day(wh: Warehouse, records: DataFrame, days_per_step: int = 31,
-                  name: str = "replay_campaigns", stop_after_steps: int | None = None) -> int:
-    """Apply landing days after the stored marker; return the number of steps run.
+def replay_by_day(wh: Warehouse, records: DataFrame, name: str = "replay_campaigns",
+                  stop_after_days: int | None = None) -> int:
+    """Apply landing days after the stored marker; return the number of days applied.
 
-    ``stop_after_steps`` ends the run early, as a stop would.
+    ``stop_after_days`` ends the run early, as a stop would.
     """
     spark = wh.spark
     done = fs.read_text(spark, _marker(wh, name))
@@ -37,13 +35,9 @@ def replay_by_day(wh: Warehouse, records: DataFrame, days_per_step: int = 31,
     todo = records if done is None else records.where(day > F.lit(dt.date.fromisoformat(done.strip())))
     # Landing days are calendar days: a bounded, small list.
     days = sorted(r[0] for r in todo.select(day.alias("d")).distinct().collect())
-    steps = 0
-    for i in range(0, len(days), days_per_step):
-        chunk = days[i:i + days_per_step]
-        batch = todo.where(day.between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        merge_campaign_rows(wh, campaign_rows(latest_landing(batch)))
-        fs.write_text(spark, _marker(wh, name), chunk[-1].isoformat())
-        steps += 1
-        if stop_after_steps is not None and steps >= stop_after_steps:
-            break
-    return steps
+    for number, landing_day in enumerate(days, 1):
+        merge_campaign_rows(wh, campaign_rows(latest_landing(todo.where(day == F.lit(landing_day)))))
+        fs.write_text(spark, _marker(wh, name), landing_day.isoformat())
+        if number == stop_after_days:
+            return number
+    return len(days)

@@ -30,9 +30,9 @@ def test_calendar_is_built_once(spark, small):
     wh = fresh_warehouse(spark, "calendar_test")
     events = landed(spark, small, "marketing_events")
     build_calendar(wh, events)
-    files = sorted(wh.spark.read.parquet(wh.path(DATE_DIMENSION.name)).inputFiles())
+    files = sorted(wh.read(DATE_DIMENSION).inputFiles())
     build_calendar(wh, events)
-    assert sorted(wh.spark.read.parquet(wh.path(DATE_DIMENSION.name)).inputFiles()) == files
+    assert sorted(wh.read(DATE_DIMENSION).inputFiles()) == files
     assert wh.read(DATE_DIMENSION).count() == 10958
 
 

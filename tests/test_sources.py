@@ -62,10 +62,10 @@ def test_merge_rewrites_only_touched_months_and_is_idempotent(spark):
     spec = TABLES["campaign_metrics"]
     wh.merge(facts(spark, [("C1", dt.date(2025, 1, 5), "m", "count", 1.0),
                            ("C1", dt.date(2025, 2, 5), "m", "count", 2.0)]), spec)
-    january = [f for f in os.listdir(os.path.join(wh.path(spec.name), "month=2025-01")) if f.endswith(".parquet")]
+    january = sorted(wh.read(spec, ["2025-01"]).inputFiles())
     wh.merge(facts(spark, [("C1", dt.date(2025, 2, 5), "m", "count", 3.0),
                            ("C2", dt.date(2025, 2, 6), "m", "count", 4.0)]), spec)
-    again = [f for f in os.listdir(os.path.join(wh.path(spec.name), "month=2025-01")) if f.endswith(".parquet")]
+    again = sorted(wh.read(spec, ["2025-01"]).inputFiles())
     assert january == again
     first = sorted(tuple(r) for r in wh.read(spec).collect())
     assert first == [("C1", dt.date(2025, 1, 5), "m", "count", 1.0), ("C1", dt.date(2025, 2, 5), "m", "count", 3.0),
@@ -129,7 +129,7 @@ def test_load_quarantines_over_long_campaigns_and_keeps_the_rest(spark):
     assert campaigns["C1"].name == "Spring sale, final" and campaigns["C1"].is_segmented == 1
     assert campaigns["C1"].num_recipients == 0
     includes = [(r.campaign_id, r.id, r.name) for r in wh.read(TABLES["campaign_includes"]).collect()]
-    assert includes == [("C1", "L1", "Newsletter")]
+    assert sorted(includes) == [("C1", "L1", "Newsletter"), ("C2", "L1", "Newsletter")]
     quarantined = spark.read.parquet(f"{wh.location}/_quarantine/campaigns").collect()
     assert [r.id for r in quarantined] == ["C2"]
 
@@ -148,3 +148,127 @@ def test_table_functions_round_trip(spark):
     append_table(facts(spark, [("C3", dt.date(2025, 2, 1), "m", "count", 3.0)]), location, "campaign_metrics")
     assert sorted(r.campaign_id for r in read_table(spark, location, "campaign_metrics").collect()) == [
         "C1", "C2", "C3"]
+
+
+def test_a_failed_write_leaves_every_old_row(spark, monkeypatch):
+    import datetime as dt
+
+    from sendlens.sources import fs
+
+    spec = TABLES["campaign_metrics"]
+    for table, old, new in [
+        (spec, facts(spark, [("C1", dt.date(2025, 1, 5), "m", "count", 1.0)]), facts(spark, [("C2", dt.date(2025, 1, 6), "m", "count", 2.0)])),
+        (TABLES["metrics"], spark.createDataFrame([("a", "A")], "id string, name string"), spark.createDataFrame([("b", "B")], "id string, name string")),
+    ]:
+        wh = fresh_warehouse(spark, "broken_write")
+        wh.merge(old, table)
+        before = wh.read(table).collect()
+        for part in ("_write", "_switch"):
+            with monkeypatch.context() as m:
+                m.setattr(wh, part, lambda *a, **k: (_ for _ in ()).throw(OSError("disk full")))
+                for write in (wh.merge, wh.replace, wh.append):
+                    with pytest.raises(OSError):
+                        write(new, table)
+            assert wh.read(table).collect() == before
+        wh.merge(new, table)
+        assert wh.read(table).count() == 2
+        assert fs.child_names(spark, f"{wh.path(table.name)}/_versions")
+
+
+def test_tables_do_not_need_success_markers(spark):
+    import datetime as dt
+
+    key = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set(key, "false")
+    try:
+        wh, spec = fresh_warehouse(spark, "no_markers"), TABLES["campaign_metrics"]
+        for name in ("C1", "C2"):
+            wh.merge(facts(spark, [(name, dt.date(2025, 1, 5), "m", "count", 1.0)]), spec)
+        assert sorted(r.campaign_id for r in wh.read(spec).collect()) == ["C1", "C2"]
+    finally:
+        conf.unset(key)
+
+
+def test_named_batches_are_appended_once_and_leave_other_files(spark):
+    import datetime as dt
+
+    wh, spec = fresh_warehouse(spark, "named_batches"), TABLES["campaign_metrics"]
+    wh.append(facts(spark, [("C1", dt.date(2025, 1, 5), "m", "count", 1.0)]), spec, "one")
+    files = set(wh.read(spec).inputFiles())
+    for _ in range(2):
+        wh.append(facts(spark, [("C2", dt.date(2025, 1, 5), "m", "count", 1.0)]), spec, "two")
+    assert wh.read(spec).count() == 2 and files < set(wh.read(spec).inputFiles())
+
+
+def test_quarantined_rows_are_kept_once(spark):
+    wh = fresh_warehouse(spark, "quarantine_twice")
+    bad = spark.createDataFrame([("x", "y" * 300)], "id string, name string")
+    wh.quarantine(bad, "campaigns")
+    wh.quarantine(bad, "campaigns")
+    assert spark.read.parquet(f"{wh.location}/_quarantine/campaigns").count() == 1
+
+
+def test_join_without_broadcast_spreads_a_hot_key(spark):
+    from sendlens.operators.joins import join_dimension
+
+    events = spark.range(4000).select(F.col("id").alias("event_id"), F.lit("hot").alias("k"))
+    dim = spark.createDataFrame([("hot", 1), ("cold", 2)], "k string, v int")
+    joined = join_dimension(events, dim, ["k"], limit=0)
+    assert joined.count() == 4000 and joined.columns == join_dimension(events, dim, ["k"]).columns
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = join_dimension(events, dim, ["k"], limit=0).groupBy(F.spark_partition_id()).count().collect()
+        assert len(sizes) > 4 and max(r["count"] for r in sizes) < 2000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_second_template_sync_keeps_images_and_clears_dead_paths(spark):
+    import datetime as dt
+
+    from sendlens.plans.creatives import TEMPLATES, sync_template_store
+    from sendlens.sources.catalog import LANDED
+
+    when = dt.datetime(2025, 1, 1)
+    rows = [(f"f{i}", i, when, when, i, f"/img/{i}.jpg", "<p>", None) for i in ("a", "b")]
+    stored = spark.createDataFrame(rows, TEMPLATES.schema)
+    none = spark.createDataFrame([], LANDED["template_records"])
+    listing = lambda *paths: spark.createDataFrame([(p, 1, when) for p in paths], LANDED["image_files"])
+    wh = fresh_warehouse(spark, "sync_twice")
+    sync_template_store(wh, stored, none, listing("/img/a.jpg", "/img/b.jpg"))
+    wh.merge(wh.read(TEMPLATES).where("id = 'b'").withColumn("image_blob", F.lit(b"jpg")), TEMPLATES)
+    sync_template_store(wh, stored, none, listing("/img/b.jpg"))
+    found = {r.id: (r.image_path, r.image_blob) for r in wh.read(TEMPLATES).collect()}
+    assert found == {"a": (None, None), "b": ("/img/b.jpg", bytearray(b"jpg"))}
+
+
+def test_render_request_ids_lose_all_white_space(spark):
+    from sendlens.operators.templates import render_requests
+
+    jobs = spark.createDataFrame([(1, "a,\tb\n, \u00a0a ", None, None)], "job_id long, template_ids string, selector string, full_screen string")
+    stored = spark.createDataFrame([("a", "<a>"), ("b", "<b>")], "id string, html string")
+    assert sorted((r.template_id, r.known) for r in render_requests(jobs, stored).collect()) == [("a", True), ("b", True)]
+
+
+def test_times_with_offsets_do_not_depend_on_the_session_zone(spark):
+    from sendlens.functions.times import utc_timestamp
+
+    texts = spark.createDataFrame([("2025-11-02T01:30:00-05:00",), ("2025-03-09T02:30:00+00:00",)], "t string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = [str(r[0]) for r in texts.select(utc_timestamp("t").cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found == ["2025-11-02 06:30:00", "2025-03-09 02:30:00"]
+
+
+def test_calendar_may_start_on_a_leap_day(spark):
+    import datetime as dt
+
+    from sendlens.plans.calendar import calendar_span
+
+    events = spark.createDataFrame([], "ts timestamp_ntz")
+    assert calendar_span(events, "2020-02-29") == (dt.date(2020, 2, 29), dt.date(2050, 2, 28))

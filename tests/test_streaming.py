@@ -84,7 +84,7 @@ def test_campaign_stream_resumes_and_matches_batch_within_tolerance(spark, small
     assert listed == late.dropDuplicates(["event_id"]).count()
 
     restated = jobs.backfill_campaign_days(spark, small, wh, START, END)
-    assert restated.count() >= 0
+    assert {r.date for r in restated.select("date").distinct().collect()} <= {r.d for r in late.select(F.to_date("ts").alias("d")).distinct().collect()}
     after = facts_by_key(wh.read(TABLES["campaign_metrics"]), "campaign_id")
     for key, value in batch.items():
         assert after.get(key) == pytest.approx(value), key
@@ -121,10 +121,10 @@ def test_replay_resumes_after_a_stop(spark, small):
 
     wh = fresh_warehouse(spark, "replay_test")
     records = landed(spark, small, "campaign_records")
-    assert replay_by_day(wh, records, days_per_step=1, stop_after_steps=2) == 2
-    replay_by_day(wh, records, days_per_step=1)
+    assert replay_by_day(wh, records, stop_after_days=2) == 2
+    replay_by_day(wh, records)
     assert same_rows(rows_of_spark(wh.read(TABLES["campaigns"])), rows_of_spark(loads.load_campaigns(spark, small)))
-    assert replay_by_day(wh, records, days_per_step=1) == 0
+    assert replay_by_day(wh, records) == 0
 
 
 def write_events(path: str, rows: list[dict]) -> None:
