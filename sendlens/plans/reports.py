@@ -339,8 +339,9 @@ ENGAGEMENT_RATES_SQL = (
 )
 
 ATTRIBUTION_COVERAGE_SQL = (
-    "WITH e AS (SELECT CAST(ts AS DATE) AS d, metric_id, amount, coalesce(attributed_message IN (SELECT id FROM campaign_records), false) AS c, "
+    "WITH e AS (SELECT CAST(ts AS DATE) AS d, metric_id, amount, c.id IS NOT NULL AS c, "
     f"attributed_flow IS NOT NULL AS f FROM {q.DISTINCT_EVENTS} JOIN {q.TRACKED} s USING (metric_id) "
+    "LEFT JOIN (SELECT DISTINCT id FROM campaign_records) c ON c.id = attributed_message "
     "WHERE s.attributed AND s.has_value) "
     "SELECT d AS \"date\", metric_id, count(*) AS events, count(*) FILTER (WHERE c) AS campaign_events, "
     "count(*) FILTER (WHERE f) AS flow_events, count(*) FILTER (WHERE NOT c AND NOT f) AS unattributed_events, "
