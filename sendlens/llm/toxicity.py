@@ -32,7 +32,7 @@ STEM = 5  # letters that words with the same beginning share
 PRIOR = 4.0  # documents that each prior step counts for
 LEAST_DOCS = 3  # toxic documents that must hold a word or beginning before it gets a score
 LEAST_ODDS = 1.0
-SURE = 2.0  # standard errors
+SURE = 1.5  # standard errors
 UNLIKELY = 0.05
 COST = 0.1
 HELD_OUT_OF = 3
@@ -114,7 +114,7 @@ def _word_scores(counts: list, toxic: str, clean: str) -> tuple[WordScores, floa
         """Log-odds of a token; neutral unless they are well above the base rate and above their own error."""
         bad, good = row[toxic] + PRIOR * prior, row[clean] + PRIOR * (1 - prior)
         odds = log(bad / good) - log(base / (1 - base))
-        return (odds if odds >= max(LEAST_ODDS, SURE * (1 / bad + 1 / good) ** 0.5) else 0.0) - COST
+        return (odds if odds >= max(LEAST_ODDS, SURE * (1 / (row[toxic] + 0.5) + 1 / (row[clean] + 0.5)) ** 0.5) else 0.0) - COST
 
     share = {r["token"]: (r[toxic] + PRIOR * base) / (r[toxic] + r[clean] + PRIOR) for r in counts if r["kind"] == "stem"}
     stems = {r["token"]: score(r, base) for r in counts if r["kind"] == "stem"}
