@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendlens.operators.joins import CATALOG_ROW_LIMIT, join_dimension, sized_broadcast
@@ -51,6 +51,21 @@ def event_scan(events: DataFrame, first_day: dt.date | None = None,
     return out
 
 
+def events_of_days(events: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Events of the listed days, by a filter the Parquet scan can push down: one range per run of days."""
+    runs: list[list[dt.date]] = []
+    for day in sorted(set(days)):
+        if runs and day - runs[-1][1] == dt.timedelta(days=1):
+            runs[-1][1] = day
+        else:
+            runs.append([day, day])
+    listed = F.lit(False)
+    for first, last in runs:
+        after = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
+        listed |= (F.col("ts") >= F.lit(dt.datetime.combine(first, dt.time()))) & (F.col("ts") < F.lit(after))
+    return events.where(listed)
+
+
 def attributed_events(events: DataFrame, spec: DataFrame, entity: str,
                       extra: tuple[str, ...] = ()) -> DataFrame:
     """Events of tracked metrics that name an entity, before removing repeats.
@@ -117,3 +132,32 @@ def flow_events_in_windows(events: DataFrame, spec: DataFrame, windows: DataFram
     return join_dimension(ev, windows, ["flow_id", "window_start"]).where(
         F.col("date") <= F.col("window_end")
     )
+
+
+def entity_events_in_windows(events: DataFrame, spec: DataFrame, campaign_windows: DataFrame,
+                             flow_windows: DataFrame, start: dt.date) -> DataFrame:
+    """Attributed events of campaigns and flows in their windows, from one pass over the events.
+
+    The entity is a struct ``entity`` of ``entity_kind`` and ``entity_id``; an event that names
+    a campaign and a flow gives a row for each. ``start`` is the first day of the report range
+    the flow windows were cut from. Repeats are not removed here.
+    """
+    slots = {"campaign": F.lit(start), "flow": window_of_day(F.col("date"), start)}
+
+    def named(kind: str) -> Column:
+        _, direct, attributed = ENTITY_PROPERTIES[kind]
+        return F.struct(F.struct(F.lit(kind).alias("entity_kind"), F.when(F.col("attributed"), F.col(attributed)).otherwise(
+            F.col(direct)).alias("entity_id")).alias("entity"), slots[kind].alias("slot"))
+
+    def keyed(windows: DataFrame, kind: str, slot: Column) -> DataFrame:
+        entity = F.struct(F.lit(kind).alias("entity_kind"), F.col(ENTITY_PROPERTIES[kind][0]).alias("entity_id"))
+        return windows.select(entity.alias("entity"), slot.alias("slot"), "window_start", "window_end")
+
+    properties = [p for _, *pair in ENTITY_PROPERTIES.values() for p in pair]
+    tracked = events.select("event_id", F.to_date("ts").alias("date"), "metric_id", "amount", *properties).join(
+        tracked_metrics(spec), "metric_id")
+    per_entity = tracked.select("event_id", "date", "metric_id", "amount", "has_count", "has_value",
+                                F.inline(F.array(*map(named, ENTITY_PROPERTIES)))).where(F.col("entity.entity_id").isNotNull())
+    windows = keyed(campaign_windows, "campaign", F.lit(start)).unionByName(keyed(flow_windows, "flow", F.col("window_start")))
+    return join_dimension(per_entity, windows, ["entity", "slot"]).where(
+        F.col("date").between(F.col("window_start"), F.col("window_end")))

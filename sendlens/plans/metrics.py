@@ -200,6 +200,20 @@ def rerun_flow_metrics(spark: SparkSession, base: str,
     return wh.read(TABLES["flow_metrics"])
 
 
+def entity_facts(spark: SparkSession, base: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Campaign and flow facts of a range from one scan of the events, not stored.
+
+    Columns: ``entity_kind, entity_id, date, metric_id, measure, values``.
+    """
+    a, b = sorted((as_date(start), as_date(end)))
+    events = attr.entity_events_in_windows(
+        attr.event_scan(landed(spark, base, "marketing_events"), *win.campaign_event_bounds(a, b)),
+        landed(spark, base, "metric_spec"),
+        campaign_windows_for_range(latest(spark, base, "campaign_records", SEND_COLUMNS), a, b),
+        win.flow_windows(latest(spark, base, "flow_records", FLOW_STATE_COLUMNS), a, b), a)
+    return daily_facts(events, "entity").select("entity.*", "date", "metric_id", "measure", "values")
+
+
 def split_ranges(spark: SparkSession, base: str) -> DataFrame:
     """Windows of every distinct requested range in the landed metric exports."""
     ex = landed(spark, base, "metric_exports")

@@ -3,7 +3,8 @@
 Order: replace flows, upsert flow facts, upsert campaigns with their audience
 tables, upsert campaign facts. Every write checks keys, required columns and
 text lengths first and publishes as one change; a second run over the same
-input leaves every table as it was.
+input leaves every table as it was. The facts of both kinds come from one scan of
+the events.
 """
 
 from __future__ import annotations
@@ -16,21 +17,22 @@ from sendlens.plans import loads
 from sendlens.plans import metrics as m
 from sendlens.plans.common import REPORT_END, REPORT_START, fresh_warehouse, landed
 from sendlens.sources.catalog import TABLES
-from sendlens.sources.landed import latest_landing
 from sendlens.sources.warehouse import Warehouse
 
 
 def refresh(spark: SparkSession, base: str, wh: Warehouse, start=REPORT_START, end=REPORT_END) -> None:
     """Run the sync into ``wh`` from the landed tables under ``base``."""
-    flows = landed(spark, base, "flow_records")
-    campaigns = landed(spark, base, "campaign_records")
-    events = landed(spark, base, "marketing_events")
-    spec = landed(spark, base, "metric_spec")
-    loads.load_flow_records(wh, flows)
-    wh.merge(m.compute_flow_facts(events, latest_landing(flows), spec, start, end), TABLES["flow_metrics"])
-    loads.load_campaign_records(wh, campaigns)
-    wh.merge(m.compute_campaign_facts(events, latest_landing(campaigns), spec, start, end),
-             TABLES["campaign_metrics"])
+    facts, path = wh.materialize(m.entity_facts(spark, base, start, end), "entity_facts")
+
+    def store(kind: str) -> None:
+        rows = facts.where(F.col("entity_kind") == kind).withColumnRenamed("entity_id", f"{kind}_id")
+        wh.merge(rows, TABLES[f"{kind}_metrics"])
+
+    loads.load_flow_records(wh, landed(spark, base, "flow_records"))
+    store("flow")
+    loads.load_campaign_records(wh, landed(spark, base, "campaign_records"))
+    store("campaign")
+    wh.discard(path)
 
 
 def stored_facts(wh: Warehouse) -> DataFrame:

@@ -59,11 +59,8 @@ def flow_performance_report(spark: SparkSession, base: str, start=REPORT_START,
 def monthly_kpis(spark: SparkSession, base: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """KPI totals per calendar month for campaigns and for flows."""
     spec = landed(spark, base, "metric_spec")
-    c = m.campaign_facts(spark, base, start, end).select(
-        F.lit("campaign").alias("entity_kind"), "date", "metric_id", "measure", "values")
-    f = m.flow_facts(spark, base, start, end).select(
-        F.lit("flow").alias("entity_kind"), "date", "metric_id", "measure", "values")
-    facts = c.unionByName(f).withColumn("the_year", F.year("date")).withColumn("the_month", F.month("date"))
+    facts = m.entity_facts(spark, base, start, end) \
+        .withColumn("the_year", F.year("date")).withColumn("the_month", F.month("date"))
     return kpi_wide(facts, spec, ["entity_kind", "the_year", "the_month"])
 
 

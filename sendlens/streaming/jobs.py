@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sendlens.operators.attribution import events_of_days
 from sendlens.operators.facts import daily_facts
 from sendlens.operators.merge import union_batches
 from sendlens.plans import metrics as m
@@ -45,16 +46,18 @@ def stream_flow_metrics(spark: SparkSession, base: str, start=REPORT_START, end=
 
 
 def backfill_campaign_days(spark: SparkSession, base: str, wh: Warehouse, start=REPORT_START,
-                           end=REPORT_END, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+                           end=REPORT_END) -> DataFrame:
     """Restate the campaign days touched by events that landed too late for the stream.
 
-    Returns the campaign days that were restated. Only events of those days
-    are aggregated again, over all their events.
+    The days come from the ``late_events`` table the stream keeps; only their events are
+    read and aggregated again. Returns the campaign days that were restated.
     """
+    # One value per calendar day: a bounded list, used to read only those days.
+    touched = [r[0] for r in wh.read(TABLES["late_events"]).select(F.to_date("ts")).distinct().collect()]
     ev = m.campaign_window_events(
-        landed(spark, base, "marketing_events"), latest(spark, base, "campaign_records", m.SEND_COLUMNS),
+        events_of_days(landed(spark, base, "marketing_events"), touched), latest(spark, base, "campaign_records", m.SEND_COLUMNS),
         landed(spark, base, "metric_spec"), start, end, extra=("received_at",))
-    late = F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {int(lateness_days)} DAYS")
+    late = F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {LATENESS_DAYS} DAYS")
     days = ev.where(late).select("campaign_id", "date").distinct()
     days, path = wh.materialize(days, "restated_days")
     facts = daily_facts(ev.join(days, ["campaign_id", "date"], "left_semi"), "campaign_id")

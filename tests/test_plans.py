@@ -1,9 +1,14 @@
 """Physical plans of the fact jobs: one pruned event scan, no Python, bounded broadcasts."""
 
 import contextlib
+import datetime as dt
 import io
 
-from sendlens.plans import metrics
+from pyspark.sql import functions as F
+
+from sendlens.operators.attribution import events_of_days
+from sendlens.plans import creatives, metrics
+from sendlens.plans.common import landed
 
 
 def formatted(df) -> str:
@@ -43,3 +48,24 @@ def test_campaign_facts_shuffle_events_twice_and_broadcast_small_sides(spark, sm
     assert "SortMergeJoin" not in tree
     event_side = tree.split("BroadcastHashJoin")[0]
     assert event_side.count("Exchange") == 2
+
+
+def test_facts_of_both_kinds_scan_events_once(spark, small):
+    plan = formatted(metrics.entity_facts(spark, small))
+    assert scans_of(plan, "marketing_events") == 1
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_template_comparison_leaves_html_behind(spark, small):
+    plan = formatted(creatives.classify_templates(spark, small))
+    landed = [part for part in plan.split("\n\n") if "template_records.parquet" in part]
+    assert landed and all("html" not in part.split("ReadSchema:")[1] for part in landed)
+
+
+def test_backfill_reads_listed_days_only(spark, small):
+    events = landed(spark, small, "marketing_events")
+    days = [dt.date(2025, 2, 1), dt.date(2025, 3, 5), dt.date(2025, 2, 2)]
+    picked = events_of_days(events, days)
+    assert "PushedFilters: [Or(" in formatted(picked)
+    assert picked.count() == events.where(F.to_date("ts").isin(days)).count() > 0
+    assert events_of_days(events, []).count() == 0

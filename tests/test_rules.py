@@ -230,6 +230,14 @@ def test_dangling_paths_are_cleared_and_blobs_keep_templates_built(spark):
         "live": "/img/live.jpg", "dead_blob": None}
 
 
+def test_a_repeated_file_id_loses_only_its_dead_path(spark):
+    rows = [("f", "a", "/r/a.jpg"), ("f", "b", "/r/gone.jpg"), (None, "c", "/r/gone.jpg"), ("g", "d", None)]
+    stored = spark.createDataFrame(rows, "file_id string, id string, image_path string")
+    out = tpl.clear_dangling_paths(stored, spark.createDataFrame([("/r/a.jpg",)], "path string"))
+    assert {(r.id, r.image_path, r.cleared) for r in out.collect()} == {
+        ("a", "/r/a.jpg", False), ("b", None, True), ("c", None, True), ("d", None, False)}
+
+
 def test_render_requests_split_trim_and_flag(spark):
     jobs = frame(spark, "render_jobs", [{"job_id": 1, "requested_at": TS(2024, 1, 1),
                                          "template_ids": "a, b,a,,B,", "selector": None, "full_screen": None}])
