@@ -218,6 +218,10 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents whose language can be told; those without any letters go.
 
-    The trees are learned from the documents' own ``lang`` where it is known.
+    The trees are learned from the documents' own ``lang`` where it is known. If no document
+    has one, there is nothing to learn from, and every text with a letter stays.
     """
-    return identify(docs, train(docs)).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    trees = train(docs)
+    if trees is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify(docs, trees).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)

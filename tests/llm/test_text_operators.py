@@ -42,6 +42,11 @@ def test_language_is_told_from_few_words_and_odd_texts_are_defined(spark):
     assert language.keep_identified(docs(spark, ["der hund", None, "..."], "de")).count() == 1
 
 
+def test_unlabelled_documents_with_letters_are_kept(spark):
+    kept = language.keep_identified(docs(spark, ["der hund", "the dog", None, "", "...", "12 собака"]))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 5]
+
+
 def test_code_lengths_are_those_of_a_direct_count(spark):
     trees = language.train(docs(spark, ["abab", "abac"], "x"))
     flat = np.frombuffer(b"ab", np.uint8)
