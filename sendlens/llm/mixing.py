@@ -5,9 +5,10 @@ weight w owes its j-th block after slot (j - 1) / w and before slot j / w; every
 takes the released block with the earliest deadline. At any slot each source is then
 less than one block away from its share.
 
-With whole-number shares the schedule repeats, so one period of it is computed as a
-fold over its slots and then joined to the blocks: its size follows from the
-resolution, not from the data. Positions inside a source are running totals over
+Weights are held as whole shares of about 2^32, so rounding moves no source by a whole
+block before billions of blocks. The schedule has one row per block that exists and is
+computed as one fold over the blocks, in time proportional to blocks times sources.
+Positions inside a source are running totals over
 hashed shards, so a source that holds most documents is spread over many tasks.
 """
 
@@ -20,7 +21,8 @@ from pyspark.sql.window import Window
 from sendlens.llm.tables import documents, staged
 
 BLOCK = 1 << 16  # characters
-RESOLUTION = 1000  # slots in a period, before every source gets at least one
+RESOLUTION = 1 << 32  # shares that the weights are rounded to
+STRETCH = 1024  # slots collected before they are added to the schedule
 TEMPER = 0.7
 
 
@@ -29,34 +31,41 @@ def tempered_weights(sizes: DataFrame, temper: float = TEMPER) -> DataFrame:
     return sizes.select("source", F.pow(F.col("size"), F.lit(temper)).alias("weight"))
 
 
-def schedule(weights: DataFrame, resolution: int = RESOLUTION) -> DataFrame:
-    """One period of the schedule: ``source``, its ``share`` of the slots, ``turn`` (from 0), ``slot`` and ``period``.
+def schedule(weights: DataFrame) -> DataFrame:
+    """The slot of every block: ``source``, ``turn`` (the block's number in its source, from 0) and ``slot``.
 
-    ``weights`` has one row per source. Weights that are null or not above 0 count as the smallest
-    share of one slot. Slots cost time in proportion to resolution times sources.
+    ``weights`` has one row per source with its ``weight`` and number of ``blocks``. Weights that are
+    null or not above 0 count as the smallest share. Slots of a source that has run out stay empty.
     """
-    total = F.sum(F.greatest("weight", F.lit(0.0))).over(Window.partitionBy())
-    shares = weights.select("source", F.greatest(F.lit(1), F.coalesce(F.round(
-        F.greatest("weight", F.lit(0.0)) / F.nullif(total, F.lit(0.0)) * resolution), F.lit(0)).cast("int")).alias("share"))
-    line = shares.agg(F.sort_array(F.collect_list(F.struct("share", "source"))).alias("s"), F.sum("share").cast("int").alias("period")) \
-        .where("period > 0")
-    # done[i]: blocks of source i placed so far. Released: done * period / share <= slot. Deadline: (done + 1) * period / share, rounded up.
-    picked = F.expr("""
-        aggregate(sequence(0, period - 1),
-            named_struct('done', array_repeat(0, size(s)), 'turns', array_repeat(named_struct('i', 0, 'turn', 0), 0)),
-            (state, slot) -> transform(array(array_min(filter(
-                transform(s, (x, i) -> if(state.done[i] < x.share and (state.done[i] * bigint(period)) div x.share <= slot,
-                    named_struct('deadline', ((state.done[i] + 1) * bigint(period) + x.share - 1) div x.share, 'i', i), null)),
-                x -> x is not null)).i), next -> named_struct(
-                    'done', transform(state.done, (n, i) -> if(i = next, n + 1, n)),
-                    'turns', concat(state.turns, array(named_struct('i', next, 'turn', state.done[next])))))[0],
-            state -> state.turns)""")
-    return line.select("s", "period", F.posexplode(picked).alias("slot", "t")).select(
-        F.expr("s[t.i].source").alias("source"), F.expr("s[t.i].share").alias("share"), F.col("t.turn").alias("turn"), "slot", "period")
+    weight = F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0))
+    line = weights.select("source", F.col("blocks").cast("long").alias("blocks"), weight.alias("weight")).where("blocks > 0") \
+        .agg(F.collect_list(F.struct("weight", "source", "blocks")).alias("s"), F.sum("weight").alias("total"), F.sum("blocks").alias("n")) \
+        .where("n > 0").withColumn("s", F.expr(f"""
+            transform(array_sort(s), x -> named_struct('source', x.source, 'blocks', x.blocks,
+                'share', greatest(1L, coalesce(bigint(round(x.weight / nullif(total, 0D) * {RESOLUTION})), 0L))))""")) \
+        .withColumn("period", F.expr("aggregate(s, 0L, (sum, x) -> sum + x.share)"))
+    # done[i]: blocks of source i placed so far. Released: done * period / share. Deadline: (done + 1) * period / share, rounded up.
+    # A block released before the next free slot could take that slot; if none is, the first one released comes next.
+    step = """
+        transform(array(array_min(transform(s, (x, i) -> if(state.done[i] < x.blocks, named_struct(
+            'slot', greatest(state.free, (state.done[i] * period) div x.share),
+            'deadline', ((state.done[i] + 1) * period + x.share - 1) div x.share, 'i', i), null)))),
+            next -> named_struct(
+                'done', transform(state.done, (d, i) -> if(i = next.i, d + 1, d)), 'free', next.slot + 1,
+                'turns', concat(state.turns, array(named_struct('i', next.i, 'turn', state.done[next.i], 'slot', next.slot)))))[0]"""
+    none = "array_repeat(named_struct('i', 0, 'turn', 0L, 'slot', 0L), 0)"
+    turns = F.expr(f"""
+        flatten(aggregate(sequence(0L, (n - 1) div {STRETCH}),
+            named_struct('done', array_repeat(0L, size(s)), 'free', 0L, 'parts', array_repeat({none}, 0)),
+            (whole, part) -> transform(array(aggregate(sequence(1L, least({STRETCH}L, n - part * {STRETCH})),
+                named_struct('done', whole.done, 'free', whole.free, 'turns', {none}), (state, k) -> {step})),
+                state -> named_struct('done', state.done, 'free', state.free, 'parts', concat(whole.parts, array(state.turns))))[0],
+            whole -> whole.parts))""")
+    return line.select("s", F.explode(turns).alias("t")).select(F.expr("s[t.i].source").alias("source"), "t.turn", "t.slot")
 
 
 def mixed(df: DataFrame, weights: DataFrame | None = None, key: str = "doc_id", source: str = "source",
-          size: Column | None = None, block: int = BLOCK, resolution: int = RESOLUTION) -> DataFrame:
+          size: Column | None = None, block: int = BLOCK) -> DataFrame:
     """Add the place of every row in the mix: ``block``, ``mix_slot`` and ``mix_place`` inside the block.
 
     Sorting by slot and place gives the mixed order. Every row is kept. Slots of a source that has
@@ -71,8 +80,10 @@ def mixed(df: DataFrame, weights: DataFrame | None = None, key: str = "doc_id",
         "__source": F.col(source), "__size": F.greatest(size, F.lit(1)).cast("long"),
         "__order": F.xxhash64(F.col(key).cast("string"), F.lit("mix"))}).withColumn("__shard", F.pmod("__order", F.lit(shards)))
     totals = staged(sized.groupBy("__source", "__shard").agg(F.sum("__size").alias("total")), "shards")
-    if weights is None:
-        weights = tempered_weights(totals.groupBy(F.col("__source").alias("source")).agg(F.sum("total").alias("size")))
+    sizes = totals.groupBy(F.col("__source").alias("source")).agg(F.sum("total").alias("size"))
+    weights = (tempered_weights(sizes) if weights is None else weights).select(F.col("source").alias("s"), "weight")
+    weighted = sizes.join(weights, F.col("source").eqNullSafe(F.col("s")), "left") \
+        .select("source", "weight", F.expr(f"(size - 1) div {block} + 1").alias("blocks"))
     before = Window.partitionBy("s").orderBy("h").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(F.col("__source").alias("s"), F.col("__shard").alias("h"), "total") \
         .withColumn("ahead", F.coalesce(F.sum("total").over(before), F.lit(0)))
@@ -80,13 +91,9 @@ def mixed(df: DataFrame, weights: DataFrame | None = None, key: str = "doc_id",
     placed = sized.withColumn("__at", F.coalesce(F.sum("__size").over(running), F.lit(0))) \
         .join(offsets, F.col("__source").eqNullSafe(F.col("s")) & (F.col("__shard") == F.col("h"))) \
         .withColumn("__at", F.col("__at") + F.col("ahead")).withColumn("block", F.expr(f"__at div {block}"))
-    turns = staged(schedule(weights, resolution), "schedule")
-    lots = turns.groupBy(F.col("source").alias("s2")).agg(
-        F.first("share").alias("share"), F.first("period").alias("period"),
-        F.transform(F.sort_array(F.collect_list(F.struct("turn", "slot"))), lambda t: t["slot"]).alias("slots"))
-    return placed.join(lots, F.col("__source").eqNullSafe(F.col("s2"))).withColumns({
-        "mix_slot": F.expr("(block div share) * period + slots[int(block % share)]"),
-        "mix_place": F.expr(f"__at % {block}")}).select(*sized.columns[:-4], "block", "mix_slot", "mix_place")
+    turns = staged(schedule(weighted), "schedule").select(F.col("source").alias("s2"), "turn", F.col("slot").alias("mix_slot"))
+    return placed.join(turns, F.col("__source").eqNullSafe(F.col("s2")) & (F.col("block") == F.col("turn"))) \
+        .withColumn("mix_place", F.expr(f"__at % {block}")).select(*sized.columns[:-4], "block", "mix_slot", "mix_place")
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:

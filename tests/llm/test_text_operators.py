@@ -73,14 +73,20 @@ def test_next_row_by_descending_key(spark, ids):
     assert found == {k: str(n) for k, n in zip(order, order[1:] + order[:1])}
 
 
-def test_mix_is_less_than_a_block_off_at_every_slot(spark):
-    weights = {"a": 0.47, "b": 0.31, "c": 0.2, "d": 0.02, None: 0.0}
-    slots = mixing.schedule(spark.createDataFrame(list(weights.items()), "source string, weight double"), 100).orderBy("slot").collect()
-    assert [r.slot for r in slots] == list(range(slots[0].period))
-    share, seen = {r.source: r.share for r in slots}, Counter()
-    for t, row in enumerate(slots, 1):
-        seen[row.source] += 1
-        assert all(abs(seen[s] - share[s] * t / row.period) < 1 for s in share)
+@pytest.mark.parametrize("weights, blocks", [
+    ({"a": 0.47, "b": 0.31, "c": 0.2, "d": 0.02, None: 0.0}, 400),
+    ({"a": 0.50049, "b": 0.29953, "c": 0.19998}, 6000),
+    ({"large": 0.9} | {f"small {i}": 0.1 / 300 for i in range(300)}, 1500)])
+def test_mix_is_less_than_a_block_off_the_target_weights_at_every_slot(spark, weights, blocks):
+    rows = [(s, w, int(w * blocks) + 1) for s, w in weights.items()]
+    slots = mixing.schedule(spark.createDataFrame(rows, "source string, weight double, blocks long")).orderBy("slot").collect()
+    assert Counter(r.source for r in slots) == {s: n for s, _, n in rows}
+    names = list(weights)
+    target, seen = np.array([weights[s] for s in names]), np.zeros(len(names))
+    for t, row in enumerate(slots[:blocks], 1):
+        assert row.slot == t - 1 and row.turn == seen[names.index(row.source)]
+        seen[names.index(row.source)] += 1
+        assert np.abs(seen - target * t).max() < 1 + 1e-5
 
 
 def test_mixing_keeps_every_row(spark):
