@@ -9,6 +9,9 @@ Tokenizing is one pass over the texts. Pieces are then dealt out by a hash of th
 document and packed in blocks of several thousand, each block by itself: a block
 leaves at most a sequence or so badly filled, and no task needs more than one block
 in memory, whatever the size of the table.
+
+Where the order of the documents matters, blocks are made of neighbours instead, and
+sequences are numbered in that order: no piece moves further than its own block.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import base64
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -27,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sendlens.llm.mixing import mixed
 from sendlens.llm.tables import documents, extended
 
 SEQUENCE = 2048
@@ -40,6 +44,9 @@ SPLIT = _WORDS + r"|\s+(?!\S)|\s+"
 SPLIT_SINGLE_SPACED = _WORDS + r"|\s+"
 _SPACES = re.compile(r"\s\s")
 
+PIECES = "piece int, start long, length long, ids binary"
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 @cache
 def _encoders(ranks: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
@@ -62,14 +69,8 @@ def token_ids(text: str | None, ranks: bytes) -> np.ndarray:
     return np.frombuffer(array("I", (exact if _SPACES.search(text) else quick).encode_ordinary(text)), "<u4")
 
 
-def token_pieces(df: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text", most: int = SEQUENCE,
-                 end: int = END_OF_TEXT) -> DataFrame:
-    """Tokenize every text, close it with ``end`` and cut those above ``most`` tokens.
-
-    Returns ``key``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian 32-bit).
-    Of a cut text the first piece takes the remainder, all others are full. A null or
-    empty text is the closing token alone.
-    """
+def _cutter(ranks: bytes, key: str, most: int, end: int) -> Step:
+    """Tokenizes and cuts the texts of (key, text) batches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,8 +90,19 @@ def token_pieces(df: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "
                     [part.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
                      pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())], [key, "piece", "start", "length", "ids"])
 
+    return run
+
+
+def token_pieces(df: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text", most: int = SEQUENCE,
+                 end: int = END_OF_TEXT) -> DataFrame:
+    """Tokenize every text, close it with ``end`` and cut those above ``most`` tokens.
+
+    Returns ``key``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian 32-bit).
+    Of a cut text the first piece takes the remainder, all others are full. A null or
+    empty text is the closing token alone.
+    """
     source = df.select(key, text)
-    return source.mapInArrow(run, extended(df.select(key), "piece int, start long, length long, ids binary"))
+    return source.mapInArrow(_cutter(ranks, key, most, end), extended(df.select(key), PIECES))
 
 
 def best_fit(lengths: np.ndarray, tokens: int, most_documents: int, attention: int,
@@ -119,17 +131,11 @@ def best_fit(lengths: np.ndarray, tokens: int, most_documents: int, attention: i
     return sequence, offset
 
 
-def pack(pieces: DataFrame, key: str = "doc_id", tokens: int = SEQUENCE, most_documents: int | None = None,
-         attention: int | None = None) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces (``key``, ``piece``, ``length`` and any other columns).
+def _packer(place: int, tokens: int, most_documents: int, attention: int, in_order: bool = False) -> Step:
+    """Packs pieces in blocks as they come; column ``place`` holds their lengths.
 
-    Without further limits a sequence may hold ``tokens`` documents and the attention cost
-    of one full piece, which no sequence exceeds. A piece that breaks a capacity by itself is
-    an error. Offsets in a sequence have no gaps. Rows of equal ids and pieces are all placed.
+    With ``in_order``, the sequences of a block are numbered by the place of their longest piece.
     """
-    most_documents, attention = most_documents or tokens, attention or tokens ** 2
-    kept = pieces.drop("sequence_id", "offset")
-    place = kept.columns.index("length")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -141,6 +147,10 @@ def pack(pieces: DataFrame, key: str = "doc_id", tokens: int = SEQUENCE, most_do
             if len(lengths) and (lengths.max() > tokens or int(lengths.max()) ** 2 > attention):
                 raise ValueError(f"a piece of {lengths.max()} tokens fits no sequence")
             sequence, offset = best_fit(lengths, tokens, most_documents, attention)
+            if in_order:
+                longest = np.full(int(sequence.max()) + 1, len(lengths))
+                np.minimum.at(longest, sequence[offset == 0], np.flatnonzero(offset == 0))
+                sequence = np.argsort(np.argsort(longest))[sequence]
             out = rows.append_column("sequence_id", pa.array(sequence + number)).append_column("offset", pa.array(offset))
             number += int(sequence.max()) + 1
             yield from out.combine_chunks().to_batches()
@@ -154,7 +164,21 @@ def pack(pieces: DataFrame, key: str = "doc_id", tokens: int = SEQUENCE, most_do
         if held and sum(b.num_rows for b in held):
             yield from block(pa.Table.from_batches(held))
 
+    return run
+
+
+def pack(pieces: DataFrame, key: str = "doc_id", tokens: int = SEQUENCE, most_documents: int | None = None,
+         attention: int | None = None) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces (``key``, ``piece``, ``length`` and any other columns).
+
+    Without further limits a sequence may hold ``tokens`` documents and the attention cost
+    of one full piece, which no sequence exceeds. A piece that breaks a capacity by itself is
+    an error. Offsets in a sequence have no gaps. Rows of equal ids and pieces are all placed.
+    """
+    most_documents, attention = most_documents or tokens, attention or tokens ** 2
+    kept = pieces.drop("sequence_id", "offset")
     dealt = kept.repartition(F.xxhash64(key, "piece")).sortWithinPartitions(F.xxhash64(key, "piece"), key, "piece")
+    run = _packer(kept.columns.index("length"), tokens, most_documents, attention)
     return dealt.mapInArrow(run, extended(kept, "sequence_id long, offset long"))
 
 
@@ -169,5 +193,15 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(docs: DataFrame) -> DataFrame:
-    """Every piece of every document with its token ids and its place in a training sequence."""
-    return pack(token_pieces(docs, vocabulary()))
+    """Every piece of every document with its token ids and its place in a training sequence.
+
+    Read by ``sequence_id``, the sequences hold the sources by their target weights. The place of
+    each document in the mix is computed here, as stored tables keep no order.
+    """
+    order = ["mix_slot", "mix_place", "doc_id"]
+    placed = mixed(docs).repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
+    cut = _cutter(vocabulary(), "doc_id", SEQUENCE, END_OF_TEXT)
+    packed = _packer(3, SEQUENCE, SEQUENCE, SEQUENCE ** 2, in_order=True)
+    # Both steps in one worker: two would hold twice the memory.
+    return placed.mapInArrow(lambda batches: packed(cut(batches)),
+                             extended(placed.select("doc_id"), f"{PIECES}, sequence_id long, offset long"))

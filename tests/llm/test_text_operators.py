@@ -139,6 +139,15 @@ def test_packing_round_trip(spark):
         assert sum(r.length for r in held) <= 256 and len(held) <= 3
 
 
+def test_packed_sequences_follow_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK", 64)
+    rows = docs(spark, [prose(i, 400) for i in range(1200)]).withColumn("source", F.when(F.col("doc_id") < 900, "large").otherwise("small"))
+    place = {r.doc_id: i for i, r in enumerate(mixing.mixed(rows).orderBy("mix_slot", "mix_place", "doc_id").select("doc_id").collect())}
+    packed = packing.packed_sequences(rows).select("doc_id", "sequence_id", "offset").orderBy("sequence_id", "offset").collect()
+    assert len(packed) == len(place)
+    assert max(abs(i - place[r.doc_id]) for i, r in enumerate(packed)) < 64
+
+
 def test_repeated_passages_match_brute_force(spark):
     shared = prose(99, 30)
     texts = [*ODD, *[prose(i, 20) + ("\n" if i % 2 else "  ") + (shared if i % 3 else prose(50 + i, 9)) + " " + prose(i % 4, 14) for i in range(30)]]
