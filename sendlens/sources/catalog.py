@@ -7,7 +7,7 @@ before writing.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -87,7 +87,8 @@ class TableSpec:
 
     ``limits`` maps a text column to its maximum length in characters; text
     columns not listed default to 255 unless ``unbounded`` names them.
-    ``month_of`` names a DATE column whose month partitions the files.
+    ``day_of`` or ``month_of`` names the date or time column whose day or month
+    partitions the files.
     """
 
     name: str
@@ -97,6 +98,18 @@ class TableSpec:
     limits: dict[str, int] = field(default_factory=dict)
     unbounded: tuple[str, ...] = ()
     month_of: str | None = None
+    day_of: str | None = None
+
+    @property
+    def dated_by(self) -> str | None:
+        return self.day_of or self.month_of
+
+    def by_day(self) -> TableSpec:
+        """The same table with its files laid out by day, for jobs that restate single days."""
+        return replace(self, month_of=None, day_of=self.dated_by)
+
+    def by_month(self) -> TableSpec:
+        return replace(self, month_of=self.dated_by, day_of=None)
 
     @property
     def columns(self) -> list[str]:
@@ -159,6 +172,10 @@ TABLES: dict[str, TableSpec] = {
         limits={"file_id": 36, "id": 20},
         unbounded=("html", "image_path"),
     ),
+    "render_requests": TableSpec(
+        "render_requests", _schema(("template_id", S), ("option", S), ("value", S)), ("template_id", "option"),
+        limits={"template_id": 20}, unbounded=("value",),
+    ),
     "export_rejects": TableSpec(
         "export_rejects",
         _schema(("export_id", L), ("entity_kind", S), ("entity_id", S), ("metric_id", S),
@@ -166,7 +183,7 @@ TABLES: dict[str, TableSpec] = {
         ("export_id",),
     ),
     "restated_days": TableSpec(
-        "restated_days", _schema(("campaign_id", S), ("date", DT)), ("campaign_id", "date"), month_of="date",
+        "restated_days", _schema(("campaign_id", S), ("date", DT)), ("campaign_id", "date"), day_of="date",
     ),
     "stream_runs": TableSpec(
         "stream_runs",
@@ -177,6 +194,16 @@ TABLES: dict[str, TableSpec] = {
         "late_events",
         _schema(("event_id", L), ("ts", TS), ("received_at", TS), ("metric_id", S)),
         ("event_id",),
-        month_of="ts",
+        day_of="ts",
+    ),
+    "event_log": TableSpec(
+        "event_log",
+        _schema(("event_id", L), ("ts", TS), ("received_at", TS), ("profile_id", L), ("metric_id", S),
+                ("amount", T.DecimalType(18, 2)), ("message", S), ("flow", S), ("attributed_message", S),
+                ("attributed_flow", S), ("props", S), ("date", DT)),
+        ("event_id",),
+        required=("ts", "received_at"),
+        unbounded=("metric_id", "message", "flow", "attributed_message", "attributed_flow", "props"),
+        day_of="date",
     ),
 }

@@ -1,16 +1,15 @@
 """Parquet warehouse: scan, replace, upsert and append stored tables.
 
 Plain Parquet has no MERGE, so a table is a set of data folders and a series of
-small version files. Each version file names the folders that hold the table, by
-month for tables laid out by month. A write puts its rows into a new folder and then
+small version files. Each version file names the folders that hold the table, by day
+or month for tables laid out that way. A write puts its rows into a new folder and then
 adds the next version file, which appears complete or not at all. Until then, and if
 the write fails at any point, readers and reruns see the old version untouched. A
 table exists if it has a version file; whether Spark writes success markers does not
 matter.
 
-Every incoming batch is first written once to a staging folder, which cuts its
-lineage, and refused if it breaks a rule of the table
-(:mod:`sendlens.operators.constraints`). One writer per table is assumed; a second
+Every incoming batch is written once, in its final layout, and then refused if it breaks a
+rule of the table (:mod:`sendlens.operators.constraints`). One writer per table is assumed; a second
 one fails instead of overwriting the first. Folders that an object wrote itself are
 removed once neither the current nor the previous version names them.
 """
@@ -20,7 +19,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sendlens.operators.constraints import ConstraintError, table_violations
@@ -28,14 +27,24 @@ from sendlens.operators.merge import upsert
 from sendlens.sources import fs
 from sendlens.sources.catalog import TABLES, TableSpec
 
-PARTITION_COLUMN = "month"
-NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of rows without a month
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of rows without a date
+CROWDED = 8  # data folders of one day or month from which the next insert writes it anew as one
 
 
 def month_key(col: str) -> Column:
     return F.date_format(F.col(col), "yyyy-MM")
 
 
+def period_key(spec: TableSpec) -> Column:
+    """The day (``yyyy-MM-dd``) or month (``yyyy-MM``) whose folder a row belongs to."""
+    return F.date_format(F.col(spec.day_of), "yyyy-MM-dd") if spec.day_of else month_key(spec.month_of)
+
+
+def period_column(spec: TableSpec) -> list[str]:
+    """Name of the partition column of a table laid out by day or month; none for other tables."""
+    return ["day"] if spec.day_of else ["month"] if spec.month_of else []
+
+
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Align a frame to the table's column names, order and types; missing columns become null."""
     have = set(df.columns)
@@ -46,12 +55,12 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def clustered(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Lay rows out by month and key so key lookups read few row groups.
+    """Lay rows out by day or month and key so key lookups read few row groups.
 
-    Range partitioning on (month, key) keeps each task's output to a sorted,
-    narrow key range and spreads a large month over many tasks.
+    Range partitioning on (period, key) keeps each task's output to a sorted,
+    narrow key range and spreads a large period over many tasks.
     """
-    order = ([PARTITION_COLUMN] if spec.month_of else []) + list(spec.keys)
+    order = period_column(spec) + list(spec.keys)
     return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
@@ -89,18 +98,34 @@ class Warehouse:
             fs.remove_tree(self.spark, f"{self.path(table)}/{folder}")
             self._written.remove((table, folder))
 
-    def read(self, spec: TableSpec, months: list[str] | None = None) -> DataFrame:
+    def _scan(self, spec: TableSpec, parts: dict[str, list[str]]) -> DataFrame:
+        folders = [f"{self.path(spec.name)}/{f}" for p in sorted(parts) for f in parts[p]]
+        if not folders:
+            return self.spark.createDataFrame([], spec.schema)
+        return self.spark.read.schema(spec.schema).parquet(*folders)
+
+    def read(self, spec: TableSpec, periods: list[str] | None = None) -> DataFrame:
         """Scan a stored table with its declared schema; a table never written is empty.
 
-        ``months`` (``yyyy-MM`` values) limits the scan to the folders of those months.
+        ``periods`` (``yyyy-MM`` or ``yyyy-MM-dd`` values) limits the scan to the folders of
+        those months or days.
         """
         parts = self._parts(spec.name)
-        if months is not None and spec.month_of:
-            parts = {m: parts[m] for m in {NO_MONTH if m is None else m for m in months} if m in parts}
-        folders = [f"{self.path(spec.name)}/{f}" for m in sorted(parts) for f in parts[m]]
-        if not folders:
-            return self.spark.createDataFrame([], spec.schema)
-        return self.spark.read.schema(spec.schema).parquet(*folders)
+        if periods is not None and spec.dated_by:
+            wanted = {NO_DATE if p is None else p for p in periods}
+            parts = {p: f for p, f in parts.items() if p in wanted or p[:7] in wanted}
+        return self._scan(spec, parts)
+
+    # ---- progress of jobs that take several steps ---------------------------
+
+    def finished(self, job: str) -> list[str]:
+        """Names of the finished steps of a job, in order."""
+        return [n for n in fs.child_names(self.spark, f"{self.location}/_progress/{job}") if not n.endswith(".draft")]
+
+    def finish(self, job: str, step: str) -> None:
+        """Note that a step is done; the note appears at once or not at all."""
+        if step not in self.finished(job):
+            fs.publish_text(self.spark, f"{self.location}/_progress/{job}/{step}", "")
 
     # ---- staging -----------------------------------------------------------
 
@@ -126,61 +151,94 @@ class Warehouse:
         """Remove a staging folder made by :meth:`materialize`."""
         fs.remove_tree(self.spark, path)
 
-    def check(self, staged: DataFrame, spec: TableSpec) -> None:
-        bad = table_violations(staged, spec).limit(20).collect()
+    def check(self, staged: DataFrame, spec: TableSpec, unique: bool = False) -> None:
+        """Refuse rows that break a rule; keys that are ``unique`` by construction are not compared."""
+        report = table_violations(staged, spec)
+        bad = (report.where("rule <> 'duplicate_key'") if unique else report).limit(20).collect()
         if bad:
             raise ConstraintError(f"{spec.name}: batch breaks table rules: {[tuple(r) for r in bad]}")
 
-    def _write(self, df: DataFrame, spec: TableSpec, label: str | None = None) -> dict[str, list[str]]:
-        """Write rows to a new data folder of the table and return its parts; no version names them yet."""
+    def _write(self, df: DataFrame, spec: TableSpec, label: str | None = None,
+               arranged: bool = False) -> dict[str, list[str]]:
+        """Write rows to a new data folder of the table and return its parts; no version names them yet.
+
+        ``arranged`` rows have their period column and lie as :func:`clustered` would put them.
+        """
         folder = label or f"data-{uuid.uuid4().hex[:12]}"
         path = f"{self.path(spec.name)}/{folder}"
         self._written.append((spec.name, folder))
-        if not spec.month_of:
-            clustered(df, spec).write.mode("overwrite").parquet(path)
+        period = period_column(spec)
+        if not arranged:
+            df = clustered(df.withColumns({p: period_key(spec) for p in period}), spec)
+        if not period:
+            df.write.mode("overwrite").parquet(path)
             return {"": [folder]}
-        keyed = df.withColumn(PARTITION_COLUMN, month_key(spec.month_of))
-        clustered(keyed, spec).write.mode("overwrite").option("partitionOverwriteMode", "static") \
-            .partitionBy(PARTITION_COLUMN).parquet(path)
-        prefix = f"{PARTITION_COLUMN}="
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*period).parquet(path)
+        prefix = f"{period[0]}="
         return {n.removeprefix(prefix): [f"{folder}/{n}"] for n in fs.child_names(self.spark, path) if n.startswith(prefix)}
 
+    def _remove(self, table: str, parts: dict[str, list[str]]) -> None:
+        """Remove folders this object has just written and no version names."""
+        for folder in {f.split("/")[0] for folders in parts.values() for f in folders}:
+            fs.remove_tree(self.spark, f"{self.path(table)}/{folder}")
+            self._written.remove((table, folder))
+
+    def _accept(self, spec: TableSpec, parts: dict[str, list[str]], unique: bool = False) -> int:
+        """Count the rows just written and check them; rows that break a rule are removed and refused."""
+        batch = self._scan(spec, parts)
+        n = batch.count()
+        try:
+            if n:
+                self.check(batch, spec, unique)
+        except ConstraintError:
+            self._remove(spec.name, parts)
+            raise
+        return n
+
+    def _as_stored(self, spec: TableSpec, parts: dict[str, list[str]]) -> TableSpec:
+        """``spec`` with the layout the stored table has; a table keeps the one it began with."""
+        periods = [p for p in parts if p and p != NO_DATE]
+        if not periods:
+            return spec
+        return spec.by_day() if len(periods[0]) == len("yyyy-MM-dd") else spec.by_month()
+
     # ---- writes ------------------------------------------------------------
 
     def replace(self, df: DataFrame, spec: TableSpec, allow_empty: bool = True) -> int:
         """Replace all rows of the table with ``df`` as one change."""
-        staged, path = self.stage(df, spec)
-        n = staged.count()
+        parts = self._write(conform(df, spec), spec)
+        n = self._accept(spec, parts)
         if n == 0 and not allow_empty:
-            fs.remove_tree(self.spark, path)
+            self._remove(spec.name, parts)
             raise ValueError(f"{spec.name}: empty batch; the stored table is left as it was")
-        self.check(staged, spec)
-        self._switch(spec.name, self._write(staged, spec))
-        fs.remove_tree(self.spark, path)
+        self._switch(spec.name, parts)
         return n
 
     def merge(self, df: DataFrame, spec: TableSpec, drop: DataFrame | None = None) -> int:
         """Upsert ``df`` on the table's key; an empty batch writes nothing.
 
-        Only the months the batch touches are read, merged and rewritten. ``drop`` holds
+        The batch is written once, in the table's layout. Days or months that held no rows
+        take it as it is; only the others are read, merged and rewritten. ``drop`` holds
         values of one or more columns; stored rows with these values that the batch does
-        not restate are removed (only for tables without months). Returns the number of
-        batch rows.
+        not restate are removed (only for tables without days or months). Returns the number
+        of batch rows.
         """
-        staged, path = self.stage(df, spec)
-        n = staged.count()
-        if n or (drop is not None and self.exists(spec.name) and not drop.isEmpty()):
-            self.check(staged, spec)
-            months = None
-            if spec.month_of:
-                # One value per calendar month: a bounded list, used to read only those folders.
-                months = [r[0] for r in staged.select(month_key(spec.month_of)).distinct().collect()]
-            target = self.read(spec, months)
+        stored = self._parts(spec.name)
+        spec = self._as_stored(spec, stored)
+        batch = self._write(conform(df, spec), spec)
+        n = self._accept(spec, batch)
+        if not n and (drop is None or not stored or drop.isEmpty()):
+            self._remove(spec.name, batch)
+            return n
+        shared = {p: folders for p, folders in stored.items() if p in batch}
+        merged = {}
+        if shared:
+            target = self._scan(spec, shared)
             if drop is not None:
                 target = target.join(drop.distinct(), drop.columns, "left_anti").select(*spec.columns)
-            merged = self._write(upsert(target, staged, spec.keys), spec)
-            self._switch(spec.name, (self._parts(spec.name) if spec.month_of else {}) | merged)
-        fs.remove_tree(self.spark, path)
+            source = self._scan(spec, {p: batch[p] for p in shared})
+            merged = self._write(upsert(target, source, spec.keys), spec)
+        self._switch(spec.name, stored | batch | merged)
         return n
 
     def append(self, df: DataFrame, spec: TableSpec, batch: str | None = None) -> int:
@@ -192,13 +250,50 @@ class Warehouse:
         label = f"batch-{batch}" if batch else None
         if label and any(f.split("/")[0] == label for folders in parts.values() for f in folders):
             return 0
-        staged, path = self.stage(df, spec)
-        n = staged.count()
+        spec = self._as_stored(spec, parts)
+        added = self._write(conform(df, spec), spec, label)
+        n = self._accept(spec, added)
         if n:
-            self.check(staged, spec)
-            added = self._write(staged, spec, label)
-            self._switch(spec.name, {m: parts.get(m, []) + added.get(m, []) for m in {*parts, *added}})
-        fs.remove_tree(self.spark, path)
+            self._switch(spec.name, {p: parts.get(p, []) + added.get(p, []) for p in {*parts, *added}})
+        else:
+            self._remove(spec.name, added)
+        return n
+
+    def insert_missing(self, df: DataFrame, spec: TableSpec) -> int:
+        """Add the rows whose key the table lacks, each key once, to a table laid out by day or month.
+
+        A key belongs to one day or month, so only the keys of the periods in ``df`` are read.
+        New rows go to files of their own and stored files stay, unless a period has gathered
+        ``CROWDED`` folders: it is then written anew as one. Full rows are shuffled once, into
+        the table's layout, where rows with the same key meet. Returns the number of new rows.
+        """
+        parts = self._parts(spec.name)
+        spec = self._as_stored(spec, parts)
+        period = period_column(spec)[0]
+        # One value per calendar day or month: a bounded list, used to read only those folders.
+        touched = {r[0] or NO_DATE for r in df.select(period_key(spec)).distinct().collect()}
+        known = {p: parts[p] for p in touched if p in parts}
+        crowded = {p: folders for p, folders in known.items() if len(folders) >= CROWDED}
+
+        def marked(rows: DataFrame, origin: str) -> DataFrame:
+            return rows.withColumns({period: period_key(spec), "_origin": F.lit(origin)})
+
+        rows = marked(conform(df, spec), "new")
+        keys = self._scan(spec, {p: f for p, f in known.items() if p not in crowded}).select(*{*spec.keys, spec.dated_by})
+        rows = rows.unionByName(marked(keys, "known"), allowMissingColumns=True)
+        if crowded:
+            rows = rows.unionByName(marked(self._scan(spec, crowded), "kept"))
+        order = [period, *spec.keys]
+        first = F.row_number().over(Window.partitionBy(*order).orderBy("_origin"))  # kept, known, new
+        placed = rows.repartitionByRange(*order).withColumn("_first", first) \
+            .where((F.col("_first") == 1) & (F.col("_origin") != "known"))
+        added = self._write(placed.select(*spec.columns, period), spec, arranged=True)
+        n = self._accept(spec, added, unique=True) - (self._scan(spec, crowded).count() if crowded else 0)
+        if n:
+            joined = {p: f if p in crowded else parts.get(p, []) + f for p, f in added.items()}
+            self._switch(spec.name, parts | joined)
+        else:
+            self._remove(spec.name, added)
         return n
 
     def quarantine(self, df: DataFrame, table: str) -> None:

@@ -11,28 +11,29 @@ from sendlens.operators.merge import union_batches
 from sendlens.plans import metrics as m
 from sendlens.plans.common import REPORT_END, REPORT_START, fresh_warehouse, landed, latest
 from sendlens.plans.campaign_store import CAMPAIGN_SPEC
-from sendlens.sources.catalog import TABLES
+from sendlens.sources.catalog import TABLES, TableSpec
 from sendlens.sources.landed import table_path
 from sendlens.sources.warehouse import Warehouse
 from sendlens.streaming import landings as ld
 from sendlens.streaming import metrics as sm
 
 LATENESS_DAYS = 30
+CAMPAIGN_FACTS = TABLES["campaign_metrics"]
 
 
 def run_campaign_stream(spark: SparkSession, base: str, wh: Warehouse, start=REPORT_START,
-                        end=REPORT_END, source: str | None = None) -> None:
+                        end=REPORT_END, source: str | None = None, table: TableSpec = CAMPAIGN_FACTS) -> None:
     events = sm.event_stream(spark, source or table_path(base, "marketing_events"))
     campaigns = latest(spark, base, "campaign_records", m.SEND_COLUMNS)
     sm.stream_campaign_facts(events, campaigns, landed(spark, base, "metric_spec"), wh,
-                             f"{wh.location}/_checkpoints/campaign_facts", start, end, LATENESS_DAYS)
+                             f"{wh.location}/_checkpoints/campaign_facts", start, end, LATENESS_DAYS, table=table)
 
 
 def stream_campaign_metrics(spark: SparkSession, base: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """Campaign facts kept current from the event stream; the table once caught up."""
     wh = fresh_warehouse(spark, "stream_campaign_metrics")
     run_campaign_stream(spark, base, wh, start, end)
-    return wh.read(TABLES["campaign_metrics"])
+    return wh.read(CAMPAIGN_FACTS)
 
 
 def stream_flow_metrics(spark: SparkSession, base: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
@@ -50,7 +51,8 @@ def backfill_campaign_days(spark: SparkSession, base: str, wh: Warehouse, start=
     """Restate the campaign days touched by events that landed too late for the stream.
 
     The days come from the ``late_events`` table the stream keeps; only their events are
-    read and aggregated again. Returns the campaign days that were restated.
+    read and aggregated again. In a fact table laid out by day the files of other days stay as
+    they are. Returns the campaign days that were restated.
     """
     # One value per calendar day: a bounded list, used to read only those days.
     touched = [r[0] for r in wh.read(TABLES["late_events"]).select(F.to_date("ts")).distinct().collect()]
@@ -61,7 +63,7 @@ def backfill_campaign_days(spark: SparkSession, base: str, wh: Warehouse, start=
     days = ev.where(late).select("campaign_id", "date").distinct()
     days, path = wh.materialize(days, "restated_days")
     facts = daily_facts(ev.join(days, ["campaign_id", "date"], "left_semi"), "campaign_id")
-    wh.merge(facts, TABLES["campaign_metrics"])
+    wh.merge(facts, CAMPAIGN_FACTS)
     wh.merge(days, TABLES["restated_days"])
     wh.discard(path)
     return wh.read(TABLES["restated_days"])
@@ -70,9 +72,9 @@ def backfill_campaign_days(spark: SparkSession, base: str, wh: Warehouse, start=
 def backfill_late_events(spark: SparkSession, base: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """The streamed campaign fact table after restating days touched by too-late events."""
     wh = fresh_warehouse(spark, "backfill_late_events")
-    run_campaign_stream(spark, base, wh, start, end)
+    run_campaign_stream(spark, base, wh, start, end, table=CAMPAIGN_FACTS.by_day())
     backfill_campaign_days(spark, base, wh, start, end)
-    return wh.read(TABLES["campaign_metrics"])
+    return wh.read(CAMPAIGN_FACTS)
 
 
 def stream_export_facts(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:

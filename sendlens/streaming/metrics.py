@@ -18,7 +18,6 @@ against the previous batch's watermark, which only makes dropping rarer.
 
 from __future__ import annotations
 
-import hashlib
 import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,8 +28,8 @@ from sendlens.operators import attribution as attr
 from sendlens.operators import windows as win
 from sendlens.operators.facts import long_facts
 from sendlens.operators.joins import join_dimension
-from sendlens.sources.catalog import LANDED, TABLES
-from sendlens.sources.warehouse import Warehouse, month_key
+from sendlens.sources.catalog import LANDED, TABLES, TableSpec
+from sendlens.sources.warehouse import Warehouse
 
 LATENESS = "30 days"
 
@@ -76,25 +75,19 @@ def _stateful_totals(events: DataFrame, id_col: str, lateness: str) -> DataFrame
     )
 
 
-def _sink(warehouse: Warehouse, table: str, id_col: str):
-    spec = TABLES[table]
-
+def _sink(warehouse: Warehouse, spec: TableSpec, id_col: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         warehouse.merge(long_facts(batch, id_col), spec)
 
     return apply
 
 
-def _late_sink(warehouse: Warehouse, checkpoint: str):
-    """Add each batch's late events as files of their own; an event listed before is left out."""
-    spec = TABLES["late_events"]
-    run = hashlib.md5(checkpoint.encode()).hexdigest()[:12]
+def _late_sink(warehouse: Warehouse):
+    """List each batch's late events; an event listed before is left out, so a repeated batch adds none."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        events, path = warehouse.stage(batch.dropDuplicates(["event_id"]), spec)  # the source is read once
-        months = [r[0] for r in events.select(month_key(spec.month_of)).distinct().collect()]
-        listed = warehouse.read(spec, months).select("event_id")
-        warehouse.append(events.join(listed, "event_id", "left_anti"), spec, f"{run}-{batch_id}")
+        events, path = warehouse.stage(batch, TABLES["late_events"])  # the source is read once
+        warehouse.insert_missing(events, TABLES["late_events"])
         warehouse.discard(path)
 
     return apply
@@ -146,13 +139,14 @@ def start_late_listing(events: DataFrame, warehouse: Warehouse, checkpoint: str,
     late = events.where(
         F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {int(lateness_days)} DAYS")
     ).select("event_id", "ts", "received_at", "metric_id")
-    w = late.writeStream.foreachBatch(_late_sink(warehouse, checkpoint)).option("checkpointLocation", checkpoint)
+    w = late.writeStream.foreachBatch(_late_sink(warehouse)).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if once else w).start()
 
 
 def stream_campaign_facts(events: DataFrame, campaigns: DataFrame, spec: DataFrame, warehouse: Warehouse,
-                          checkpoint: str, start, end, lateness_days: int = 30, once: bool = True) -> None:
-    """Run (or resume) the campaign fact stream; with ``once`` it stops when caught up."""
+                          checkpoint: str, start, end, lateness_days: int = 30, once: bool = True,
+                          table: TableSpec = TABLES["campaign_metrics"]) -> None:
+    """Run (or resume) the campaign fact stream into ``table``; with ``once`` it stops when caught up."""
     # The static side is computed once, not in every micro-batch.
     windows, path = warehouse.materialize(win.campaign_windows(win.eligible_campaigns(campaigns, start, end)),
                                           "stream_campaign_windows")
@@ -162,7 +156,7 @@ def stream_campaign_facts(events: DataFrame, campaigns: DataFrame, spec: DataFra
     totals = RunTotals()
     warehouse.spark.streams.addListener(totals)
     w = (running.writeStream.outputMode("update")
-         .foreachBatch(_sink(warehouse, "campaign_metrics", "campaign_id"))
+         .foreachBatch(_sink(warehouse, table, "campaign_id"))
          .option("checkpointLocation", f"{checkpoint}/facts"))
     q = (w.trigger(availableNow=True) if once else w).start()
     late = start_late_listing(events, warehouse, f"{checkpoint}/late", lateness_days, once)
@@ -182,7 +176,7 @@ def stream_flow_facts(events: DataFrame, flows: DataFrame, spec: DataFrame, ware
     totals = RunTotals()
     warehouse.spark.streams.addListener(totals)
     w = (running.writeStream.outputMode("update")
-         .foreachBatch(_sink(warehouse, "flow_metrics", "flow_id"))
+         .foreachBatch(_sink(warehouse, TABLES["flow_metrics"], "flow_id"))
          .option("checkpointLocation", f"{checkpoint}/facts"))
     q = (w.trigger(availableNow=True) if once else w).start()
     late = start_late_listing(events, warehouse, f"{checkpoint}/late", lateness_days, once)

@@ -61,7 +61,7 @@ def same_rows(got: list[tuple], want: list[tuple]) -> bool:
 SPARK_TYPE_OF = {
     "INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date",
     "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean", "SMALLINT": "smallint", "TINYINT": "tinyint",
-    "BLOB": "binary", "DECIMAL(18,2)": "decimal(18,2)",
+    "BLOB": "binary", "DECIMAL(18,2)": "decimal(18,2)", "DECIMAL(28,2)": "decimal(28,2)",
 }
 
 
