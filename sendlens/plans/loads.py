@@ -122,10 +122,15 @@ def load_flows(spark: SparkSession, base: str) -> DataFrame:
     return wh.read(TABLES["flows"])
 
 
+def load_metric_records(wh: Warehouse, records: DataFrame) -> int:
+    """Replace the metrics table by the id and latest name of each metric."""
+    return wh.replace(rec.metric_rows(latest_landing(records)), TABLES["metrics"])
+
+
 def load_metric_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Keep metric id and latest name, replacing the stored metrics table."""
     wh = fresh_warehouse(spark, "metric_catalog")
-    wh.replace(rec.metric_rows(latest(spark, base, "metric_records")), TABLES["metrics"])
+    load_metric_records(wh, landed(spark, base, "metric_records"))
     return wh.read(TABLES["metrics"])
 
 

@@ -12,7 +12,7 @@ from sendlens.operators import attribution as attr
 from sendlens.operators import windows as win
 from sendlens.operators.facts import daily_facts
 from sendlens.plans import sqlparts as q
-from sendlens.plans.common import REPORT_END, REPORT_START, fresh_warehouse, landed, latest
+from sendlens.plans.common import REPORT_END, REPORT_START, Tables, fresh_warehouse, landed, latest, latest_records, tables_as_of
 from sendlens.sources.catalog import TABLES
 from sendlens.sources.warehouse import Warehouse
 
@@ -200,17 +200,31 @@ def rerun_flow_metrics(spark: SparkSession, base: str,
     return wh.read(TABLES["flow_metrics"])
 
 
+def entity_windows(tables: Tables, start, end) -> tuple[DataFrame, DataFrame]:
+    """Windows of the campaigns and of the flows that count for a range, by the latest records."""
+    a, b = sorted((as_date(start), as_date(end)))
+    return (campaign_windows_for_range(latest_records(tables("campaign_records"), SEND_COLUMNS), a, b),
+            win.flow_windows(latest_records(tables("flow_records"), FLOW_STATE_COLUMNS), a, b))
+
+
 def entity_facts(spark: SparkSession, base: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Campaign and flow facts of a range from the landed tables under ``base``, not stored."""
+    return compute_entity_facts(tables_as_of(spark, base), start, end)
+
+
+def compute_entity_facts(tables: Tables, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """Campaign and flow facts of a range from one scan of the events, not stored.
 
     Columns: ``entity_kind, entity_id, date, metric_id, measure, values``.
     """
     a, b = sorted((as_date(start), as_date(end)))
     events = attr.entity_events_in_windows(
-        attr.event_scan(landed(spark, base, "marketing_events"), *win.campaign_event_bounds(a, b)),
-        landed(spark, base, "metric_spec"),
-        campaign_windows_for_range(latest(spark, base, "campaign_records", SEND_COLUMNS), a, b),
-        win.flow_windows(latest(spark, base, "flow_records", FLOW_STATE_COLUMNS), a, b), a)
+        attr.event_scan(tables("marketing_events"), *win.campaign_event_bounds(a, b)), tables("metric_spec"),
+        *entity_windows(tables, a, b), a)
+    return facts_of_entities(events)
+
+
+def facts_of_entities(events: DataFrame) -> DataFrame:
     return daily_facts(events, "entity").select("entity.*", "date", "metric_id", "measure", "values")
 
 

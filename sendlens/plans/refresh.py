@@ -15,23 +15,30 @@ from pyspark.sql import functions as F
 from sendlens.operators.merge import union_batches
 from sendlens.plans import loads
 from sendlens.plans import metrics as m
-from sendlens.plans.common import REPORT_END, REPORT_START, fresh_warehouse, landed
+from sendlens.plans.common import REPORT_END, REPORT_START, Tables, fresh_warehouse, tables_as_of
 from sendlens.sources.catalog import TABLES
 from sendlens.sources.warehouse import Warehouse
 
 
+def store_facts(wh: Warehouse, facts: DataFrame, kind: str) -> int:
+    """Upsert the facts of one entity kind (campaign or flow)."""
+    rows = facts.where(F.col("entity_kind") == kind).withColumnRenamed("entity_id", f"{kind}_id")
+    return wh.merge(rows, TABLES[f"{kind}_metrics"])
+
+
 def refresh(spark: SparkSession, base: str, wh: Warehouse, start=REPORT_START, end=REPORT_END) -> None:
     """Run the sync into ``wh`` from the landed tables under ``base``."""
-    facts, path = wh.materialize(m.entity_facts(spark, base, start, end), "entity_facts")
+    refresh_from(tables_as_of(spark, base), wh, start, end)
 
-    def store(kind: str) -> None:
-        rows = facts.where(F.col("entity_kind") == kind).withColumnRenamed("entity_id", f"{kind}_id")
-        wh.merge(rows, TABLES[f"{kind}_metrics"])
 
-    loads.load_flow_records(wh, landed(spark, base, "flow_records"))
-    store("flow")
-    loads.load_campaign_records(wh, landed(spark, base, "campaign_records"))
-    store("campaign")
+def refresh_from(tables: Tables, wh: Warehouse, start=REPORT_START, end=REPORT_END) -> None:
+    """Run the sync into ``wh`` from landed tables; while no flow has landed, the flows table stays as it is."""
+    facts, path = wh.materialize(m.compute_entity_facts(tables, start, end), "entity_facts")
+    if not tables("flow_records").isEmpty():
+        loads.load_flow_records(wh, tables("flow_records"))
+    store_facts(wh, facts, "flow")
+    loads.load_campaign_records(wh, tables("campaign_records"))
+    store_facts(wh, facts, "campaign")
     wh.discard(path)
 
 

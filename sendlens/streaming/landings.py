@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from sendlens.operators import exports as ex
 from sendlens.operators import records as rec
-from sendlens.plans.campaign_store import merge_campaign_rows, store_audiences
+from sendlens.plans.campaign_store import AUDIENCE_TABLES, audience_batch, merge_campaign_rows
 from sendlens.sources import fs
 from sendlens.sources.catalog import TABLES, TableSpec
 from sendlens.sources.landed import latest_landing
@@ -37,6 +37,14 @@ CAMPAIGN_VERSIONS = TableSpec(
     T.StructType([T.StructField("id", T.StringType()), T.StructField("landed_at", T.TimestampNTZType())]),
     ("id",),
 )
+AUDIENCE_VERSIONS = {
+    kind: TableSpec(
+        f"{table}_versions",
+        T.StructType([T.StructField("campaign_id", T.StringType()), T.StructField("id", T.StringType()),
+                      T.StructField("landed_at", T.TimestampNTZType())]),
+        ("campaign_id", "id"),
+    ) for kind, table in AUDIENCE_TABLES.items()
+}
 
 
 def _newer(batch: DataFrame, stored: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -70,8 +78,8 @@ def apply_export_batch(wh: Warehouse, exports: DataFrame) -> None:
 def apply_campaign_batch(wh: Warehouse, records: DataFrame) -> None:
     """Upsert one batch of campaign records where they are newer than what is stored.
 
-    The audiences of a campaign are those of its newest record, so the tables don't depend on
-    which records arrive together.
+    Every record's audiences are stored, each as the newest record listing it has it, so the
+    tables don't depend on which records arrive together.
     """
     newest, newest_path = wh.materialize(latest_landing(records), "campaign_batch")
     wins = _newer(newest, wh.read(CAMPAIGN_VERSIONS), ["id"], ["landed_at"])
@@ -79,13 +87,24 @@ def apply_campaign_batch(wh: Warehouse, records: DataFrame) -> None:
     try:
         winners = newest.join(staged.select("id"), "id", "left_semi")
         merge_campaign_rows(wh, rec.campaign_rows(winners))
-        store_audiences(wh, winners, restate=True)
+        for kind in AUDIENCE_TABLES:
+            _apply_audiences(wh, records, kind)
         wh.merge(staged, CAMPAIGN_VERSIONS)
     finally:
         fs.remove_tree(wh.spark, path)
         wh.discard(newest_path)
 
 
+def _apply_audiences(wh: Warehouse, records: DataFrame, kind: str) -> None:
+    keyed, bad = audience_batch(records, kind, versions=True)
+    wh.quarantine(bad, AUDIENCE_TABLES[kind])
+    key, versions = ["campaign_id", "id"], AUDIENCE_VERSIONS[kind]
+    wins, path = wh.materialize(_newer(keyed, wh.read(versions), key, ["landed_at"]), "audience_batch")
+    wh.merge(wins, TABLES[AUDIENCE_TABLES[kind]])
+    wh.merge(wins, versions)
+    wh.discard(path)
+
+
 def run_stream(stream: DataFrame, apply, checkpoint: str, once: bool = True):
     """Feed each micro-batch of ``stream`` to ``apply(warehouse_batch)``; stop when caught up if ``once``."""
     w = stream.writeStream.foreachBatch(lambda df, _id: apply(df)).option("checkpointLocation", checkpoint)

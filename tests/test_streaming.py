@@ -114,6 +114,10 @@ def test_campaign_landing_stream_never_rolls_back(spark, small):
     stream = sm.landed_stream(spark, inbox, "campaign_records", files_per_trigger=1)
     ld.run_stream(stream, lambda df: ld.apply_campaign_batch(wh, df), f"{wh.location}/_checkpoints/c")
     assert same_rows(rows_of_spark(wh.read(TABLES["campaigns"])), rows_of_spark(loads.load_campaigns(spark, small)))
+    batch = loads.upsert_campaign_audiences(spark, small)
+    for kind in ("include", "exclude"):
+        rows = batch.where(F.col("kind") == kind).drop("kind")
+        assert same_rows(rows_of_spark(wh.read(TABLES[f"campaign_{kind}s"])), rows_of_spark(rows))
 
 
 def test_replay_resumes_after_a_stop(spark, small):
