@@ -210,6 +210,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(id_bucket("doc_id", HELD_OUT_OF) != HELD_OUT)
     chosen = bounded_sample(labels, "doc_id", "toxic", DOCS_PER_CLASS)
-    model = train(docs.join(chosen, "doc_id"))
+    # The sample is bounded by DOCS_PER_CLASS, so its ids go to the texts and not the texts to them.
+    model = train(docs.join(F.broadcast(chosen), "doc_id"))
     return score_texts(docs, model).select(
         "doc_id", (id_bucket("doc_id", HELD_OUT_OF) == HELD_OUT).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
