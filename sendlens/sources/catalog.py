@@ -172,6 +172,16 @@ TABLES: dict[str, TableSpec] = {
         limits={"file_id": 36, "id": 20},
         unbounded=("html", "image_path"),
     ),
+    "matched_events": TableSpec(
+        "matched_events",
+        _schema(("event_id", L), ("campaign_id", S), ("date", DT), ("metric_id", S), ("amount", T.DecimalType(18, 2)),
+                ("has_count", T.BooleanType()), ("has_value", T.BooleanType())),
+        ("event_id",),
+        day_of="date",
+    ),
+    "refused_pulls": TableSpec(
+        "refused_pulls", _schema(("kind", S), ("pull", S), ("missing_page", I)), ("kind", "pull", "missing_page"),
+    ),
     "render_requests": TableSpec(
         "render_requests", _schema(("template_id", S), ("option", S), ("value", S)), ("template_id", "option"),
         limits={"template_id": 20}, unbounded=("value",),

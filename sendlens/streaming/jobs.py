@@ -16,6 +16,7 @@ from sendlens.sources.landed import table_path
 from sendlens.sources.warehouse import Warehouse
 from sendlens.streaming import landings as ld
 from sendlens.streaming import metrics as sm
+from sendlens.streaming import waiting
 
 LATENESS_DAYS = 30
 CAMPAIGN_FACTS = TABLES["campaign_metrics"]
@@ -36,6 +37,21 @@ def stream_campaign_metrics(spark: SparkSession, base: str, start=REPORT_START,
     return wh.read(CAMPAIGN_FACTS)
 
 
+def run_events_and_records(spark: SparkSession, events: DataFrame, records: DataFrame, base: str, wh: Warehouse,
+                           start=REPORT_START, end=REPORT_END) -> None:
+    """Run (or resume) the campaign fact stream from streams of events and campaign records until caught up."""
+    waiting.stream_matched_facts(events, records, landed(spark, base, "metric_spec"), wh, f"{wh.location}/_checkpoints/matched",
+                                 start, end)
+
+
+def stream_events_and_campaigns(spark: SparkSession, base: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Campaign facts kept current from two streams; events wait for their campaign's record."""
+    wh = fresh_warehouse(spark, "events_and_campaigns")
+    run_events_and_records(spark, sm.event_stream(spark, table_path(base, "marketing_events")),
+                           sm.landed_stream(spark, table_path(base, "campaign_records"), "campaign_records"), base, wh, start, end)
+    return wh.read(CAMPAIGN_FACTS)
+
+
 def stream_flow_metrics(spark: SparkSession, base: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """Flow facts kept current from the event stream; the table once caught up."""
     wh = fresh_warehouse(spark, "stream_flow_metrics")

@@ -117,7 +117,7 @@ class RunTotals(StreamingQueryListener):
         self.ended.add(str(event.runId))
 
 
-def _run(queries, warehouse: Warehouse, totals: RunTotals) -> None:
+def run_until_caught_up(queries, warehouse: Warehouse, totals: RunTotals) -> None:
     """Wait for the queries; then record each run's batches, input rows and rows dropped as late."""
     for q in queries:
         q.awaitTermination()
@@ -161,7 +161,7 @@ def stream_campaign_facts(events: DataFrame, campaigns: DataFrame, spec: DataFra
     q = (w.trigger(availableNow=True) if once else w).start()
     late = start_late_listing(events, warehouse, f"{checkpoint}/late", lateness_days, once)
     if once:
-        _run([q, late], warehouse, totals)
+        run_until_caught_up([q, late], warehouse, totals)
         warehouse.spark.streams.removeListener(totals)
         warehouse.discard(path)
 
@@ -181,6 +181,6 @@ def stream_flow_facts(events: DataFrame, flows: DataFrame, spec: DataFrame, ware
     q = (w.trigger(availableNow=True) if once else w).start()
     late = start_late_listing(events, warehouse, f"{checkpoint}/late", lateness_days, once)
     if once:
-        _run([q, late], warehouse, totals)
+        run_until_caught_up([q, late], warehouse, totals)
         warehouse.spark.streams.removeListener(totals)
         warehouse.discard(path)

@@ -221,3 +221,38 @@ def test_flow_stream_resumes_and_matches_batch_within_tolerance(spark, small, la
             assert streamed.get(key) == pytest.approx(value), key
     for key in set(streamed) - set(batch):
         assert key[1] in late_days or key[3] == "value"
+
+
+def test_events_wait_for_the_record_of_their_campaign(spark, small):
+    import datetime as dt
+
+    from sendlens.sources.catalog import LANDED
+
+    rules = {r.name: r for r in landed(spark, small, "metric_spec").collect()}
+    opened = rules["Opened Email"].metric_id
+    events, records = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    at = lambda day: dt.datetime(2025, 3, day, 9)
+
+    def event(ident, day, campaign):
+        return {"event_id": ident, "ts": at(day), "received_at": at(day), "metric_id": opened, "amount": None, "message": campaign}
+
+    def record(name, **values):
+        schema = LANDED["campaign_records"]
+        row = {"status": "Sent", "status_label": "sent", "status_id": 1, "message_type": "email", "name": "n", **values}
+        df = spark.createDataFrame([tuple(row.get(c) for c in schema.fieldNames())], schema)
+        df.coalesce(1).write.mode("append").parquet(f"{records}/{name}")
+
+    def run():
+        jobs.run_events_and_records(spark, sm.event_stream(spark, events), sm.landed_stream(spark, f"{records}/*", "campaign_records"),
+                                    small, wh, START, END)
+        return {(r.campaign_id, r.date.day): r["values"] for r in wh.read(TABLES["campaign_metrics"]).collect()}
+
+    wh = fresh_warehouse(spark, "waiting_events")
+    record("other", id="C2", landed_at=at(1), sent_at="2025-03-01 08:00:00")
+    write_events(f"{events}/1.parquet", [event(1, 2, "C1"), event(1, 2, "C1"), event(2, 2, "C2")])
+    assert run() == {("C2", 2): 1.0}
+    record("late", id="C1", landed_at=at(3), sent_at="2025-03-01 08:00:00")
+    record("unsent", id="C3", landed_at=at(3), sent_at=None)
+    write_events(f"{events}/2.parquet", [event(3, 2, "C1"), event(4, 4, "C3"), event(2, 2, "C2")])
+    assert run() == {("C2", 2): 1.0, ("C1", 2): 2.0}
+    assert run() == {("C2", 2): 1.0, ("C1", 2): 2.0}
