@@ -225,7 +225,8 @@ class Warehouse:
         """
         stored = self._parts(spec.name)
         spec = self._as_stored(spec, stored)
-        batch = self._write(conform(df, spec), spec)
+        # A table without days or months is written anew with the batch in it, so the batch itself needs no order.
+        batch = self._write(conform(df, spec), spec, arranged=bool(stored) and not spec.dated_by)
         n = self._accept(spec, batch)
         if not n and (drop is None or not stored or drop.isEmpty()):
             self._remove(spec.name, batch)
