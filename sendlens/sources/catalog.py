@@ -193,7 +193,7 @@ TABLES: dict[str, TableSpec] = {
         ("export_id",),
     ),
     "restated_days": TableSpec(
-        "restated_days", _schema(("campaign_id", S), ("date", DT)), ("campaign_id", "date"), day_of="date",
+        "restated_days", _schema(("campaign_id", S), ("date", DT)), ("campaign_id", "date"), month_of="date",
     ),
     "stream_runs": TableSpec(
         "stream_runs",
@@ -204,7 +204,7 @@ TABLES: dict[str, TableSpec] = {
         "late_events",
         _schema(("event_id", L), ("ts", TS), ("received_at", TS), ("metric_id", S)),
         ("event_id",),
-        day_of="ts",
+        month_of="ts",
     ),
     "event_log": TableSpec(
         "event_log",
