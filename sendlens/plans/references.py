@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sendlens.operators.references import REFERENCES, dangling_references
 from sendlens.plans import loads
-from sendlens.plans import metrics as m
 from sendlens.plans import sqlparts as q
 from sendlens.plans.common import REPORT_END, REPORT_START, fresh_warehouse, landed
 from sendlens.plans.refresh import refresh
