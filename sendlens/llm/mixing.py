@@ -1,15 +1,16 @@
 """Mixing sources to target weights by Pfair scheduling.
 
-The documents of each source are cut into blocks of about equal size. A source of
-weight w owes its j-th block after slot (j - 1) / w and before slot j / w; every slot
+Time is cut into periods. In a period every source gives the same amount of text, its
+weight times the period, cut into equal blocks no larger than BLOCK. The j-th of a
+source's b blocks is released at (j - 1) / b of the period and due at j / b; every slot
 takes the released block with the earliest deadline. At any slot each source is then
-less than one block away from its share.
+less than one block away from its share. As amounts are exact and not rounded to whole
+blocks, nothing adds up from period to period.
 
-Weights are held as whole shares of about 2^32, so rounding moves no source by a whole
-block before billions of blocks. The schedule has one row per block that exists and is
-computed as one fold over the blocks, in time proportional to blocks times sources.
-Positions inside a source are running totals over
-hashed shards, so a source that holds most documents is spread over many tasks.
+All periods have the same order of blocks, so the schedule is made once and its size
+depends on the number of sources alone. The place of a document follows from the amount
+of text before it in its source. Those running totals are taken over hashed shards, so a
+source that holds most documents is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from pyspark.sql.window import Window
 from sendlens.llm.tables import documents, staged
 
 BLOCK = 1 << 16  # characters
-RESOLUTION = 1 << 32  # shares that the weights are rounded to
-STRETCH = 1024  # slots collected before they are added to the schedule
+PERIOD = 1024  # blocks of text in a period
+SMALLEST = 2.0 ** -30  # share of a source without a weight
+SHARDS = 64  # of the sources with one block a period
 TEMPER = 0.7
 
 
@@ -32,68 +34,84 @@ def tempered_weights(sizes: DataFrame, temper: float = TEMPER) -> DataFrame:
 
 
 def schedule(weights: DataFrame) -> DataFrame:
-    """The slot of every block: ``source``, ``turn`` (the block's number in its source, from 0) and ``slot``.
+    """The order of blocks in every period: ``source``, ``turn``, ``slot``, ``share``, ``blocks`` and ``slots``.
 
-    ``weights`` has one row per source with its ``weight`` and number of ``blocks``. Weights that are
-    null or not above 0 count as the smallest share. Slots of a source that has run out stay empty.
+    ``weights`` has one row per source with its ``weight``; null, negative and zero weights count as
+    the smallest share. ``share`` is the text a source gives in a period, in units of full blocks, and
+    ``blocks`` the number of turns it gives it in. A period has ``slots`` slots, one for each turn.
     """
     weight = F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0))
-    line = weights.select("source", F.col("blocks").cast("long").alias("blocks"), weight.alias("weight")).where("blocks > 0") \
-        .agg(F.collect_list(F.struct("weight", "source", "blocks")).alias("s"), F.sum("weight").alias("total"), F.sum("blocks").alias("n")) \
-        .where("n > 0").withColumn("s", F.expr(f"""
-            transform(array_sort(s), x -> named_struct('source', x.source, 'blocks', x.blocks,
-                'share', greatest(1L, coalesce(bigint(round(x.weight / nullif(total, 0D) * {RESOLUTION})), 0L))))""")) \
-        .withColumn("period", F.expr("aggregate(s, 0L, (sum, x) -> sum + x.share)"))
-    # done[i]: blocks of source i placed so far. Released: done * period / share. Deadline: (done + 1) * period / share, rounded up.
+    total = weights.agg(F.sum(weight)).first()[0] or 1.0
+    shares = staged(weights.select("source", (F.greatest(weight / total, F.lit(SMALLEST)) * PERIOD).alias("share"))
+                    .withColumn("blocks", F.ceil("share")), "shares")
+    slots = shares.agg(F.sum("blocks")).first()[0] or 0
+    # done[i]: blocks of source i placed so far. Released: done * slots / blocks. Deadline: (done + 1) * slots / blocks, rounded up.
     # A block released before the next free slot could take that slot; if none is, the first one released comes next.
-    step = """
+    step = f"""
         transform(array(array_min(transform(s, (x, i) -> if(state.done[i] < x.blocks, named_struct(
-            'slot', greatest(state.free, (state.done[i] * period) div x.share),
-            'deadline', ((state.done[i] + 1) * period + x.share - 1) div x.share, 'i', i), null)))),
+            'slot', greatest(state.free, (state.done[i] * {slots}L) div x.blocks),
+            'deadline', ((state.done[i] + 1) * {slots}L + x.blocks - 1) div x.blocks, 'i', i), null)))),
             next -> named_struct(
                 'done', transform(state.done, (d, i) -> if(i = next.i, d + 1, d)), 'free', next.slot + 1,
                 'turns', concat(state.turns, array(named_struct('i', next.i, 'turn', state.done[next.i], 'slot', next.slot)))))[0]"""
-    none = "array_repeat(named_struct('i', 0, 'turn', 0L, 'slot', 0L), 0)"
-    turns = F.expr(f"""
-        flatten(aggregate(sequence(0L, (n - 1) div {STRETCH}),
-            named_struct('done', array_repeat(0L, size(s)), 'free', 0L, 'parts', array_repeat({none}, 0)),
-            (whole, part) -> transform(array(aggregate(sequence(1L, least({STRETCH}L, n - part * {STRETCH})),
-                named_struct('done', whole.done, 'free', whole.free, 'turns', {none}), (state, k) -> {step})),
-                state -> named_struct('done', state.done, 'free', state.free, 'parts', concat(whole.parts, array(state.turns))))[0],
-            whole -> whole.parts))""")
-    return line.select("s", F.explode(turns).alias("t")).select(F.expr("s[t.i].source").alias("source"), "t.turn", "t.slot")
+    # Sources with several blocks a period: fewer than PERIOD of them, with fewer than twice as many blocks.
+    often = shares.where("blocks > 1").agg(F.array_sort(F.collect_list(F.struct("source", "share", "blocks"))).alias("s")).where("size(s) > 0") \
+        .select("s", F.explode(F.expr(f"""
+            aggregate(sequence(1L, aggregate(s, 0L, (n, x) -> n + x.blocks)), named_struct('done', array_repeat(0L, size(s)), 'free', 0L,
+                'turns', array_repeat(named_struct('i', 0, 'turn', 0L, 'slot', 0L), 0)), (state, k) -> {step}, state -> state.turns)""")).alias("t")) \
+        .select(F.expr("s[t.i]").alias("x"), "t.turn", "t.slot").select("x.source", "turn", "slot", "x.share", "x.blocks")
+    often = staged(often, "often")
+    # The others may come at any time, so they take the slots left over, in the order of a hash.
+    taken = often.agg(F.array_sort(F.collect_list("slot")).alias("at")).first()["at"]
+    free_before = F.lit([slot - i for i, slot in enumerate(taken)]) if taken else F.array().cast("array<bigint>")
+    once = shares.where("blocks = 1").withColumn("h", F.xxhash64("source")).withColumn("shard", F.pmod("h", F.lit(SHARDS)))
+    ahead = once.groupBy("shard").count().withColumn(
+        "ahead", F.coalesce(F.sum("count").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    rank = F.col("ahead") + F.row_number().over(Window.partitionBy("shard").orderBy("h", "source")) - 1
+    once = once.join(ahead, "shard").withColumn("rank", rank) \
+        .withColumn("slot", F.col("rank") + F.size(F.filter(free_before, lambda free: free <= F.col("rank"))))
+    return often.unionByName(once.select("source", F.lit(0).cast("long").alias("turn"), "slot", "share", "blocks")) \
+        .withColumn("slots", F.lit(slots).cast("long"))
 
 
 def mixed(df: DataFrame, weights: DataFrame | None = None, key: str = "doc_id", source: str = "source",
           size: Column | None = None, block: int = BLOCK) -> DataFrame:
-    """Add the place of every row in the mix: ``block``, ``mix_slot`` and ``mix_place`` inside the block.
-
-    Sorting by slot and place gives the mixed order. Every row is kept. Slots of a source that has
-    run out stay empty, so the others go on in proportion to their weights. ``size`` defaults to the
-    length of the text; empty rows count as one character. Rows without a source are a source of
-    their own. A document longer than a block also uses up the slots of the blocks it covers. Columns
-    of the added names are replaced.
+    """Add the place of every row in the mix: ``block``, ``mix_slot`` and ``mix_place``.
+
+    ``block`` counts the blocks of a source, and ``mix_place`` its characters before the row. Sorting by
+    slot and place gives the mixed order. Every row is kept. Slots of a source that has run out stay
+    empty, so the others go on in proportion to their weights. ``size`` defaults to the length of the
+    text; empty rows count as one character. Rows without a source are a source of their own. A document
+    longer than a block also uses up the slots of the blocks it covers. Columns of the added names are
+    replaced.
     """
     size = F.coalesce(size if size is not None else F.length("text"), F.lit(0))
     shards = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sized = df.drop("block", "mix_slot", "mix_place").withColumns({
+    kept = df.drop("block", "mix_slot", "mix_place")
+    sized = df.withColumns({
         "__source": F.col(source), "__size": F.greatest(size, F.lit(1)).cast("long"),
-        "__order": F.xxhash64(F.col(key).cast("string"), F.lit("mix"))}).withColumn("__shard", F.pmod("__order", F.lit(shards)))
+        "__order": F.xxhash64(F.col(key).cast("string"), F.lit("mix"))}).withColumn("__shard", F.pmod("__order", F.lit(shards))) \
+        .drop("block", "mix_slot", "mix_place")
     totals = staged(sized.groupBy("__source", "__shard").agg(F.sum("__size").alias("total")), "shards")
     sizes = totals.groupBy(F.col("__source").alias("source")).agg(F.sum("total").alias("size"))
     weights = (tempered_weights(sizes) if weights is None else weights).select(F.col("source").alias("s"), "weight")
-    weighted = sizes.join(weights, F.col("source").eqNullSafe(F.col("s")), "left") \
-        .select("source", "weight", F.expr(f"(size - 1) div {block} + 1").alias("blocks"))
-    before = Window.partitionBy("s").orderBy("h").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(F.col("__source").alias("s"), F.col("__shard").alias("h"), "total") \
-        .withColumn("ahead", F.coalesce(F.sum("total").over(before), F.lit(0)))
+    turns = staged(schedule(sizes.join(weights, F.col("source").eqNullSafe(F.col("s")), "left").select("source", "weight")), "schedule")
+    before = Window.partitionBy("__source").orderBy("__shard").rowsBetween(Window.unboundedPreceding, -1)
+    shares = turns.where("turn = 0").select(F.col("source").alias("__s"), F.col("share").alias("__share"), F.col("blocks").alias("__blocks"))
+    offsets = totals.withColumn("__ahead", F.coalesce(F.sum("total").over(before), F.lit(0))) \
+        .join(shares, F.col("__source").eqNullSafe(F.col("__s"))) \
+        .select("__s", F.col("__shard").alias("__h"), "__ahead", "__share", "__blocks")
     running = Window.partitionBy("__source", "__shard").orderBy("__order", key).rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("__at", F.coalesce(F.sum("__size").over(running), F.lit(0))) \
-        .join(offsets, F.col("__source").eqNullSafe(F.col("s")) & (F.col("__shard") == F.col("h"))) \
-        .withColumn("__at", F.col("__at") + F.col("ahead")).withColumn("block", F.expr(f"__at div {block}"))
-    turns = staged(schedule(weighted), "schedule").select(F.col("source").alias("s2"), "turn", F.col("slot").alias("mix_slot"))
-    return placed.join(turns, F.col("__source").eqNullSafe(F.col("s2")) & (F.col("block") == F.col("turn"))) \
-        .withColumn("mix_place", F.expr(f"__at % {block}")).select(*sized.columns[:-4], "block", "mix_slot", "mix_place")
+        .join(offsets, F.col("__source").eqNullSafe(F.col("__s")) & (F.col("__shard") == F.col("__h"))) \
+        .withColumn("__at", F.col("__at") + F.col("__ahead")) \
+        .withColumn("__periods", F.col("__at") / (F.col("__share") * block)) \
+        .withColumn("__period", F.floor("__periods")) \
+        .withColumn("__turn", F.least(F.floor((F.col("__periods") - F.col("__period")) * F.col("__blocks")), F.col("__blocks") - 1))
+    slots = turns.select(F.col("source").alias("__s2"), F.col("turn").alias("__t"), F.col("slot").alias("__slot"), F.col("slots").alias("__slots"))
+    return placed.join(slots, F.col("__source").eqNullSafe(F.col("__s2")) & (F.col("__turn") == F.col("__t"))).select(
+        *[F.col(f"`{c}`") for c in kept.columns], F.expr("__period * __blocks + __turn").alias("block"),
+        F.expr("__period * __slots + __slot").alias("mix_slot"), F.col("__at").alias("mix_place"))
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,25 +73,36 @@ def test_next_row_by_descending_key(spark, ids):
     assert found == {k: str(n) for k, n in zip(order, order[1:] + order[:1])}
 
 
-@pytest.mark.parametrize("weights, blocks", [
-    ({"a": 0.47, "b": 0.31, "c": 0.2, "d": 0.02, None: 0.0}, 400),
-    ({"a": 0.50049, "b": 0.29953, "c": 0.19998}, 6000),
-    ({"large": 0.9} | {f"small {i}": 0.1 / 300 for i in range(300)}, 1500)])
-def test_mix_is_less_than_a_block_off_the_target_weights_at_every_slot(spark, weights, blocks):
-    rows = [(s, w, int(w * blocks) + 1) for s, w in weights.items()]
-    slots = mixing.schedule(spark.createDataFrame(rows, "source string, weight double, blocks long")).orderBy("slot").collect()
-    assert Counter(r.source for r in slots) == {s: n for s, _, n in rows}
-    names = list(weights)
-    target, seen = np.array([weights[s] for s in names]), np.zeros(len(names))
-    for t, row in enumerate(slots[:blocks], 1):
-        assert row.slot == t - 1 and row.turn == seen[names.index(row.source)]
-        seen[names.index(row.source)] += 1
-        assert np.abs(seen - target * t).max() < 1 + 1e-5
+@pytest.mark.parametrize("weights", [
+    {"a": 0.47, "b": 0.31, "c": 0.2, "d": 0.02, None: 0.0}, {"a": 0.50049, "b": 0.29953, "c": 0.19998}, {"only": 3.0},
+    {"large": 0.9} | {f"small {i}": 0.1 / 300 for i in range(300)}, {f"equal {i}": 1.0 for i in range(1500)}])
+def test_mix_is_less_than_a_block_off_the_target_weights_at_every_slot(spark, weights):
+    rows = spark.createDataFrame(list(weights.items()), "source string, weight double")
+    period = mixing.schedule(rows).orderBy("slot").collect()
+    assert [r.slot for r in period] == list(range(period[0].slots))
+    names = {s: i for i, s in enumerate(weights)}
+    target, given = np.array([*weights.values()]) / sum(weights.values()), np.zeros(len(names))
+    size = mixing.PERIOD / len(period)  # text of an average slot, in blocks
+    for t, row in enumerate(period * 20, 1):
+        given[names[row.source]] += row.share / row.blocks
+        assert row.share / row.blocks <= 1 and np.abs(given - target * size * t).max() < 1 + 1e-5
+
+
+def test_documents_come_in_the_order_of_the_schedule(spark):
+    sizes = {"a": 6000, "b": 3000, "c": 1000}
+    rows = spark.createDataFrame([(f"{s}{i}", s) for s, n in sizes.items() for i in range(n)], "doc_id string, source string")
+    weights = spark.createDataFrame([("a", 0.6), ("b", 0.3), ("c", 0.1)], "source string, weight double")
+    order = mixing.mixed(rows, weights, size=F.lit(10), block=50).orderBy("mix_slot", "mix_place").collect()
+    given = dict.fromkeys(sizes, 0)
+    for n, row in enumerate(order, 1):  # several periods of 1024 blocks of five documents
+        given[row.source] += 1
+        assert all(abs(given[s] - n * sizes[s] / 10000) < 2 * 5 for s in sizes)
 
 
 def test_mixing_keeps_every_row(spark):
     rows = docs(spark, [*ODD, *[prose(i, 30) for i in range(60)]]).withColumn("source", F.when(F.col("doc_id") % 3 != 0, "hot").when(F.col("doc_id") % 2 == 0, "b"))
-    placed = mixing.mixed(rows.withColumn("block", F.lit(1)), block=500)
+    clashing = {c: F.lit(1) for c in ("block", "s", "h", "total", "turn", "share", "slot", "slots")}
+    placed = mixing.mixed(rows.withColumns(clashing), block=500)
     assert placed.count() == rows.count() == placed.select("mix_slot", "mix_place", "source").distinct().count()
     assert mixing.mixed(rows.limit(0)).count() == 0
     assert mixing.in_mixed_order(rows).columns == rows.columns
