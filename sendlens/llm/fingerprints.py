@@ -1,11 +1,14 @@
 """Document fingerprints from closed syncmers.
 
 A text is cut into pieces of up to three characters that start at word starts. Of all
-runs of five pieces, those are anchors whose smallest inner run of two pieces lies at
+runs of nine pieces, those are anchors whose smallest inner run of two pieces lies at
 the run's first or last place. Whether a run is an anchor depends on the run alone,
-so an edit changes the anchors next to it and no others. The fingerprint is the 64
-smallest anchor numbers; the likeness of two fingerprints is the share they have in
-common among the 64 smallest of both.
+so an edit changes the anchors next to it and no others. Of any seven runs in a row at
+least one is an anchor, so an edit of a few words shows in texts of any length.
+
+The fingerprint is the list of all anchors in the order of the text. Two fingerprints
+are matched by place: the usual shift between the places of common anchors is taken as
+the offset of the texts, and common anchors far from it count as different.
 
 Everything runs in Spark's own functions. Comparing each document with the next one
 by id moves every text once: bucket limits are ids of the table, and the document at
@@ -22,13 +25,13 @@ from sendlens.llm.expressions import let
 from sendlens.llm.tables import documents
 
 PIECE = r"[^\x20\x09-\x0D]{1,3}"
-RUN = 5
+RUN = 9
 INNER = 2
-ANCHORS = 64
+DRIFT = 8  # matching places may be off by one part in so many of the longer fingerprint
 
 
 def anchors(text: Column, run: int = RUN, inner: int = INNER) -> Column:
-    """Numbers of all closed syncmers of a text; a text below ``run`` pieces is one anchor, one without pieces has none."""
+    """Numbers of all closed syncmers of a text, in its order; a text below ``run`` pieces is one anchor, one without pieces has none."""
     pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0))
     last = run - inner  # place of the last inner run
 
@@ -37,33 +40,51 @@ def anchors(text: Column, run: int = RUN, inner: int = INNER) -> Column:
         def number(first: Column, i: Column) -> Column:
             at_edge = F.least(first, F.get(g, i + last)) <= F.least(*[F.get(g, i + j) for j in range(1, last)])
             rest = [F.get(g, i + j) for j in range(inner, last + 1, inner)] + [F.get(h, i + j) for j in range(run - run % inner, run)]
-            return F.when((i <= F.size(h) - run) & at_edge, F.xxhash64(first, *rest))
+            return F.when((i <= F.size(h) - run) & at_edge, F.hash(first, *rest))
 
         return F.array_compact(F.transform(g, number))
 
     def of(h: Column) -> Column:
         inner_runs = F.transform(h, lambda x, i: F.xxhash64(x, *[F.get(h, i + j) for j in range(1, inner)]))
         return F.when(F.size(h) >= run, let(inner_runs, lambda g: chosen(h, g))) \
-            .when(F.size(h) > 0, F.array(F.xxhash64(h))).otherwise(F.array().cast("array<bigint>"))
+            .when(F.size(h) > 0, F.array(F.hash(h))).otherwise(F.array().cast("array<int>"))
 
     return let(F.transform(pieces, lambda p: F.xxhash64(p)), of)
 
 
-def fingerprint(text: Column, size: int = ANCHORS) -> Column:
-    """The ``size`` smallest distinct anchors of a text, in order; empty for null and for texts without characters."""
-    return F.slice(F.sort_array(F.array_distinct(anchors(text))), 1, size)
+def fingerprint(text: Column) -> Column:
+    """All anchors in the order of the text; empty for null and for texts without characters."""
+    return anchors(text)
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """Share of the anchors of two fingerprints that both have at matching places, 0 to 1.
+
+    An anchor that repeats in a text counts once, at its first place. Two empty fingerprints are alike.
+    """
+    # Sorted by anchor; the first place in ``a`` comes right before the first place in ``b``.
+    places = F.sort_array(F.concat(
+        F.transform(a, lambda x, i: F.struct(x.alias("anchor"), F.lit(0).alias("side"), (-i).alias("at"))),
+        F.transform(b, lambda x, i: F.struct(x.alias("anchor"), F.lit(1).alias("side"), i.alias("at")))))
+
+    def compared(p: Column) -> Column:
+        def shift(x: Column, i: Column) -> Column:
+            last = F.get(p, i - 1)
+            return F.when((last["anchor"] == x["anchor"]) & (last["side"] < x["side"]), x["at"] + last["at"])
+
+        different = F.size(F.filter(p, lambda x, i: (i == 0) | (F.get(p, i - 1)["anchor"] != x["anchor"])))
+        return let(F.sort_array(F.array_compact(F.transform(p, shift))), lambda shifts: matching(shifts) / different)
 
+    def matching(shifts: Column) -> Column:
+        usual = F.get(shifts, F.floor(F.size(shifts) / 2).cast("int"))
+        return let(usual, lambda u: F.size(F.filter(shifts, lambda x: F.abs(x - u) * DRIFT <= F.greatest(F.size(a), F.size(b)))))
 
-def likeness(a: Column, b: Column, size: int = ANCHORS) -> Column:
-    """Estimated share of common anchors, 0 to 1; two empty fingerprints are alike."""
-    both = F.slice(F.sort_array(F.array_union(a, b)), 1, size)
-    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(
-        F.size(F.array_intersect(both, F.array_intersect(a, b))) / F.greatest(F.size(both), F.lit(1)))
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).when((F.size(a) == 0) | (F.size(b) == 0), 0.0).otherwise(let(places, compared))
 
 
 def as_text(prints: Column) -> Column:
-    """A fingerprint as hex digits, 16 for each anchor."""
-    return F.array_join(F.transform(prints, lambda x: F.lower(F.lpad(F.hex(x), 16, "0"))), "")
+    """A fingerprint as hex digits, 8 for each anchor."""
+    return F.array_join(F.transform(prints, lambda x: F.lower(F.lpad(F.hex(x.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0"))), "")
 
 
 def with_next(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
