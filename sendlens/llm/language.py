@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendlens.llm.arrow_text import slices, text_bytes
-from sendlens.llm.tables import bounded_sample, documents, extended, id_bucket
+from sendlens.llm.tables import bounded_sample, documents, extended, id_bucket, set_aside
 
 ORDER = 4  # longest gram: three bytes of context and the byte they predict
 DOCS_PER_LANGUAGE = 3000
@@ -216,12 +216,14 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told; those without any letters go.
+    """The documents whose language can be told, with a missing ``lang`` filled in; those without any letters go.
 
     The trees are learned from the documents' own ``lang`` where it is known. If no document
-    has one, there is nothing to learn from, and every text with a letter stays.
+    has one, there is nothing to learn from, and every text with a letter stays as it is.
     """
     trees = train(docs)
     if trees is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify(docs, trees).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    free, own = set_aside(docs, "lang_pred", "score", "bits_per_byte")
+    own["lang"] = F.coalesce("lang", "lang_pred").alias("lang")
+    return identify(free, trees).where(F.col("lang_pred") != UNDETERMINED).select(*own.values())

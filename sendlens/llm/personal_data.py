@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendlens.llm.expressions import let
-from sendlens.llm.tables import documents
+from sendlens.llm.tables import documents, set_aside
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -209,10 +209,11 @@ def masked(text: Column, spans: Column) -> Column:
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """All documents with personal data masked and ``n_chars`` counted anew where a text changed."""
-    found = find_personal_data(docs)
+    free, own = set_aside(docs, "personal")
+    found = find_personal_data(free)
     changed = found.withColumn("text", masked(F.col("text"), F.col("personal")))
     return changed.withColumn("n_chars", F.when(F.size("personal") > 0, F.length("text")).otherwise(F.col("n_chars"))
-                              .cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+                              .cast(docs.schema["n_chars"].dataType)).select(*own.values())
 
 
 def _listed(spans: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,19 @@ def extended(df: DataFrame, columns: str) -> StructType:
     return StructType([*df.schema.fields, *StructType.fromDDL(columns).fields])
 
 
+def set_aside(df: DataFrame, *names: str) -> tuple[DataFrame, dict[str, Column]]:
+    """Rename the columns of these names, so that a step can add its own; also returns all columns under their first names."""
+    taken = {name.lower() for name in names}
+    renamed = [f"__aside_{i}" if c.lower() in taken else c for i, c in enumerate(df.columns)]
+    return df.toDF(*renamed), {c: F.col(f"`{r}`").alias(c) for r, c in zip(renamed, df.columns)}
+
+
+def stored_place() -> Column:
+    """Place of a row in a table written in order: the number of its file above 33 bits for its row there."""
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    return F.shiftleft(part, 33) + F.col("_metadata.row_index")
+
+
 def id_bucket(doc_id: str, buckets: int):
     """crc32 of the id's text, modulo ``buckets``: a split that depends on the id alone."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % buckets
