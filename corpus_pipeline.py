@@ -14,11 +14,11 @@ from sendlens.llm.mixing import in_mixed_order
 from sendlens.llm.packing import packed_sequences
 from sendlens.llm.personal_data import mask_personal_data
 from sendlens.llm.simhash import keep_one_of_each_group
-from sendlens.llm.tables import documents, staged
+from sendlens.llm.tables import documents, staged, stored_place
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be told."""
+    """Drop documents in which no language can be told, and fill in languages that are missing."""
     return keep_identified(docs)
 
 
@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences."""
-    return packed_sequences(docs)
+    """Tokenize the documents and pack them into training sequences, in the order in which the mix was stored."""
+    return packed_sequences(docs, stored_place())
 
 
 STAGES = [

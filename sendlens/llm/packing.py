@@ -10,8 +10,9 @@ document and packed in blocks of several thousand, each block by itself: a block
 leaves at most a sequence or so badly filled, and no task needs more than one block
 in memory, whatever the size of the table.
 
-Where the order of the documents matters, blocks are made of neighbours instead, and
-sequences are numbered in that order: no piece moves further than its own block.
+Where a stored table holds the documents in an order that matters, it is packed as it is
+read, without a shuffle. Blocks are then made of neighbours and sequences are numbered
+in that order: no piece moves further than its own block.
 """
 
 from __future__ import annotations
@@ -27,14 +28,15 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendlens.llm.mixing import mixed
 from sendlens.llm.tables import documents, extended
 
 SEQUENCE = 2048
 END_OF_TEXT = 0
+SPECIAL = "<|endoftext|>"  # the vocabulary's last entry, one token wherever it stands in a text
+DOCUMENTS = 64  # in a sequence that is packed in order; more, tiny ones would leave little to learn from
 BLOCK = 8192  # pieces packed together
 
 # How the vocabulary splits text before merging bytes. The second form gives the same
@@ -51,7 +53,7 @@ Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 @cache
 def _encoders(ranks: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
     table = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks.splitlines())}
-    return tuple(tiktoken.Encoding(name, pat_str=split, mergeable_ranks=table, special_tokens={})
+    return tuple(tiktoken.Encoding(name, pat_str=split, mergeable_ranks=table, special_tokens={SPECIAL: len(table)})
                  for name, split in (("any", SPLIT), ("single-spaced", SPLIT_SINGLE_SPACED)))
 
 
@@ -62,22 +64,26 @@ def vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -
 
 
 def token_ids(text: str | None, ranks: bytes) -> np.ndarray:
-    """Token ids of a text; strings of special tokens are ordinary text."""
+    """Token ids of a text; the special token is recognised in it."""
     if not text:
         return np.zeros(0, "<u4")
     exact, quick = _encoders(ranks)
-    return np.frombuffer(array("I", (exact if _SPACES.search(text) else quick).encode_ordinary(text)), "<u4")
+    if SPECIAL in text:
+        ids = exact.encode(text, allowed_special="all")
+    else:
+        ids = (exact if _SPACES.search(text) else quick).encode_ordinary(text)
+    return np.frombuffer(array("I", ids), "<u4")
 
 
-def _cutter(ranks: bytes, key: str, most: int, end: int) -> Step:
-    """Tokenizes and cuts the texts of (key, text) batches."""
+def _cutter(ranks: bytes, most: int, end: int) -> Step:
+    """Tokenizes and cuts the texts in the last column; the other columns are kept with every piece."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 rows, pieces, starts, lengths, ids = [], [], [], [], []
-                for row, value in enumerate(part.column(1)):
+                for row, value in enumerate(part.column(part.num_columns - 1)):
                     tokens = np.append(token_ids(value.as_py(), ranks), np.uint32(end)).astype("<u4")
                     cuts = [0, *range(len(tokens) % most or most, len(tokens), most), len(tokens)]
                     for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
@@ -86,9 +92,10 @@ def _cutter(ranks: bytes, key: str, most: int, end: int) -> Step:
                         starts.append(a)
                         lengths.append(b - a)
                         ids.append(tokens[a:b].tobytes())
+                of = pa.array(rows, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
-                     pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())], [key, "piece", "start", "length", "ids"])
+                    [*(column.take(of) for column in part.columns[:-1]), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
+                     pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())], [*part.schema.names[:-1], "piece", "start", "length", "ids"])
 
     return run
 
@@ -102,7 +109,7 @@ def token_pieces(df: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "
     empty text is the closing token alone.
     """
     source = df.select(key, text)
-    return source.mapInArrow(_cutter(ranks, key, most, end), extended(df.select(key), PIECES))
+    return source.mapInArrow(_cutter(ranks, most, end), extended(df.select(key), PIECES))
 
 
 def best_fit(lengths: np.ndarray, tokens: int, most_documents: int, attention: int,
@@ -131,10 +138,18 @@ def best_fit(lengths: np.ndarray, tokens: int, most_documents: int, attention: i
     return sequence, offset
 
 
-def _packer(place: int, tokens: int, most_documents: int, attention: int, in_order: bool = False) -> Step:
-    """Packs pieces in blocks as they come; column ``place`` holds their lengths.
+def _numbers(places: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """One number for every piece that follows the place of its document (file above 33 bits for the row) and then the piece."""
+    files, rows = places >> 33, places & (1 << 33) - 1
+    if files.max() >= 1 << 18 or rows.max() >= 1 << 25:
+        raise ValueError("sequences can be numbered for up to 2^18 files of up to 2^25 documents")
+    return files << 45 | rows << 20 | pieces  # a text of 2 GB has fewer than 2^20 pieces
 
-    With ``in_order``, the sequences of a block are numbered by the place of their longest piece.
+
+def _packer(length: int, tokens: int, most_documents: int, attention: int, place: int | None = None) -> Step:
+    """Packs pieces in blocks as they come; column ``length`` holds their lengths.
+
+    With a column ``place``, followed by that of the piece, a sequence has the number of its longest piece.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,17 +158,19 @@ def _packer(place: int, tokens: int, most_documents: int, attention: int, in_ord
 
         def block(rows: pa.Table) -> Iterator[pa.RecordBatch]:
             nonlocal number
-            lengths = rows.column(place).to_numpy()
+            lengths = rows.column(length).to_numpy()
             if len(lengths) and (lengths.max() > tokens or int(lengths.max()) ** 2 > attention):
                 raise ValueError(f"a piece of {lengths.max()} tokens fits no sequence")
             sequence, offset = best_fit(lengths, tokens, most_documents, attention)
-            if in_order:
-                longest = np.full(int(sequence.max()) + 1, len(lengths))
-                np.minimum.at(longest, sequence[offset == 0], np.flatnonzero(offset == 0))
-                sequence = np.argsort(np.argsort(longest))[sequence]
-            out = rows.append_column("sequence_id", pa.array(sequence + number)).append_column("offset", pa.array(offset))
-            number += int(sequence.max()) + 1
-            yield from out.combine_chunks().to_batches()
+            if place is None:
+                ids = sequence + number
+                number += int(sequence.max()) + 1
+            else:
+                numbers, first = _numbers(rows.column(place).to_numpy(), rows.column(place + 1).to_numpy().astype(np.int64)), offset == 0
+                of = np.empty(int(sequence.max()) + 1, np.int64)
+                of[sequence[first]] = numbers[first]
+                ids = of[sequence]
+            yield from rows.append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offset)).combine_chunks().to_batches()
 
         for batch in batches:
             held.append(batch)
@@ -192,16 +209,16 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pack(pieces)
 
 
-def packed_sequences(docs: DataFrame) -> DataFrame:
+def packed_sequences(docs: DataFrame, place: Column | None = None) -> DataFrame:
     """Every piece of every document with its token ids and its place in a training sequence.
 
-    Read by ``sequence_id``, the sequences hold the sources by their target weights. The place of
-    each document in the mix is computed here, as stored tables keep no order.
+    Documents are packed with their neighbours as they are read, and ``sequence_id`` follows their
+    order. ``place`` tells it: ``stored_place()`` for a table that was written in order; by default it
+    is the order in which Spark reads the rows. A sequence holds at most DOCUMENTS documents.
     """
-    order = ["mix_slot", "mix_place", "doc_id"]
-    placed = mixed(docs).repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    cut = _cutter(vocabulary(), "doc_id", SEQUENCE, END_OF_TEXT)
-    packed = _packer(3, SEQUENCE, SEQUENCE, SEQUENCE ** 2, in_order=True)
+    place = F.monotonically_increasing_id() if place is None else place
+    placed = docs.select("doc_id", place.alias("place"), "text")
+    cut, packed = _cutter(vocabulary(), SEQUENCE, END_OF_TEXT), _packer(4, SEQUENCE, DOCUMENTS, SEQUENCE ** 2, place=1)
     # Both steps in one worker: two would hold twice the memory.
     return placed.mapInArrow(lambda batches: packed(cut(batches)),
-                             extended(placed.select("doc_id"), f"{PIECES}, sequence_id long, offset long"))
+                             extended(placed.select("doc_id", "place"), f"{PIECES}, sequence_id long, offset long")).drop("place")

@@ -14,6 +14,7 @@ pytest.importorskip("sendlens.llm")
 from pyspark.sql import functions as F
 
 from sendlens.llm import fingerprints, language, mixing, packing, passages, personal_data, quality_rules, simhash, toxicity, url_lists
+from sendlens.llm.tables import staged, stored_place
 
 WORDS = "sun moon river stone light cloud forest bread winter summer garden window paper silver".split()
 ODD = [None, "", " \n\t ", "x", "é" * 50, "word " * 3000, "same text twice", "same text twice", "!!! ???"]
@@ -47,6 +48,13 @@ def test_unlabelled_documents_with_letters_are_kept(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 5]
 
 
+def test_missing_languages_are_filled_in(spark):
+    texts = ["der hund schläft", "der fuchs springt über den hund", "the dog sleeps", "the fox jumps over the dog", "der hund", "the dog", "..."]
+    rows = spark.createDataFrame([(i, t, lang, None, 0) for i, (t, lang) in enumerate(zip(texts, ["de", "de", "en", "en", None, None, "en"]))], DOCS)
+    kept = language.keep_identified(rows.withColumn("score", F.lit("own"))).orderBy("doc_id").collect()
+    assert [(r.lang, r.score) for r in kept] == [(x, "own") for x in ("de", "de", "en", "en", "de", "en")]
+
+
 def test_code_lengths_are_those_of_a_direct_count(spark):
     trees = language.train(docs(spark, ["abab", "abac"], "x"))
     flat = np.frombuffer(b"ab", np.uint8)
@@ -65,6 +73,28 @@ def test_fingerprints_follow_likeness(spark):
     assert near[0] == near[4] == 1 and near[1] > 0.3 > near[2] and near[3] == 0
 
 
+def test_small_edits_and_moved_halves_show_in_long_texts(spark):
+    words = prose(7, 17000).split()
+    texts = [" ".join(words), " ".join(words[8500:] + words[:8500])]
+    texts += [" ".join(words[:at] + prose(at, 10).split() + words[at + 10:]) for at in range(100, 16900, 400)]
+    rows = docs(spark, texts).select("doc_id", fingerprints.fingerprint(F.col("text")).alias("p"))
+    first = rows.where("doc_id = 0").select(F.col("p").alias("first"))
+    near = [r[0] for r in rows.join(F.broadcast(first)).orderBy("doc_id").select(fingerprints.likeness(F.col("first"), F.col("p"))).collect()]
+    assert near[0] == 1 and 0.3 < near[1] < 0.7 and all(0.99 < n < 1 for n in near[2:])
+
+
+def test_likeness_matches_its_definition(spark):
+    pick = random.Random(5)
+    pairs = [([pick.randrange(30) for _ in range(pick.randrange(25))], [pick.randrange(30) for _ in range(pick.randrange(25))]) for _ in range(60)]
+    pairs += [(a, a[3:] + a[:3]) for a, _ in pairs]
+    found = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "i int, a array<int>, b array<int>") \
+        .select("i", fingerprints.likeness(F.col("a"), F.col("b")).alias("near")).orderBy("i").collect()
+    for (a, b), row in zip(pairs, found):
+        shifts = sorted(b.index(x) - a.index(x) for x in {*a} & {*b})
+        close = [s for s in shifts if abs(s - shifts[len(shifts) // 2]) * fingerprints.DRIFT <= max(len(a), len(b))]
+        assert row.near == pytest.approx(len(close) / len({*a, *b}) if a or b else 1)
+
+
 @pytest.mark.parametrize("ids", [[5], [1, 2], [*range(0, 400, 3), 10**12, -7]])
 def test_next_row_by_descending_key(spark, ids):
     rows = spark.createDataFrame([(i, str(i)) for i in ids], "k long, t string")
@@ -127,7 +157,7 @@ def test_personal_data_matches_plain_patterns(spark):
     for text, row in zip(texts, found):
         want = sorted((m.start(), i, m.end()) for i, (k, p) in enumerate(PERSONAL.items()) for m in re.finditer(p, text or "") if valid(k, m[0]))
         assert [(s.start, s.kind, s.end) for s in row.personal if s.strict] == want, text
-    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs(spark, [None, "to a@b.de, now", "plain"])).collect()}
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs(spark, [None, "to a@b.de, now", "plain"]).withColumn("personal", F.lit(r"own"))).where("personal = 'own'").collect()}
     assert masked == {0: None, 1: "to [EMAIL], now", 2: "plain"}
 
 
@@ -135,7 +165,7 @@ def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [*ODD, "a  b\n\n c", *[prose(i, 5 * i) for i in range(40)]]
+    texts = [*ODD, "a  b\n\n c", "end <|endoftext|>  of <|endoftext|", *[prose(i, 5 * i) for i in range(40)]]
     rows = packing.pack(packing.token_pieces(docs(spark, texts), packing.vocabulary(), most=256), tokens=256, most_documents=3).collect()
     for i, text in enumerate(texts):
         own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
@@ -154,7 +184,7 @@ def test_packed_sequences_follow_the_mix(spark, monkeypatch):
     monkeypatch.setattr(packing, "BLOCK", 64)
     rows = docs(spark, [prose(i, 400) for i in range(1200)]).withColumn("source", F.when(F.col("doc_id") < 900, "large").otherwise("small"))
     place = {r.doc_id: i for i, r in enumerate(mixing.mixed(rows).orderBy("mix_slot", "mix_place", "doc_id").select("doc_id").collect())}
-    packed = packing.packed_sequences(rows).select("doc_id", "sequence_id", "offset").orderBy("sequence_id", "offset").collect()
+    packed = packing.packed_sequences(staged(mixing.in_mixed_order(rows), "mix"), stored_place()).select("doc_id", "sequence_id", "offset").orderBy("sequence_id", "offset").collect()
     assert len(packed) == len(place)
     assert max(abs(i - place[r.doc_id]) for i, r in enumerate(packed)) < 64
 
@@ -241,11 +271,14 @@ def test_captures_are_judged_by_the_lists_of_their_time(spark):
     day = lambda d: dt.datetime(2024, 1, d)
     entries = spark.createDataFrame([
         ("spam", "bad.example", "add", day(2)), ("spam", "bad.example", "add", day(3)), ("spam", "bad.example", "remove", day(5)),
-        ("spam", "bad.example", "add", day(8)), ("ads", "ok.example/promo/", "add", day(1)), (None, "ok.example", "add", day(1))],
+        ("spam", "bad.example", "add", day(8)), ("ads", "ok.example/promo/", "add", day(1)), (None, "ok.example", "add", day(1)),
+        ("spam", "https://Full.example:443/a/", "add", day(1)), ("spam", "deep.example/1/2/3/4/5", "add", day(1))],
         "list string, pattern string, action string, effective_at timestamp")
     captures = [("http://www.bad.example/x", 1, False), ("http://www.bad.example/x", 2, True), ("https://BAD.example:80/", 4, True),
                 ("http://bad.example", 5, False), ("http://bad.example", 9, True), ("http://bad.example", 9, True), ("http://notbad.example", 9, False),
-                ("http://ok.example/promo/1?q", 3, True), ("http://ok.example/promotion", 3, False), (None, 3, False)]
-    rows = spark.createDataFrame([(i, u, day(d), "clash") for i, (u, d, _) in enumerate(captures)], "id int, url string, fetched_at timestamp, lists string")
+                ("http://ok.example/promo/1?q", 3, True), ("http://ok.example/promotion", 3, False), (None, 3, False),
+                ("http://full.example/a/b", 3, True), ("http://full.example/b", 3, False),
+                ("http://deep.example/1/2//3/4/5/6", 3, True), ("http://deep.example/1/2/3/4", 3, False)]
+    rows = spark.createDataFrame([(i, u, day(d), "clash", "own") for i, (u, d, _) in enumerate(captures)], "id int, url string, fetched_at timestamp, lists string, u string")
     found = url_lists.judge_captures(rows, url_lists.validity_intervals(entries)).orderBy("id").collect()
     assert [r.blocked for r in found] == [c[2] for c in captures]
