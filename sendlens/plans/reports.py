@@ -256,9 +256,10 @@ def _kpis_sql(facts: str, by: list[str], typed: bool = True) -> str:
 
 _CAMPAIGN_FACTS = q.campaign_facts("2025-01-01", "2025-06-30")
 _FLOW_FACTS = q.flow_facts("2025-01-01", "2025-06-30")
-_ZERO_KPIS = ", ".join(
+ZERO_KPIS = ", ".join(
     f"CAST(coalesce(k.\"{n}\", 0) AS {'DOUBLE' if t == 'double' else 'INTEGER'}) AS \"{n}\"" for n, _, _, t in KPIS)
 
+CAMPAIGN_KPI_TOTALS = _kpis_sql(_CAMPAIGN_FACTS, ["campaign_id"])
 CAMPAIGN_KPIS_SQL = _kpis_sql(_CAMPAIGN_FACTS, ["campaign_id", "\"date\""])
 FLOW_KPIS_SQL = _kpis_sql(_FLOW_FACTS, ["flow_id", "\"date\""])
 MONTHLY_KPIS_SQL = _kpis_sql(
@@ -270,12 +271,12 @@ MONTHLY_KPIS_SQL = _kpis_sql(
 CAMPAIGN_PERFORMANCE_SQL = (
     f"WITH k AS ({_kpis_sql(_CAMPAIGN_FACTS, ['campaign_id'])}), c AS {q.latest('campaign_records')} "
     f"SELECT c.id AS campaign_id, c.name, c.subject, {q.utc('c.sent_at')} AS sent_at, "
-    f"coalesce(c.num_recipients, 0) AS num_recipients, {_ZERO_KPIS} FROM c LEFT JOIN k ON k.campaign_id = c.id "
+    f"coalesce(c.num_recipients, 0) AS num_recipients, {ZERO_KPIS} FROM c LEFT JOIN k ON k.campaign_id = c.id "
     f"WHERE CAST({q.utc('c.sent_at')} AS DATE) BETWEEN DATE '2024-12-30' AND DATE '2025-07-07'"
 )
 FLOW_PERFORMANCE_SQL = (
     f"WITH k AS ({_kpis_sql(_FLOW_FACTS, ['flow_id'])}), f AS {q.latest('flow_records')} "
-    f"SELECT f.id AS flow_id, f.name, f.status, {_ZERO_KPIS} FROM f LEFT JOIN k ON k.flow_id = f.id"
+    f"SELECT f.id AS flow_id, f.name, f.status, {ZERO_KPIS} FROM f LEFT JOIN k ON k.flow_id = f.id"
 )
 LIST_PERFORMANCE_SQL = (
     f"WITH k AS ({_kpis_sql(_CAMPAIGN_FACTS, ['campaign_id'])}), "
@@ -325,7 +326,7 @@ CAMPAIGN_REACH_SQL = (
 
 ENGAGEMENT_RATES_SQL = (
     f"WITH k AS ({_kpis_sql(_CAMPAIGN_FACTS, ['campaign_id'])}), e AS {q.campaign_windows('2025-01-01', '2025-06-30')}, "
-    f"t AS (SELECT e.campaign_id, {_ZERO_KPIS} FROM e LEFT JOIN k USING (campaign_id)) "
+    f"t AS (SELECT e.campaign_id, {ZERO_KPIS} FROM e LEFT JOIN k USING (campaign_id)) "
     "SELECT campaign_id, recipients, opens, clicks, unsubscribed, spam, \"count\" AS orders, \"value\" AS revenue, "
     "CASE WHEN recipients > 0 THEN opens / recipients END AS open_rate, "
     "CASE WHEN recipients > 0 THEN clicks / recipients END AS click_rate, "

@@ -192,6 +192,18 @@ TABLES: dict[str, TableSpec] = {
                 ("measure", S), ("reason", S)),
         ("export_id",),
     ),
+    "failed_requests": TableSpec(
+        "failed_requests",
+        _schema(("entity_kind", S), ("entity_id", S), ("metric_id", S), ("measure", S), ("start_date", S), ("end_date", S),
+                ("exports", L)),
+        ("entity_kind", "entity_id", "metric_id", "measure", "start_date", "end_date"),
+    ),
+    "record_history": TableSpec(
+        "record_history",
+        _schema(("entity_kind", S), ("entity_id", S), ("valid_from", TS), ("valid_to", TS), ("name", S), ("status", S)),
+        ("entity_kind", "entity_id", "valid_from"),
+        unbounded=("entity_id", "name", "status"),
+    ),
     "restated_days": TableSpec(
         "restated_days", _schema(("campaign_id", S), ("date", DT)), ("campaign_id", "date"), month_of="date",
     ),
