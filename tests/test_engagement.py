@@ -3,7 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
-from sendlens.plans.engagement import funnel_steps, project_facts
+from sendlens.plans.engagement import creative_performance, funnel_steps, project_facts
+from sendlens.sources.catalog import LANDED
 
 NOON = dt.datetime(2025, 3, 10, 12)
 EVENTS = "campaign_id string, profile_id long, event_id long, ts timestamp_ntz, metric_name string, amount decimal(18,2)"
@@ -48,3 +49,20 @@ def test_open_campaigns_are_scaled_by_the_finished_ones(spark):
         ("open", new, "late", "count", 3.0), ("open", new, "unknown", "count", 3.0), ("later", as_of, "m", "count", 1.0)], FACTS)
     found = {r.metric_id: (r.campaign_id, r.age, r.so_far, r.projected) for r in project_facts(facts, sends, as_of).collect()}
     assert found == {"m": ("open", 2, 3.0, 12.0), "late": ("open", 2, 3.0, None), "unknown": ("open", 2, 3.0, None)}
+
+
+def test_templates_show_their_latest_row_and_all_their_campaigns(spark, tmp_path):
+    sent, file = "2025-03-10 09:00:00", "/renders/new.jpg"
+    tables = {
+        "campaign_records": [{"id": i, "landed_at": NOON, "sent_at": at, "template_id": t} for i, at, t in [
+            ("a", sent, "T"), ("b", sent, "T"), ("c", sent, "t"), ("d", sent, None), ("e", "2024-01-01 09:00:00", "old")]],
+        "marketing_events": [{"event_id": n, "ts": NOON, "profile_id": n, "metric_id": "o", "message": c} for n, c in enumerate("aabd")],
+        "metric_spec": [{"metric_id": "o", "name": OPENED, "tracked": True, "attributed": False, "measures": ["count"]}],
+        "stored_templates": [{"file_id": f, "id": "T", "updated": NOON, "name": f, "image_path": path} for f, path in [
+            ("1", file), ("2", "/renders/gone.jpg")]],
+        "image_files": [{"path": file}],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, LANDED[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = creative_performance(spark, str(tmp_path)).select("template_id", "name", "image_path", "has_image", "campaigns", "opens", "value")
+    assert {tuple(r) for r in found.collect()} == {("T", "2", None, False, 2, 3, 0.0), ("t", None, None, False, 1, 0, 0.0)}
