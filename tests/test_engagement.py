@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from sendlens.plans.engagement import creative_performance, funnel_steps, project_facts
+from sendlens.plans.engagement import creative_performance, funnel_steps, project_facts, weekly_email_pressure
 from sendlens.sources.catalog import LANDED
 
 NOON = dt.datetime(2025, 3, 10, 12)
@@ -66,3 +66,17 @@ def test_templates_show_their_latest_row_and_all_their_campaigns(spark, tmp_path
         spark.createDataFrame(rows, LANDED[name]).write.parquet(f"{tmp_path}/{name}.parquet")
     found = creative_performance(spark, str(tmp_path)).select("template_id", "name", "image_path", "has_image", "campaigns", "opens", "value")
     assert {tuple(r) for r in found.collect()} == {("T", "2", None, False, 2, 3, 0.0), ("t", None, None, False, 1, 0, 0.0)}
+
+
+def test_weeks_run_from_monday_and_repeated_events_count_once(spark, tmp_path):
+    sunday, monday = dt.datetime(2025, 3, 9, 23, 59), dt.datetime(2025, 3, 10)
+    events = [(1, 1, sunday, RECEIVED, None), (2, 1, monday, RECEIVED, None), (2, 1, monday, RECEIVED, None), (3, 1, NOON, RECEIVED, None),
+              (4, 1, monday, ORDERED, "3.00"), (4, 1, monday, ORDERED, "3.00"), (5, 1, NOON, ORDERED, "-1.00"), (6, 2, NOON, ORDERED, "9.00"),
+              (7, 3, NOON, RECEIVED, None), (8, 3, monday, OPENED, None), (9, 3, sunday, CLICKED, None)]
+    spark.createDataFrame([{"event_id": e, "profile_id": p, "ts": ts, "metric_id": name, "amount": amount and Decimal(amount)}
+                           for e, p, ts, name, amount in events], LANDED["marketing_events"]).write.parquet(f"{tmp_path}/marketing_events.parquet")
+    spark.createDataFrame([{"metric_id": name, "name": name} for name in (RECEIVED, OPENED, CLICKED, ORDERED)], LANDED["metric_spec"]) \
+        .write.parquet(f"{tmp_path}/metric_spec.parquet")
+    # emails, person_weeks, opened, clicked, unsubscribed, spam, ordered, revenue
+    assert {tuple(r) for r in weekly_email_pressure(spark, str(tmp_path)).collect()} == {
+        (1, 2, 1, 0, 0, 0, 0, Decimal("0.00")), (2, 1, 0, 0, 0, 0, 1, Decimal("2.00"))}
