@@ -1,8 +1,8 @@
 """Replay landed campaign batches in landing-day order, resumably.
 
 Each landing day is one batch: reduced to its latest row per id, flattened and
-upserted on id. After each day its date is stored, so a stopped replay resumes
-with the next one.
+upserted on id. All batches are prepared in one pass over the records. After each day
+its date is stored, so a stopped replay resumes with the next one.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendlens.operators.records import campaign_rows
-from sendlens.plans.campaign_store import merge_campaign_rows
+from sendlens.plans.campaign_store import merge_campaign_series
 from sendlens.sources import fs
 from sendlens.sources.landed import latest_landing
 from sendlens.sources.warehouse import Warehouse
@@ -33,11 +33,10 @@ def replay_by_day(wh: Warehouse, records: DataFrame, name: str = "replay_campaig
     done = fs.read_text(spark, _marker(wh, name))
     day = F.to_date("landed_at")
     todo = records if done is None else records.where(day > F.lit(dt.date.fromisoformat(done.strip())))
-    # Landing days are calendar days: a bounded, small list.
-    days = sorted(r[0] for r in todo.select(day.alias("d")).distinct().collect())
-    for number, landing_day in enumerate(days, 1):
-        merge_campaign_rows(wh, campaign_rows(latest_landing(todo.where(day == F.lit(landing_day)))))
-        fs.write_text(spark, _marker(wh, name), landing_day.isoformat())
+    newest = latest_landing(todo.withColumn("landing_day", day.cast("string")), within=("landing_day",))
+    number = 0
+    for number, landing_day in enumerate(merge_campaign_series(wh, campaign_rows(newest, keep=("landing_day",)), "landing_day"), 1):
+        fs.write_text(spark, _marker(wh, name), landing_day)
         if number == stop_after_days:
-            return number
-    return len(days)
+            break
+    return number

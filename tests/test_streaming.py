@@ -131,6 +131,41 @@ def test_replay_resumes_after_a_stop(spark, small):
     assert replay_by_day(wh, records) == 0
 
 
+def test_replay_holds_each_day_and_its_jobs_do_not_grow_with_the_days(spark):
+    import datetime as dt
+
+    from sendlens.sources.catalog import LANDED
+    from sendlens.streaming.replay import replay_by_day
+
+    def records(days):
+        """Made up: C0 is renamed daily, each day adds a campaign, and C1 gets an over-long name on the third day."""
+        rows = [(i, name, dt.datetime(2025, 1, 1) + dt.timedelta(days=d, hours=h)) for d in range(days) for i, name, h in
+                [("C0", f"early {d}", 1), ("C0", f"late {d}", 2), (f"C{d + 1}", "x", 3), *([("C1", "y" * 300, 4)] if d == 2 else [])]]
+        full = [{"id": i, "name": n, "landed_at": t, "status": "Sent", "status_label": "Sent", "message_type": "email", "status_id": 1}
+                for i, n, t in rows]
+        schema = LANDED["campaign_records"]
+        return spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in full], schema)
+
+    def names(wh):
+        return {r.id: r.name for r in wh.read(TABLES["campaigns"]).collect()}
+
+    wh = fresh_warehouse(spark, "replay_days")
+    for d in range(4):
+        assert replay_by_day(wh, records(4), stop_after_days=1) == 1
+        others = {f"C{n + 1}": "x" for n in range(d + 1) if n > 0 or d < 2}
+        assert names(wh) == {"C0": f"late {d}"} | others
+    assert wh.spark.read.parquet(f"{wh.location}/_quarantine/campaigns").count() == 1
+
+    def jobs(days):
+        group = f"replay of {days} days"
+        spark.sparkContext.setJobGroup(group, group)
+        assert replay_by_day(fresh_warehouse(spark, "replay_jobs"), records(days)) == days
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(12) <= jobs(3) + 5
+
+
 def write_events(path: str, rows: list[dict]) -> None:
     import datetime as dt
     from decimal import Decimal
