@@ -8,7 +8,7 @@ from support import assert_same_rows
 from sendlens.plans import event_log as el
 from sendlens.plans.common import fresh_warehouse, landed
 from sendlens.sources.catalog import LANDED, TABLES
-from sendlens.sources.warehouse import CROWDED
+from sendlens.sources.warehouse import CROWDED, TASK_ROWS
 
 
 def events(spark, rows):
@@ -54,6 +54,15 @@ def test_days_of_many_batches_are_joined_without_loss(spark):
     assert sorted(r.event_id for r in wh.read(el.EVENT_LOG).collect()) == list(range(CROWDED + 1))
 
 
+def test_a_large_batch_is_sorted_by_several_tasks(spark):
+    wh, schema = fresh_warehouse(spark, "log_large"), LANDED["marketing_events"]
+    given = {"event_id": F.col("id"), "ts": F.lit(day(1)), "received_at": F.lit(day(1)), "profile_id": F.lit(1), "metric_id": F.lit("m")}
+    batch = spark.range(3 * TASK_ROWS).select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
+    assert el.log_events(wh, batch) == 3 * TASK_ROWS
+    assert len(files_by_day(wh)["2025-01-01"]) >= 3
+    assert el.log_events(wh, batch) == 0
+
+
 def test_a_stopped_load_goes_on_without_loss_or_repeats(spark, small):
     wh, source = fresh_warehouse(spark, "log_resumed"), landed(spark, small, "marketing_events")
     months = el.landing_months(source, "received_at")
