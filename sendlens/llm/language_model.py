@@ -1,7 +1,9 @@
-"""Score texts by a hierarchical Pitman-Yor model of words and their spelling.
+"""Score texts by a hierarchical Pitman-Yor model of words in context and their spelling.
 
-Words are the dishes of one restaurant. A word seen c times sits at t tables; its parent is a
-model of spelling, which every table asks for one word. Spelling has a restaurant for each
+Every word has a restaurant for the words that follow it. A word seen there c times sits at t
+tables, and each table is a customer of the one restaurant of all words. So a word is predicted
+from the word before it as far as that pair was seen, and else from all text. The parent of all
+words is a model of spelling, which every table there asks for one word. Spelling has a restaurant for each
 context of up to three letters, and all contexts that end alike share a parent, down to the
 empty one. So frequent words are predicted from their counts, and new ones by their letters.
 
@@ -10,8 +12,8 @@ tables of different words are independent, so words are seated in parallel by Sp
 the spelling model stays small: letters count by five bits in a context, which bounds it by
 32768 contexts and 257 symbols. The predictions of several samples are averaged.
 
-The word table grows with the corpus and is never gathered. To score, each slice of documents
-asks for the words it holds, and the answers meet its texts in one task.
+The tables of words and of pairs grow with the corpus and are never gathered. To score, each slice
+of documents asks for the words and pairs it holds, and the answers meet its texts in one task.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from sendlens.llm.arrow_text import slices, text_bytes
 from sendlens.llm.tables import documents, id_bucket, staged
-from sendlens.llm.word_hashes import hashed_words, mixed
+from sendlens.llm.word_hashes import hashed_words, mixed, runs
 
 DEPTH, LETTERS, SYMBOLS = 3, 32, 257  # letters in a context, classes of letters, bytes and the end of a word
 WORD_END = 256
@@ -157,6 +159,14 @@ def tokens(flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return flat, np.append(found, np.full(texts, TEXT_END)), np.append(text, np.arange(texts))
 
 
+def pairs_of(found: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The token before each of :func:`tokens`, and a number for the two; a text begins after an end."""
+    order = np.argsort(text, kind="stable")  # each text's words, then its end
+    before = np.full(len(found), TEXT_END)
+    before[order[1:]] = found[order[:-1]]
+    return before, runs(np.stack([before, found], axis=1).ravel(), np.zeros(2 * len(found), np.int8), 2)[0][::2]
+
+
 def _word_bytes(flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last byte of every word, in the order of :func:`hashed_words`."""
     inside = ~((flat == 32) | ((flat >= 9) & (flat <= 13)))
@@ -205,6 +215,24 @@ def _words_of_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield rows(last, held)
 
 
+def _pairs_of_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of tokens in every slice (slice, learn, text), each with its count in texts to learn from.
+
+    A pair may come more than once for a slice.
+    """
+    for whole in batches:
+        for batch in slices(whole, 2):
+            keys, learn = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
+            _, ids, text = tokens(*text_bytes(batch.column(2)))
+            before, pair = pairs_of(ids, text)
+            for key in np.unique(keys):
+                rows = np.flatnonzero(keys[text] == key)
+                distinct, first, back = np.unique(pair[rows], return_index=True, return_inverse=True)
+                counts = np.bincount(back, learn[text[rows]], len(distinct)).astype(np.int64)
+                columns = [np.full(len(distinct), key), *(x.view(np.int64) for x in (distinct, before[rows][first], ids[rows][first])), counts]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slice", "pair", "context", "id", "n"])
+
+
 # ---- fitting ------------------------------------------------------------------------
 
 class WordModel:
@@ -265,7 +293,7 @@ def fit(words: DataFrame, burn_in: int = BURN_IN, samples: int = SAMPLES, seed:
     words = words.where("n > 0")
     once, twice = F.count(F.when(F.col("n") == 1, 1)), F.count(F.when(F.col("n") == 2, 1))
     customers, types, once, twice = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), once, twice).first()
-    model = WordModel(customers, types, min(0.95, max(0.05, once / (once + 2 * twice) if once else 0.5)))
+    model = WordModel(customers, types, _discount(once, twice))
     if not types:
         return model
     chance, spelling, drawn = np.random.default_rng(seed), Spelling(), []
@@ -304,12 +332,58 @@ def predict_words(words: DataFrame, model: WordModel) -> DataFrame:
     return words.select("id", "word", "n").mapInArrow(run, "id long, n long, score double, spelled double")
 
 
+def _discount(once: int, twice: int) -> float:
+    """The discount that counts of ones and twos suggest."""
+    return min(0.95, max(0.05, once / (once + 2 * twice) if once else 0.5))
+
+
+def _contexts(pairs: DataFrame) -> DataFrame:
+    """Customers and tables of every context."""
+    return pairs.groupBy("context").agg(F.sum("n").alias("guests"), F.sum("tables").alias("tables"))
+
+
+def _asked_words(words: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The restaurant of all words: its customers are the tables of the pairs."""
+    asked = pairs.groupBy("id").agg(F.sum("tables").alias("n"))
+    return staged(words.select("id", "word").join(asked, "id", "left").fillna(0, ["n"]), "asked-of-all")
+
+
+def fit_pairs(words: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fit words in context on ``words`` (id, word) and ``pairs`` (pair, context, id, n: seen that often).
+
+    Every pair begins at one table. The restaurant of all words is fitted to these tables; by its
+    predictions the pairs are seated anew, and it is fitted again. Returns the predictions of
+    :func:`predict_words` with ``back``, the share of what follows a word that is left to them, and
+    ``pair, own``: what a pair adds to the share of its second word.
+    """
+    d = _discount(*pairs.agg(F.count(F.when(F.col("n") == 1, 1)), F.count(F.when(F.col("n") == 2, 1))).first())
+    pairs = pairs.withColumn("tables", F.lit(1).cast("long"))
+    everyone = _asked_words(words, pairs)
+    likely = predict_words(everyone, fit(everyone)).select("id", "score")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pair, context, word, n, score, guests, tables = (c.to_numpy() for c in batch.columns)
+            chance = (mixed(pair.view(np.uint64) + np.uint64(1)) >> np.uint64(11)) / 2.0 ** 53
+            seated = seat(n, np.log(d * (STRENGTH / d + tables)) + score * np.log(10), d, chance) if len(n) else np.zeros(0)
+            columns = [pair, context, word, n, seated.astype(np.int64), (n - d * seated) / (STRENGTH + guests)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["pair", "context", "id", "n", "tables", "own"])
+
+    seated = staged(pairs.drop("tables").join(likely, "id").join(_contexts(pairs), "context")
+                    .select("pair", "context", "id", "n", "score", "guests", "tables")
+                    .mapInArrow(run, "pair long, context long, id long, n long, tables long, own double"), "seated-pairs")
+    everyone = _asked_words(words, seated)
+    back = _contexts(seated).select(F.col("context").alias("id"), ((STRENGTH + d * F.col("tables")) / (STRENGTH + F.col("guests"))).alias("back"))
+    found = predict_words(everyone, fit(everyone)).drop("n").join(back, "id", "left").fillna(1.0, ["back"])
+    return found, seated.select("pair", "own")
+
+
 # ---- scoring ------------------------------------------------------------------------
 
 def score_texts(docs: DataFrame, learn: str = "learn", text: str = "text") -> DataFrame:
     """Learn from the texts marked by the boolean column ``learn`` and score all texts.
 
-    ``docs`` must come from stored files: it is read twice, and its rows are told apart by
+    ``docs`` must come from stored files: it is read three times, and its rows are told apart by
     their place. Adds ``n_tokens`` (words and one end), ``n_known`` (tokens seen in texts to
     learn from), ``train_tokens``, ``base_score`` (counts of words plus one) and ``score``, both
     log10 probabilities of the text in which all words not seen are one, and ``spelled_score``,
@@ -319,19 +393,28 @@ def score_texts(docs: DataFrame, learn: str = "learn", text: str = "text") -> Da
     added = "n_tokens long, n_known long, train_tokens long, base_score double, score double, spelled_score double"
     kept = docs.drop(*StructType.fromDDL(added).fieldNames())
     place = F.floor(F.monotonically_increasing_id() / SLICE_ROWS)
-    asked = staged(kept.select(place.alias("slice"), F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce(text, F.lit("")).alias("text"))
-                   .mapInArrow(_words_of_slices, "slice long, id long, n long, word binary"), "asked-words")
+    sliced = kept.select(place.alias("slice"), F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce(text, F.lit("")).alias("text"))
+    asked = staged(sliced.mapInArrow(_words_of_slices, "slice long, id long, n long, word binary"), "asked-words")
     words = staged(asked.groupBy("id").agg(F.first("word").alias("word"), F.sum("n").alias("n")), "words")
-    model = fit(words)
-    answers = asked.select("slice", "id").join(predict_words(words, model), "id")
-    total, base = model.customers, np.log10(model.customers + model.types + 1)
+    asked_pairs = staged(sliced.mapInArrow(_pairs_of_slices, "slice long, pair long, context long, id long, n long"), "asked-pairs")
+    pairs = staged(asked_pairs.where("n > 0").groupBy("pair").agg(
+        F.first("context").alias("context"), F.first("id").alias("id"), F.sum("n").alias("n")), "pairs")
+    found, own = fit_pairs(words, pairs)
+    answers = asked.select("slice", "id").join(words.select("id", "n").join(found, "id"), "id").select("slice", "id", "n", "score", "spelled", "back")
+    # Pairs come along with the words, told apart by a count of -1.
+    none = F.lit(None).cast("double")
+    answers = answers.union(asked_pairs.select("slice", "pair").join(own, "pair").select("slice", "pair", F.lit(-1), "own", none, none))
+    total, types = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    base = np.log10(total + types + 1)
     at, names = kept.columns.index(text), StructType.fromDDL(added).fieldNames()
 
     def run(texts: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known.column("id").to_numpy().view(np.uint64))
-        ids = known.column("id").to_numpy().view(np.uint64)[order]
-        seen, *scores = (known.column(c).to_numpy()[order] for c in ("n", "score", "spelled"))
-        values = np.stack([np.ones(len(ids)), seen > 0, np.log10(seen + 1.0) - base, *scores])
+        numbers, is_pair = known.column("id").to_numpy().view(np.uint64), known.column("n").to_numpy() < 0
+        order, held = (rows[np.argsort(numbers[rows])] for rows in (np.flatnonzero(~is_pair), np.flatnonzero(is_pair)))
+        ids, pairs = numbers[order], np.append(numbers[held], np.uint64(0))
+        own = np.append(known.column("score").to_numpy()[held], 0.0)
+        seen, score, spelled, back = (known.column(c).to_numpy()[order] for c in ("n", "score", "spelled", "back"))
+        values = np.stack([np.ones(len(ids)), seen > 0, np.log10(seen + 1.0) - base])
         out = []
         for whole in texts.drop_columns("_slice").combine_chunks().to_batches():
             for batch in slices(whole, at):
@@ -339,7 +422,14 @@ def score_texts(docs: DataFrame, learn: str = "learn", text: str = "text") -> Da
                 row = np.searchsorted(ids, found)
                 if not np.array_equal(ids[np.minimum(row, len(ids) - 1)], found):
                     raise ValueError("the texts changed between two reads; store them before scoring")
-                sums = [np.bincount(owner, v[row], batch.num_rows) for v in values]
+                before, pair = pairs_of(found, owner)
+                at_pair = np.searchsorted(pairs[:-1], pair)
+                added = np.where(pairs[at_pair] == pair, own[at_pair], 0.0)
+                left = back[np.searchsorted(ids, before)]
+                with np.errstate(divide="ignore"):
+                    added, left = np.log(added), np.log(left)
+                each = [v[row] for v in values] + [np.logaddexp(added, left + likely[row] * np.log(10)) / np.log(10) for likely in (score, spelled)]
+                sums = [np.bincount(owner, v, batch.num_rows) for v in each]
                 columns = [pa.array(s.astype(np.int64)) for s in sums[:2]] + [pa.array(np.full(batch.num_rows, total))] + [pa.array(s) for s in sums[2:]]
                 out.append(pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *names]))
         return pa.Table.from_batches(out, out[0].schema if out else None)

@@ -76,6 +76,26 @@ def test_probabilities_of_all_words_add_up_to_one(spark):
     assert scores[100].spelled < scores[100].score
 
 
+def test_words_are_predicted_from_the_word_before(spark):
+    texts = ["red fox runs", "blue sky shines"] * 20 + ["red fox runs", "red sky runs", "runs fox red"]
+    found = lm.score_texts(frame(spark, texts, lambda i: i < 40)).orderBy("doc_id").collect()
+    seen, mixed_up, reversed_ = (r.score for r in found[40:])
+    assert seen > mixed_up > reversed_ and found[40].base_score == pytest.approx(found[42].base_score)
+
+
+def test_what_follows_a_word_adds_up_to_one(spark):
+    follow = Counter((a, b) for t in TEXTS for w in [[""] + [x or "" for x in words_of(t)]] for a, b in zip(w, w[1:]))
+    ids = {w: i for i, w in enumerate(sorted({w for pair in follow for w in pair}))}
+    words = staged(spark.createDataFrame([(i, w.encode()) for w, i in ids.items()], "id long, word binary"), "words")
+    pairs = staged(spark.createDataFrame([(k, ids[a], ids[b], n) for k, ((a, b), n) in enumerate(follow.items())],
+                                         "pair long, context long, id long, n long"), "pairs")
+    found, own = lm.fit_pairs(words, pairs)
+    back = {r.id: r.back for r in found.collect()}
+    added = {r.context: r.own for r in own.join(pairs, "pair").groupBy("context").agg(F.sum("own").alias("own")).collect()}
+    assert set(back) == set(added) == set(ids.values())
+    assert all(back[i] + added[i] == pytest.approx(1) for i in back)
+
+
 def test_held_out_texts_are_likelier_than_by_counts_plus_one(spark):
     pick = random.Random(3)
     parts = "an the or in re on at ti er ly ou".split()
