@@ -18,17 +18,20 @@ of documents asks for the words and pairs it holds, and the answers meet its tex
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sendlens.llm.arrow_text import slices, text_bytes
-from sendlens.llm.tables import documents, id_bucket, staged
+from sendlens.llm.tables import documents, dropped, id_bucket, passing
 from sendlens.llm.word_hashes import hashed_words, mixed, runs
 
 DEPTH, LETTERS, SYMBOLS = 3, 32, 257  # letters in a context, classes of letters, bytes and the end of a word
@@ -38,6 +41,7 @@ STRENGTH, LETTER_DISCOUNT = 1.0, 0.5
 BURN_IN, SAMPLES = 2, 3
 EXACT = 60  # up to this count the number of tables is drawn from its exact distribution
 SLICE_ROWS = 8192
+RANGE_BYTES = 16 << 20  # text for each range of pair numbers: one task counts about two million pairs
 HELD_OUT_OF, HELD_OUT = 7, 2
 
 
@@ -89,13 +93,16 @@ def spelled(flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """
     lengths = np.diff(bounds)
     starts = bounds[:-1] + np.arange(len(lengths))
-    symbols = np.full(len(flat) + len(lengths), WORD_END)
-    place = np.arange(len(symbols)) - np.repeat(starts, lengths + 1)
-    symbols[place < np.repeat(lengths, lengths + 1)] = flat
-    context = np.zeros(len(symbols), np.int64)
-    for back in range(1, DEPTH + 1):
-        earlier = np.where(place[back:] >= back, symbols[:-back] % LETTERS, 0)
-        context[back:] += earlier * LETTERS ** (back - 1)
+    ends = starts + lengths
+    inside = np.ones(len(flat) + len(lengths), bool)
+    inside[ends] = False
+    symbols = np.full(len(inside), WORD_END, np.int32)
+    symbols[inside] = flat
+    context, earlier = np.zeros(len(symbols), np.int32), np.where(inside, symbols % LETTERS, 0).astype(np.int32)
+    for back in range(1, DEPTH + 1):  # a letter counts until its word ends
+        earlier = np.append(np.int32(0), earlier[:-1])
+        earlier[starts] = 0
+        context += earlier * np.int32(LETTERS ** (back - 1))
     return context * SYMBOLS + symbols, starts
 
 
@@ -179,58 +186,152 @@ def _word_bytes(flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(opening), np.flatnonzero(closing) + 1
 
 
-def _words_of_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of every slice (slice, learn, text), each with its count in texts to learn from."""
-    def merged(held: list[tuple]) -> pa.RecordBatch:
-        ids, counts, words = (np.concatenate([h[i] for h in held]) for i in range(3))
-        ids, first, back = np.unique(ids, return_index=True, return_inverse=True)
-        return ids, np.bincount(back, counts, len(ids)).astype(np.int64), words[first]
-
-    def rows(key: int, held: list[tuple]) -> pa.RecordBatch:
-        ids, counts, words = merged(held)
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), key)), pa.array(ids.view(np.int64)), pa.array(counts), pa.array(words, pa.binary())],
-                                          ["slice", "id", "n", "word"])
-
-    held, last = [], None
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts (slice, learn, text) in pieces of one slice: its number, the marks, the bytes and their bounds."""
     for whole in batches:
         for batch in slices(whole, 2):
             keys, learn = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
             flat, bounds = text_bytes(batch.column(2))
             cuts = np.append(np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys))
             for a, b in zip(cuts, cuts[1:]):
-                if last is not None and keys[a] != last:
-                    yield rows(last, held)
-                    held = []
-                last = keys[a]
-                lower, ids, text = tokens(flat[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a])
-                begin, end = _word_bytes(lower, bounds[a:b + 1] - bounds[a])
-                distinct, first, back = np.unique(ids, return_index=True, return_inverse=True)
-                counts = np.bincount(back, learn[a:b][text], len(distinct))
-                data = lower.tobytes()
-                spelling = np.array([data[begin[i]:end[i]] if i < len(begin) else b"" for i in first.tolist()], object)
-                held.append((distinct, counts, spelling))
-                if len(held) > 8:
-                    held = [merged(held)]
-    if held:
-        yield rows(last, held)
-
-
-def _pairs_of_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of tokens in every slice (slice, learn, text), each with its count in texts to learn from.
-
-    A pair may come more than once for a slice.
-    """
-    for whole in batches:
-        for batch in slices(whole, 2):
-            keys, learn = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
-            _, ids, text = tokens(*text_bytes(batch.column(2)))
-            before, pair = pairs_of(ids, text)
-            for key in np.unique(keys):
-                rows = np.flatnonzero(keys[text] == key)
-                distinct, first, back = np.unique(pair[rows], return_index=True, return_inverse=True)
-                counts = np.bincount(back, learn[text[rows]], len(distinct)).astype(np.int64)
-                columns = [np.full(len(distinct), key), *(x.view(np.int64) for x in (distinct, before[rows][first], ids[rows][first])), counts]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slice", "pair", "context", "id", "n"])
+                if a < b:
+                    yield int(keys[a]), learn[a:b], flat[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a]
+
+
+def _merged(held: list[tuple]) -> tuple:
+    """One row for each number, from parts of (numbers, counts, further columns)."""
+    ids, counts, *more = (np.concatenate(column) for column in zip(*held))
+    ids, first, back = np.unique(ids, return_index=True, return_inverse=True)
+    return ids, np.bincount(back, counts, len(ids)).astype(np.int64), *(column[first] for column in more)
+
+
+def _gathered(parts: Iterator[tuple]) -> tuple:
+    """:func:`_merged` over parts that come one by one."""
+    held = []
+    for part in parts:
+        held.append(part)
+        if len(held) > 8:
+            held = [_merged(held)]
+    return _merged(held)
+
+
+def _binary(flat: np.ndarray, begin: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The bytes at these places as an Arrow column."""
+    bounds = np.append(0, np.cumsum(lengths))
+    data = flat[np.arange(bounds[-1]) + np.repeat(begin - bounds[:-1], lengths)]
+    return pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+
+
+def _words_of_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct words of every slice (slice, learn, text), each with its count in texts to learn from."""
+    for key, pieces in groupby(_pieces(batches), itemgetter(0)):
+        data = []
+
+        def words(piece: tuple) -> tuple:
+            _, learn, flat, bounds = piece
+            lower, ids, text = tokens(flat, bounds)
+            begin, end = (np.append(edge, np.zeros(len(learn), np.int64)) for edge in _word_bytes(lower, bounds))  # the end of a text has no bytes
+            distinct, first, back = np.unique(ids, return_index=True, return_inverse=True)
+            before = sum(map(len, data))
+            data.append(lower)
+            return distinct, np.bincount(back, learn[text], len(distinct)), begin[first] + before, (end - begin)[first]
+
+        ids, counts, begin, lengths = _gathered(map(words, pieces))
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), key)), pa.array(ids.view(np.int64)), pa.array(counts),
+                                          _binary(np.concatenate(data), begin, lengths)], ["slice", "id", "n", "word"])
+
+
+# ---- the pairs of the corpus ------------------------------------------------------
+#
+# Nearly every token makes a pair of its own, so pairs travel as sorted arrays of numbers. Slices ask
+# for counts by ranges of these numbers, and are answered in the order in which they asked.
+
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of values as lists."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(values))
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    """All values of a column of lists."""
+    return np.concatenate([chunk.flatten().to_numpy() for chunk in lists.chunks] or [np.zeros(0, np.int64)])
+
+
+def _ask_for_pairs(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Distinct pairs of every slice (slice, learn, text) with their counts in texts to learn from, by range."""
+    def pairs(piece: tuple) -> tuple:
+        _, learn, flat, bounds = piece
+        _, found, text = tokens(flat, bounds)
+        distinct, back = np.unique(pairs_of(found, text)[1], return_inverse=True)
+        return distinct, np.bincount(back, learn[text], len(distinct))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, pieces in groupby(_pieces(batches), itemgetter(0)):
+            distinct, counts = _gathered(map(pairs, pieces))
+            in_range = np.bincount((((distinct >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)).astype(np.int64), minlength=ranges)
+            used = np.flatnonzero(in_range)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(np.full(len(used), key)), _lists(distinct.view(np.int64), in_range[used]),
+                                              _lists(counts, in_range[used])], ["range", "slice", "pairs", "counts"])
+    return run
+
+
+def _count_pairs(asked: pa.Table) -> pa.Table:
+    """Counts over all slices, for one range: negative but for the first that asks, so that each pair can be told once."""
+    _, first, back = np.unique(_flat(asked.column("pairs")), return_index=True, return_inverse=True)
+    total = np.bincount(back, _flat(asked.column("counts"))).astype(np.int64)
+    counts = -total[back]
+    counts[first] = total
+    lengths = pc.list_value_length(asked.column("pairs")).to_numpy()
+    return pa.table({"range": asked.column("range"), "slice": asked.column("slice"), "counts": _lists(counts, lengths)})
+
+
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """Sorted numbers without repeats."""
+    numbers = np.sort(numbers)
+    return numbers[np.append(True, numbers[1:] != numbers[:-1])] if len(numbers) else numbers
+
+
+class SliceTokens:
+    """The tokens of one slice of texts, with ``counts`` for its distinct pairs in order."""
+
+    def __init__(self, texts: list[pa.RecordBatch], at: int, counts: np.ndarray):
+        self.found, self.counts, held = [], counts, []
+        for batch in texts:
+            _, found, text = tokens(*text_bytes(batch.column(at)))
+            self.found.append((found, text.astype(np.int32)))
+            held.append(_distinct(pairs_of(found, text)[1]))
+        self.pairs = _distinct(np.concatenate(held)) if held else np.zeros(0, np.uint64)
+        if len(self.pairs) != len(counts):
+            raise ValueError("the texts changed between two reads; store them before scoring")
+
+    def __iter__(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each batch its distinct pairs, their places in ``counts``, contexts and words; then each token's pair among them and text."""
+        for found, text in self.found:
+            before, pair = pairs_of(found, text)
+            distinct, first, back = np.unique(pair, return_index=True, return_inverse=True)
+            yield distinct, np.searchsorted(self.pairs, distinct), before[first], found[first], back, text
+
+
+def _counts_in_order(answers: pa.Table) -> np.ndarray:
+    """Answers of :func:`_count_pairs` to one slice, in the order of its pairs."""
+    return _flat(answers.take(np.argsort(answers.column("range").to_numpy())).column("counts"))
+
+
+def _tell_pairs(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """Pairs seen twice or more that this slice is to tell, and for each word (no pair) how many seen once end or begin with it."""
+    batches = [piece for whole in texts.combine_chunks().to_batches() for piece in slices(whole, 1)]
+    held, often, ends, begins = SliceTokens(batches, 1, _counts_in_order(answers)), [], [], []
+    for pair, place, context, word, *_ in held:
+        n = held.counts[place]
+        held.counts[place] = 0  # told
+        often.append([column[n > 1].view(np.int64) for column in (pair, context, word, n)])
+        ends.append(word[n == 1])
+        begins.append(context[n == 1])
+    ids, back = np.unique(np.concatenate(ends + begins or [np.zeros(0, np.uint64)]), return_inverse=True)
+    after, before = (np.bincount(part, minlength=len(ids)) for part in np.split(back, 2))
+    names = ["pair", "context", "id", "n"]
+    once = pa.table({"id": ids.view(np.int64), "n": after, "before": before})
+    told = pa.concat_tables([once, *(pa.table(dict(zip(names, columns))) for columns in often)], promote_options="default")
+    return (told if often else told.append_column("pair", once["id"]).append_column("context", once["id"])).select([*names, "before"])
 
 
 # ---- fitting ------------------------------------------------------------------------
@@ -337,45 +438,78 @@ def _discount(once: int, twice: int) -> float:
     return min(0.95, max(0.05, once / (once + 2 * twice) if once else 0.5))
 
 
-def _contexts(pairs: DataFrame) -> DataFrame:
+def _contexts(pairs: DataFrame, once: DataFrame) -> DataFrame:
     """Customers and tables of every context."""
-    return pairs.groupBy("context").agg(F.sum("n").alias("guests"), F.sum("tables").alias("tables"))
+    every = pairs.select("context", "n", "tables").union(once.where("before > 0").select("id", "before", "before"))
+    return every.groupBy("context").agg(F.sum("n").alias("guests"), F.sum("tables").alias("tables"))
 
 
-def _asked_words(words: DataFrame, pairs: DataFrame) -> DataFrame:
+def _asked_words(words: DataFrame, pairs: DataFrame, once: DataFrame) -> DataFrame:
     """The restaurant of all words: its customers are the tables of the pairs."""
-    asked = pairs.groupBy("id").agg(F.sum("tables").alias("n"))
-    return staged(words.select("id", "word").join(asked, "id", "left").fillna(0, ["n"]), "asked-of-all")
+    asked = pairs.select("id", "tables").union(once.select("id", "after")).groupBy("id").agg(F.sum("tables").alias("n"))
+    return passing(words.select("id", "word").join(asked, "id", "left").fillna(0, ["n"]), "asked-of-all")
+
 
+def pair_discount(pairs: DataFrame, once: DataFrame) -> float:
+    """The discount of the restaurants of words in context."""
+    ones, twos = pairs.agg(F.count(F.when(F.col("n") == 1, 1)), F.count(F.when(F.col("n") == 2, 1))).first()
+    return _discount(ones + once.agg(F.coalesce(F.sum("after"), F.lit(0))).first()[0], twos)
 
-def fit_pairs(words: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+
+def seat_pairs(pair: np.ndarray, counts: np.ndarray, tables: np.ndarray, likely: np.ndarray, discount: float) -> np.ndarray:
+    """Tables of pairs, given the tables of their contexts and log10 of the probability of their words.
+
+    The draw follows from the pair, so it is the same wherever it is made.
+    """
+    chance = (mixed(pair.view(np.uint64) + np.uint64(1)) >> np.uint64(11)) / 2.0 ** 53
+    pull = np.log(discount * (STRENGTH / discount + tables)) + likely.astype(float) * np.log(10)
+    return seat(counts, pull, discount, chance) if len(pair) else np.zeros(0)
+
+
+def fit_pairs(words: DataFrame, pairs: DataFrame, once: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Fit words in context on ``words`` (id, word) and ``pairs`` (pair, context, id, n: seen that often).
 
+    Pairs seen once always have one table. They may be left out of ``pairs`` and given as totals:
+    ``once`` tells how many of them end (``after``) and begin (``before``) with a word ``id``.
+
     Every pair begins at one table. The restaurant of all words is fitted to these tables; by its
     predictions the pairs are seated anew, and it is fitted again. Returns the predictions of
     :func:`predict_words` with ``back``, the share of what follows a word that is left to them, and
-    ``pair, own``: what a pair adds to the share of its second word.
+    with what the pairs were seated by (``likely``, ``tables``), and ``pair, own``: what a pair adds
+    to the share of its second word.
     """
-    d = _discount(*pairs.agg(F.count(F.when(F.col("n") == 1, 1)), F.count(F.when(F.col("n") == 2, 1))).first())
-    pairs = pairs.withColumn("tables", F.lit(1).cast("long"))
-    everyone = _asked_words(words, pairs)
-    likely = predict_words(everyone, fit(everyone)).select("id", "score")
+    return _fit_pairs(words, pairs, once)[:2]
+
+
+def _fit_pairs(words: DataFrame, pairs: DataFrame, once: DataFrame | None) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """:func:`fit_pairs`, with the passing tables that its results read."""
+    if once is None:
+        once = words.where("false").select("id", F.lit(0).cast("long").alias("after"), F.lit(0).cast("long").alias("before"))
+    d = pair_discount(pairs, once)
+    first = pairs.withColumn("tables", F.lit(1).cast("long"))
+    everyone = _asked_words(words, first, once)
+    likely = predict_words(everyone, fit(everyone)).select("id", F.col("score").cast("float").alias("likely"))
+    tables = _contexts(first, once).select(F.col("context").alias("id"), "tables")
+    guides = passing(likely.join(tables, "id", "left").fillna(0, ["tables"]), "guides")
+    dropped(everyone)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pair, context, word, n, score, guests, tables = (c.to_numpy() for c in batch.columns)
-            chance = (mixed(pair.view(np.uint64) + np.uint64(1)) >> np.uint64(11)) / 2.0 ** 53
-            seated = seat(n, np.log(d * (STRENGTH / d + tables)) + score * np.log(10), d, chance) if len(n) else np.zeros(0)
-            columns = [pair, context, word, n, seated.astype(np.int64), (n - d * seated) / (STRENGTH + guests)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["pair", "context", "id", "n", "tables", "own"])
-
-    seated = staged(pairs.drop("tables").join(likely, "id").join(_contexts(pairs), "context")
-                    .select("pair", "context", "id", "n", "score", "guests", "tables")
-                    .mapInArrow(run, "pair long, context long, id long, n long, tables long, own double"), "seated-pairs")
-    everyone = _asked_words(words, seated)
-    back = _contexts(seated).select(F.col("context").alias("id"), ((STRENGTH + d * F.col("tables")) / (STRENGTH + F.col("guests"))).alias("back"))
-    found = predict_words(everyone, fit(everyone)).drop("n").join(back, "id", "left").fillna(1.0, ["back"])
-    return found, seated.select("pair", "own")
+            pair, context, word, n, likely, tables = (c.to_numpy() for c in batch.columns)
+            seated = seat_pairs(pair, n, tables, likely, d).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (pair, context, word, n, seated)], ["pair", "context", "id", "n", "tables"])
+
+    # One join at a time, so that the disk holds one shuffle of the pairs.
+    guided = passing(pairs.join(guides.select("id", "likely"), "id").select("pair", "context", "id", "n", "likely"), "guided-pairs")
+    seated = passing(guided.join(guides.select(F.col("id").alias("context"), "tables"), "context").select("pair", "context", "id", "n", "likely", "tables")
+                     .mapInArrow(run, "pair long, context long, id long, n long, tables long"), "seated-pairs")
+    dropped(guided)
+    everyone = _asked_words(words, seated, once)
+    contexts = _contexts(seated, once)
+    back = contexts.select(F.col("context").alias("id"), ((STRENGTH + d * F.col("tables")) / (STRENGTH + F.col("guests"))).alias("back"))
+    found = predict_words(everyone, fit(everyone)).drop("n").join(back, "id", "left").fillna(1.0, ["back"]).join(guides, "id")
+    own = seated.join(contexts.select("context", "guests"), "context").select("pair", ((F.col("n") - d * F.col("tables")) / (STRENGTH + F.col("guests"))).alias("own"))
+    return found, own, [guides, seated, everyone]
 
 
 # ---- scoring ------------------------------------------------------------------------
@@ -383,7 +517,7 @@ def fit_pairs(words: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]
 def score_texts(docs: DataFrame, learn: str = "learn", text: str = "text") -> DataFrame:
     """Learn from the texts marked by the boolean column ``learn`` and score all texts.
 
-    ``docs`` must come from stored files: it is read three times, and its rows are told apart by
+    ``docs`` must come from stored files: it is read several times, and its rows are told apart by
     their place. Adds ``n_tokens`` (words and one end), ``n_known`` (tokens seen in texts to
     learn from), ``train_tokens``, ``base_score`` (counts of words plus one) and ``score``, both
     log10 probabilities of the text in which all words not seen are one, and ``spelled_score``,
@@ -394,44 +528,51 @@ def score_texts(docs: DataFrame, learn: str = "learn", text: str = "text") -> Da
     kept = docs.drop(*StructType.fromDDL(added).fieldNames())
     place = F.floor(F.monotonically_increasing_id() / SLICE_ROWS)
     sliced = kept.select(place.alias("slice"), F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce(text, F.lit("")).alias("text"))
-    asked = staged(sliced.mapInArrow(_words_of_slices, "slice long, id long, n long, word binary"), "asked-words")
-    words = staged(asked.groupBy("id").agg(F.first("word").alias("word"), F.sum("n").alias("n")), "words")
-    asked_pairs = staged(sliced.mapInArrow(_pairs_of_slices, "slice long, pair long, context long, id long, n long"), "asked-pairs")
-    pairs = staged(asked_pairs.where("n > 0").groupBy("pair").agg(
-        F.first("context").alias("context"), F.first("id").alias("id"), F.sum("n").alias("n")), "pairs")
-    found, own = fit_pairs(words, pairs)
-    answers = asked.select("slice", "id").join(words.select("id", "n").join(found, "id"), "id").select("slice", "id", "n", "score", "spelled", "back")
-    # Pairs come along with the words, told apart by a count of -1.
-    none = F.lit(None).cast("double")
-    answers = answers.union(asked_pairs.select("slice", "pair").join(own, "pair").select("slice", "pair", F.lit(-1), "own", none, none))
+    spelled = passing(sliced.mapInArrow(_words_of_slices, "slice long, id long, n long, word binary"), "spelled-words")
+    words = passing(spelled.groupBy("id").agg(F.first("word").alias("word"), F.sum("n").alias("n")), "words")
+    asked = passing(spelled.select("slice", "id"), "asked-words")
+    dropped(spelled)
+
+    size = kept.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
+    counts = passing(sliced.mapInArrow(_ask_for_pairs(1 + size // RANGE_BYTES), "range long, slice long, pairs array<long>, counts array<long>")
+                     .groupBy("range").applyInArrow(_count_pairs, "range long, slice long, counts array<long>"), "counts")
+    told = passing(sliced.select("slice", "text").groupBy("slice").cogroup(counts.groupBy("slice"))
+                   .applyInArrow(_tell_pairs, "pair long, context long, id long, n long, before long"), "told-pairs")
+    pairs = told.where("pair IS NOT NULL").drop("before")
+    once = passing(told.where("pair IS NULL").groupBy("id").agg(F.sum("n").alias("after"), F.sum("before").alias("before")), "pairs-seen-once")
+    discount = pair_discount(pairs, once)
+    found, _, fitted = _fit_pairs(words, pairs, once)
+    unseen = F.when(F.col("n") == 0, F.col("score"))  # else the score is that of the spelled word
+    found = passing(words.select("id", "n").join(found, "id").select(
+        "id", "n", "tables", "likely", *(c.cast("float").alias(name) for name, c in [("back", F.col("back")), ("spelled", F.col("spelled")), ("unseen", unseen)])), "found")
     total, types = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    dropped(told, once, words, *fitted)
+    answers = passing(asked.join(found, "id"), "answers")
+    dropped(asked, found)
+    answers = answers.withColumns({"range": F.lit(None).cast("long"), "counts": F.lit(None).cast("array<long>")}).unionByName(counts, allowMissingColumns=True)
     base = np.log10(total + types + 1)
     at, names = kept.columns.index(text), StructType.fromDDL(added).fieldNames()
 
     def run(texts: pa.Table, known: pa.Table) -> pa.Table:
-        numbers, is_pair = known.column("id").to_numpy().view(np.uint64), known.column("n").to_numpy() < 0
-        order, held = (rows[np.argsort(numbers[rows])] for rows in (np.flatnonzero(~is_pair), np.flatnonzero(is_pair)))
-        ids, pairs = numbers[order], np.append(numbers[held], np.uint64(0))
-        own = np.append(known.column("score").to_numpy()[held], 0.0)
-        seen, score, spelled, back = (known.column(c).to_numpy()[order] for c in ("n", "score", "spelled", "back"))
-        values = np.stack([np.ones(len(ids)), seen > 0, np.log10(seen + 1.0) - base])
+        batches = [piece for whole in texts.drop_columns("_slice").combine_chunks().to_batches() for piece in slices(whole, at)]
+        is_word = pc.is_valid(known.column("id"))
+        held, known = SliceTokens(batches, at, np.abs(_counts_in_order(known.filter(pc.invert(is_word))))), known.filter(is_word)
+        known = known.take(np.argsort(known.column("id").to_numpy().view(np.uint64)))
+        ids, seen = known.column("id").to_numpy().view(np.uint64), known.column("n").to_numpy()
+        back, spelled, likely, tables = (known.column(c).to_numpy() for c in ("back", "spelled", "likely", "tables"))
+        scores = [pc.coalesce(known.column("unseen"), known.column("spelled")).to_numpy(), spelled]
         out = []
-        for whole in texts.drop_columns("_slice").combine_chunks().to_batches():
-            for batch in slices(whole, at):
-                _, found, owner = tokens(*text_bytes(batch.column(at)))
-                row = np.searchsorted(ids, found)
-                if not np.array_equal(ids[np.minimum(row, len(ids) - 1)], found):
-                    raise ValueError("the texts changed between two reads; store them before scoring")
-                before, pair = pairs_of(found, owner)
-                at_pair = np.searchsorted(pairs[:-1], pair)
-                added = np.where(pairs[at_pair] == pair, own[at_pair], 0.0)
-                left = back[np.searchsorted(ids, before)]
-                with np.errstate(divide="ignore"):
-                    added, left = np.log(added), np.log(left)
-                each = [v[row] for v in values] + [np.logaddexp(added, left + likely[row] * np.log(10)) / np.log(10) for likely in (score, spelled)]
-                sums = [np.bincount(owner, v, batch.num_rows) for v in each]
-                columns = [pa.array(s.astype(np.int64)) for s in sums[:2]] + [pa.array(np.full(batch.num_rows, total))] + [pa.array(s) for s in sums[2:]]
-                out.append(pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *names]))
+        for batch, (pair, place, before, found, pair_of, owner) in zip(batches, held):
+            context, word, n = np.searchsorted(ids, before), np.searchsorted(ids, found), held.counts[place]
+            own = np.where(n > 0, n - discount * seat_pairs(pair, n, tables[context], likely[word], discount), 0.0) / (STRENGTH + seen[context])
+            with np.errstate(divide="ignore"):
+                own, left = np.log(own), np.log(back[context].astype(float))
+            # The score of a token is that of its pair, so each pair is worked out once.
+            values = [np.ones(len(word)), seen[word] > 0, np.log10(seen[word] + 1.0) - base]
+            values += [np.logaddexp(own, left + score[word].astype(float) * np.log(10)) / np.log(10) for score in scores]
+            sums = [np.bincount(owner, v[pair_of], batch.num_rows) for v in values]
+            columns = [pa.array(s.astype(np.int64)) for s in sums[:2]] + [pa.array(np.full(batch.num_rows, total))] + [pa.array(s) for s in sums[2:]]
+            out.append(pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *names]))
         return pa.Table.from_batches(out, out[0].schema if out else None)
 
     schema = StructType([*kept.schema.fields, *StructType.fromDDL(added).fields])

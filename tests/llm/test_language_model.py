@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -105,6 +106,18 @@ def test_held_out_texts_are_likelier_than_by_counts_plus_one(spark):
     assert means[0] > means[1]
 
 
+def test_tables_kept_for_scoring_stay_small(spark):
+    pick = random.Random(5)
+    parts = "an the or in re on at ti er ly ou".split()
+    texts = [" ".join(pick.choice(parts) + pick.choice(parts) + pick.choice(parts) for _ in range(400)) for _ in range(500)]
+    docs = frame(spark, texts)
+    root = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:")) / "sendlens"
+    before = set(root.iterdir())
+    lm.score_texts(docs)
+    kept = sum(f.stat().st_size for folder in set(root.iterdir()) - before for f in folder.rglob("*") if f.is_file())
+    assert kept < sum(map(len, texts))
+
+
 def test_nothing_to_learn_from_or_to_score(spark):
     assert lm.score_texts(frame(spark, [])).count() == 0
     row = lm.score_texts(frame(spark, ["some words"], lambda i: None)).first()
